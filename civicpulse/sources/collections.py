@@ -1,0 +1,104 @@
+"""Append-only collections with atomic appends and replacements.
+
+A collection is a list of Parquet segments recorded in a small commit log
+(one log row per commit). Appending writes only the new rows as one more
+segment; replacing writes the new content as a segment and makes it the only
+live one. A commit becomes visible when its log row is written, so a reader
+sees either the old or the new state, never a half-written one, and a job that
+dies mid-write leaves only an unreferenced segment behind. The first segment
+can be an existing table referenced in place, so adopting a collection copies
+nothing.
+
+One writer per collection at a time. Table formats with their own
+transaction log (Delta Lake, Iceberg) provide the same guarantees; this keeps
+the jobs runnable on plain Parquet.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from civicpulse.sources.sinks import write_table
+
+LOG_SCHEMA = StructType([
+    StructField("version", LongType(), False),
+    StructField("op", StringType(), False),
+    StructField("path", StringType(), False),
+    StructField("tag", StringType(), True),
+])
+
+
+class Collection:
+    """A table of Parquet segments with a commit log under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, schema: StructType,
+               base_path: str | None = None) -> "Collection":
+        """Start a collection, optionally adopting an existing table as its first segment."""
+        coll = cls(spark, root, schema)
+        if base_path is not None:
+            coll._commit("append", base_path)
+        return coll
+
+    # -- log -------------------------------------------------------------
+    def _log(self) -> list:
+        try:
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
+        except Exception as exc:  # an empty collection has no log folder yet
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        return sorted(rows, key=lambda r: r.version)
+
+    def _commit(self, op: str, path: str, tag: str | None = None) -> None:
+        version = max((r.version for r in self._log()), default=-1) + 1
+        entry = self.spark.createDataFrame([(version, op, path, tag)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+
+    def segments(self) -> list[str]:
+        """Paths of the live segments, oldest first."""
+        live: list[str] = []
+        for row in self._log():
+            live = [row.path] if row.op == "replace" else live + [row.path]
+        return live
+
+    def has_tag(self, tag: str) -> bool:
+        """Whether a commit carrying ``tag`` exists (used to make replays idempotent)."""
+        return any(r.tag == tag for r in self._log())
+
+    # -- data ------------------------------------------------------------
+    def read(self) -> DataFrame:
+        """The collection's current rows."""
+        paths = self.segments()
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _new_segment(self) -> str:
+        return f"{self.root}/segments/{uuid.uuid4().hex}"
+
+    def append(self, df: DataFrame, tag: str | None = None) -> int:
+        """Add rows; returns how many. An empty append commits nothing and succeeds."""
+        path = self._new_segment()
+        rows = write_table(df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]),
+                           path, mode="overwrite")
+        if rows:
+            self._commit("append", path, tag)
+        return rows
+
+    def replace(self, df: DataFrame, tag: str | None = None) -> int:
+        """Swap the whole content for ``df`` in one commit; returns the new row count."""
+        path = self._new_segment()
+        rows = write_table(df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]),
+                           path, mode="overwrite")
+        self._commit("replace", path, tag)
+        return rows
