@@ -350,3 +350,20 @@ def _as_ntz(value):
     if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
         return datetime.datetime(value.year, value.month, value.day)
     return value
+
+
+# Marks before and after the daily load, and the rows it appends.
+DAILY_INGEST_RUN_SQL = f"""
+WITH marks AS ({INGEST_HIGH_WATER_MARK_SQL}),
+req AS (SELECT count(*) AS n, max(created_date) AS hi FROM ({DAILY_REQUEST_INGEST_SQL})),
+cal AS (SELECT count(*) AS n, CAST(max(call_date) AS TIMESTAMP) AS hi
+        FROM ({DAILY_CALL_INGEST_SQL}))
+SELECT 'service_requests' AS target, m.mark AS mark_before, CAST(req.n AS BIGINT) AS rows_appended,
+       CASE WHEN req.n = 0 THEN m.mark ELSE greatest(coalesce(m.mark, req.hi), req.hi) END
+         AS mark_after
+FROM marks m, req WHERE m.target = 'service_requests'
+UNION ALL
+SELECT 'fire_calls', m.mark, CAST(cal.n AS BIGINT),
+       CASE WHEN cal.n = 0 THEN m.mark ELSE greatest(coalesce(m.mark, cal.hi), cal.hi) END
+FROM marks m, cal WHERE m.target = 'fire_calls'
+"""

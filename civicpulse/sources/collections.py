@@ -35,32 +35,33 @@ LOG_SCHEMA = StructType([
 class Collection:
     """A table of Parquet segments with a commit log under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, schema: StructType,
+    def create(cls, spark: SparkSession, root: str, schema: StructType | None = None,
                base_path: str | None = None) -> "Collection":
-        """Start a collection, optionally adopting an existing table as its first segment."""
+        """Open a collection, creating its log if needed.
+
+        ``base_path`` adopts an existing table as the first segment. Opening
+        an existing collection again adds a no-op log row and keeps its data.
+        """
         coll = cls(spark, root, schema)
+        coll._commit("create", "")
         if base_path is not None:
             coll._commit("append", base_path)
         return coll
 
     # -- log -------------------------------------------------------------
     def _log(self) -> list:
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
-        except Exception as exc:  # an empty collection has no log folder yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
         return sorted(rows, key=lambda r: r.version)
 
     def _commit(self, op: str, path: str, tag: str | None = None) -> None:
-        version = max((r.version for r in self._log()), default=-1) + 1
+        # A "create" row changes nothing, so it needs no earlier log to number it.
+        version = 0 if op == "create" else max(r.version for r in self._log()) + 1
         entry = self.spark.createDataFrame([(version, op, path, tag)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
 
@@ -68,7 +69,10 @@ class Collection:
         """Paths of the live segments, oldest first."""
         live: list[str] = []
         for row in self._log():
-            live = [row.path] if row.op == "replace" else live + [row.path]
+            if row.op == "replace":
+                live = [row.path]
+            elif row.op == "append":
+                live = live + [row.path]
         return live
 
     def has_tag(self, tag: str) -> bool:
@@ -80,17 +84,25 @@ class Collection:
         """The collection's current rows."""
         paths = self.segments()
         if not paths:
+            if self.schema is None:
+                raise ValueError(f"collection {self.root} has no rows and no declared schema")
             return self.spark.createDataFrame([], self.schema)
+        if self.schema is None:
+            return self.spark.read.parquet(*paths)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _new_segment(self) -> str:
         return f"{self.root}/segments/{uuid.uuid4().hex}"
 
+    def _conform(self, df: DataFrame) -> DataFrame:
+        if self.schema is None:
+            return df
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
+
     def append(self, df: DataFrame, tag: str | None = None) -> int:
         """Add rows; returns how many. An empty append commits nothing and succeeds."""
         path = self._new_segment()
-        rows = write_table(df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]),
-                           path, mode="overwrite")
+        rows = write_table(self._conform(df), path, mode="overwrite")
         if rows:
             self._commit("append", path, tag)
         return rows
@@ -98,7 +110,6 @@ class Collection:
     def replace(self, df: DataFrame, tag: str | None = None) -> int:
         """Swap the whole content for ``df`` in one commit; returns the new row count."""
         path = self._new_segment()
-        rows = write_table(df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]),
-                           path, mode="overwrite")
+        rows = write_table(self._conform(df), path, mode="overwrite")
         self._commit("replace", path, tag)
         return rows

@@ -37,3 +37,18 @@ def combine_reports(reports: dict[str, DataFrame], tag: str = "report") -> DataF
         combined = tagged if combined is None else combined.unionByName(
             tagged, allowMissingColumns=True)
     return combined
+
+
+def require_non_null(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Declare ``columns`` non-null, failing the job on a null instead of writing it.
+
+    ``coalesce(c, raise_error(...), filler)`` never reaches the filler (the
+    error comes first), but its last argument makes the column non-nullable
+    in the written schema.
+    """
+    fillers = {"string": F.lit(""), "bigint": F.lit(0).cast("long"),
+               "int": F.lit(0), "double": F.lit(0.0), "date": F.lit("1970-01-01").cast("date")}
+    types = dict(df.dtypes)
+    checked = {c: F.coalesce(F.col(c), F.raise_error(F.lit(f"{c} is null")).cast(types[c]),
+                             fillers[types[c]]) for c in columns}
+    return df.withColumns(checked)
