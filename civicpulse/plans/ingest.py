@@ -274,14 +274,23 @@ def stage_and_append(spark: SparkSession, delta: DataFrame, target: Collection,
     return target.append(staged, tag)
 
 
+def _later(a, b):
+    return b if a is None else a if b is None else max(a, b)
+
+
 def load_new_requests(spark: SparkSession, feed: DataFrame, target: Collection,
                       staging_path: str, max_rows: int | None = None) -> LoadReport:
-    """Append feed requests created after the collection's mark; report marks and count."""
+    """Append feed requests created after the collection's mark; report marks and count.
+
+    The mark after the load is the later of the old mark and the staged
+    rows' mark, so only the delta is read again, never the whole collection.
+    """
     current = target.read()
     before = request_mark(current)
     delta = requests_as_stored(new_requests(feed, current, max_rows))
     rows = stage_and_append(spark, delta, target, staging_path)
-    after = request_mark(target.read()) if rows else before
+    staged = spark.read.schema(target.schema).parquet(staging_path)
+    after = _later(before, request_mark(staged)) if rows else before
     return LoadReport(SERVICE_REQUESTS, before, rows, after)
 
 
@@ -292,7 +301,8 @@ def load_new_calls(spark: SparkSession, feed: DataFrame, target: Collection,
     before = call_mark(current)
     delta = calls_as_stored(new_calls(feed, current, max_rows))
     rows = stage_and_append(spark, delta, target, staging_path)
-    after = call_mark(target.read()) if rows else before
+    staged = spark.read.schema(target.schema).parquet(staging_path)
+    after = _later(before, call_mark(staged)) if rows else before
     return LoadReport(FIRE_CALLS, before, rows, after)
 
 
