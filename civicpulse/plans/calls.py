@@ -31,8 +31,13 @@ def with_valid_call_date(df: DataFrame, name: str = "call_day") -> DataFrame:
 
 
 def monthly_top_call_type_of(df: DataFrame, since: str = TOP_CALL_TYPE_SINCE) -> DataFrame:
-    """Most frequent call type per month of call date from ``since`` and its share."""
-    dated = with_valid_call_date(df).where(F.col("call_day") >= F.lit(since).cast("date"))
+    """Most frequent call type per month of call date from ``since`` and its share.
+
+    Valid ``yyyy-MM-dd`` texts order like their dates, so the text comparison
+    (pushed into the Parquet scan) keeps exactly the dates from ``since``.
+    """
+    recent = df.where(F.col("call_date") >= F.lit(since))
+    dated = with_valid_call_date(recent).where(F.col("call_day") >= F.lit(since).cast("date"))
     counts = count_rows(dated, [F.year("call_day").alias("year"),
                                 F.month("call_day").alias("month"), "call_type"])
     top = top_label(counts, ["year", "month"], "call_type")

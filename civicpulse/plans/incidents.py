@@ -16,7 +16,7 @@ ignore case, use a half-open range and the raw address.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions.numbers import (
@@ -209,20 +209,23 @@ def weekday_top_addresses_of(df: DataFrame, k: int = 5, start: str = PERIOD_STAR
                              end: str = PERIOD_END) -> DataFrame:
     """Top ``k`` raw addresses per weekday for locked-auto thefts in ``[start, end)``.
 
-    Case is ignored; ``totalThefts`` counts every kept row of the weekday.
-    The totals (at most seven rows) are a separate tiny aggregate of the
-    same counts, joined back by broadcast.
+    Case is ignored; ``totalThefts`` counts every kept row of the weekday. The
+    weekday total and the rank come from one window over the (weekday,
+    address) counts, so the incidents are scanned and counted once.
     """
     kept = _locked_auto_thefts(df, ignore_case=True).where(in_period("timestamp", start, end))
     counts = count_rows(kept.select(F.dayofweek("timestamp").alias("dayOfWeek"),
                                     F.col("address").alias("street")),
                         ["dayOfWeek", "street"])
-    ranked = top_k(counts, ["dayOfWeek"], "street", k).groupBy("dayOfWeek").agg(
-        ranked_array([("street", "street"), ("count", "count")]).alias("topStreets"))
-    # One row per weekday: at most seven, whatever the data size.
-    totals = counts.groupBy("dayOfWeek").agg(F.sum("count").cast("long").alias("totalThefts"))
-    return ranked.join(F.broadcast(totals), "dayOfWeek").select(
-        "dayOfWeek", "topStreets", "totalThefts")
+    weekday = Window.partitionBy("dayOfWeek")
+    ranked = counts.withColumns({
+        "totalThefts": F.sum("count").over(weekday).cast("long"),
+        "rank": F.row_number().over(
+            weekday.orderBy(F.col("count").desc(), F.col("street").asc_nulls_last())),
+    }).where(F.col("rank") <= k)
+    return ranked.groupBy("dayOfWeek").agg(
+        ranked_array([("street", "street"), ("count", "count")]).alias("topStreets"),
+        F.max("totalThefts").alias("totalThefts"))
 
 
 def weekday_top_addresses(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
