@@ -26,18 +26,29 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[Column | str]) -> Da
     return df.groupBy(key).agg(best.alias("_best")).select("_best._row.*")
 
 
+def filter_by_keys(df: DataFrame, keys: DataFrame, key: str, keep: bool = True,
+                   broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is (``keep``) or is not among ``keys``.
+
+    ``keys`` is first made distinct and counted against ``broadcast_limit``:
+    within it, the keys are broadcast and the large side is filtered
+    map-side without a shuffle; beyond it, a shuffled semi- or anti-join
+    is used.
+    """
+    distinct = keys.select(key).distinct()
+    small = distinct.limit(broadcast_limit + 1).count() <= broadcast_limit
+    side = F.broadcast(distinct) if small else distinct
+    return df.join(side, key, "left_semi" if keep else "left_anti")
+
+
 def without_known_keys(candidates: DataFrame, known: DataFrame, key: str,
                        broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """Candidate rows whose ``key`` does not occur in ``known``.
 
     ``known`` is typically a whole collection and the candidates a day's
-    delta. The collection's keys are first cut to those the candidates have:
-    by a broadcast semi-join (no shuffle of the collection) when the distinct
-    candidate keys are at most ``broadcast_limit``, otherwise by a shuffled
-    one. The anti-join then runs on two small sides.
+    delta. The collection's keys are first cut to those the candidates have
+    (``filter_by_keys``: broadcast when the candidate keys are few, so the
+    collection is not shuffled); the anti-join then runs on two small sides.
     """
-    cand_keys = candidates.select(key).distinct()
-    small = cand_keys.limit(broadcast_limit + 1).count() <= broadcast_limit
-    side = F.broadcast(cand_keys) if small else cand_keys
-    hits = known.select(key).join(side, key, "left_semi").distinct()
-    return candidates.join(hits, key, "left_anti")
+    hits = filter_by_keys(known.select(key), candidates, key, True, broadcast_limit)
+    return candidates.join(hits.distinct(), key, "left_anti")

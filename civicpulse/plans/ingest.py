@@ -274,36 +274,36 @@ def stage_and_append(spark: SparkSession, delta: DataFrame, target: Collection,
     return target.append(staged, tag)
 
 
-def _later(a, b):
-    return b if a is None else a if b is None else max(a, b)
+def _mark_of(target: Collection, fallback) -> object:
+    """The collection's mark from its log when it tracks a cursor, else by scanning it."""
+    return target.mark() if target.cursor is not None else fallback(target.read())
 
 
 def load_new_requests(spark: SparkSession, feed: DataFrame, target: Collection,
                       staging_path: str, max_rows: int | None = None) -> LoadReport:
     """Append feed requests created after the collection's mark; report marks and count.
 
-    The mark after the load is the later of the old mark and the staged
-    rows' mark, so only the delta is read again, never the whole collection.
+    With a tracked cursor the marks before and after come from the commit
+    log, so the collection itself is never scanned: the daily cost is the
+    feed delta, not the collection's size.
     """
-    current = target.read()
-    before = request_mark(current)
-    delta = requests_as_stored(new_requests(feed, current, max_rows))
-    rows = stage_and_append(spark, delta, target, staging_path)
-    staged = spark.read.schema(target.schema).parquet(staging_path)
-    after = _later(before, request_mark(staged)) if rows else before
-    return LoadReport(SERVICE_REQUESTS, before, rows, after)
+    before = _mark_of(target, request_mark)
+    rows_new = after_mark(feed, F.col("created_date"), before)
+    if max_rows:
+        rows_new = whole_cursor_batch(rows_new, F.col("created_date"), max_rows)
+    rows = stage_and_append(spark, requests_as_stored(rows_new), target, staging_path)
+    return LoadReport(SERVICE_REQUESTS, before, rows, _mark_of(target, request_mark))
 
 
 def load_new_calls(spark: SparkSession, feed: DataFrame, target: Collection,
                    staging_path: str, max_rows: int | None = None) -> LoadReport:
     """Append feed responses dated after the collection's mark; report marks and count."""
-    current = target.read()
-    before = call_mark(current)
-    delta = calls_as_stored(new_calls(feed, current, max_rows))
-    rows = stage_and_append(spark, delta, target, staging_path)
-    staged = spark.read.schema(target.schema).parquet(staging_path)
-    after = _later(before, call_mark(staged)) if rows else before
-    return LoadReport(FIRE_CALLS, before, rows, after)
+    before = _mark_of(target, call_mark)
+    rows_new = after_mark(feed, F.col("call_date"), before)
+    if max_rows:
+        rows_new = whole_cursor_batch(rows_new, F.col("call_date"), max_rows)
+    rows = stage_and_append(spark, calls_as_stored(rows_new), target, staging_path)
+    return LoadReport(FIRE_CALLS, before, rows, _mark_of(target, call_mark))
 
 
 def load_unseen_requests(spark: SparkSession, feed: DataFrame, target: Collection,
@@ -322,12 +322,18 @@ def load_unseen_calls(spark: SparkSession, feed: DataFrame, target: Collection,
 
 
 def adopt_collections(spark: SparkSession, data_dir: str, root: str) -> dict[str, Collection]:
-    """Collections under ``root`` whose first segment is the data folder's table, uncopied."""
+    """Collections under ``root`` whose first segment is the data folder's table, uncopied.
+
+    Each tracks its load cursor (creation time, call date), so later loads
+    read the mark from the commit log.
+    """
     return {
         SERVICE_REQUESTS: Collection.create(spark, f"{root}/{SERVICE_REQUESTS}", REQUESTS_SCHEMA,
-                                            table_path(data_dir, SERVICE_REQUESTS)),
+                                            table_path(data_dir, SERVICE_REQUESTS),
+                                            cursor=parse_text_time("created_date")),
         FIRE_CALLS: Collection.create(spark, f"{root}/{FIRE_CALLS}", CALLS_SCHEMA,
-                                      table_path(data_dir, FIRE_CALLS)),
+                                      table_path(data_dir, FIRE_CALLS),
+                                      cursor=parse_iso_date("call_date")),
     }
 
 

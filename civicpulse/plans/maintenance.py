@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions.dates import parse_iso_date, parse_text_time
 from civicpulse.operators.incremental import cursor_literal
-from civicpulse.operators.versions import latest_per_key, without_known_keys
+from civicpulse.operators.versions import filter_by_keys, latest_per_key, without_known_keys
 from civicpulse.plans.ingest import call_mark, request_mark
 from civicpulse.sources.schemas import (
     CALLS_SCHEMA, FIRE_CALLS, FIRE_CALLS_FEED, POLICE_INCIDENTS, REQUEST_TIME_COLUMNS,
@@ -249,14 +249,15 @@ COLLECTION_KEYS = ((POLICE_INCIDENTS, "pdid"), (FIRE_CALLS, "row_id"),
 def repeated_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Keys occurring more than once: how many rows (copies) and how many distinct rows (versions).
 
-    Rows are first counted per distinct whole row (nulls compare equal in
-    grouping), then per key, so identical copies of a hot key collapse
-    map-side.
+    Only the key column is shuffled to find the repeated keys; whole rows
+    are then grouped for those keys alone (nulls compare equal in grouping),
+    so identical copies of a hot key collapse map-side and the single-row
+    majority never moves.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_row.groupBy(key).agg(F.sum("_n").cast("long").alias("copies"),
-                                       F.count(F.lit(1)).alias("versions"))
-    return per_key.where(F.col("copies") > 1).select(
+    copies = df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    repeated = filter_by_keys(df, copies, key)
+    versions = repeated.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
+    return copies.join(versions, key).select(
         F.lit(table_name).alias("table_name"), F.col(key).cast("string").alias("key_value"),
         "copies", "versions")
 

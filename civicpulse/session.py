@@ -44,6 +44,30 @@ def build_session(app_name: str = "civicpulse", master: str | None = None,
     return builder.getOrCreate()
 
 
+def partition_settings(input_bytes: int, cores: int,
+                       target_partition_bytes: int = 256 * 1024 * 1024,
+                       max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle and scan sizing for a job reading about ``input_bytes``.
+
+    Scans split files into ``target_partition_bytes`` pieces. The initial
+    shuffle width gives each partition about that much input, at least two
+    waves of the cluster's cores and at most ``max_partitions`` (the driver
+    tracks every map output per partition). Shuffled bytes are far below the
+    input after column pruning and map-side combining, and adaptive
+    execution coalesces small partitions and splits skewed ones at runtime.
+    For 100 TB this gives 100,000 partitions: at most about 1 GB of input
+    each, which a full-row de-duplication spills comfortably.
+    """
+    width = min(max_partitions, max(2 * cores, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes":
+            str(4 * target_partition_bytes),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -9,61 +9,110 @@ dies mid-write leaves only an unreferenced segment behind. The first segment
 can be an existing table referenced in place, so adopting a collection copies
 nothing.
 
-One writer per collection at a time. Table formats with their own
-transaction log (Delta Lake, Iceberg) provide the same guarantees; this keeps
-the jobs runnable on plain Parquet.
+A collection may track a cursor (e.g. the creation time of a request): every
+commit records the greatest cursor of the rows it wrote, observed during the
+write, so the high-water mark of a huge collection is read from its log
+instead of scanning it.
+
+One writer per collection at a time (the writer keeps the log in memory).
+Table formats with their own transaction log (Delta Lake, Iceberg) provide
+the same guarantees; this keeps the jobs runnable on plain Parquet.
 """
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from civicpulse.sources.sinks import write_table
+from civicpulse.sources.sinks import write_observed
 
 LOG_SCHEMA = StructType([
     StructField("version", LongType(), False),
     StructField("op", StringType(), False),
     StructField("path", StringType(), False),
     StructField("tag", StringType(), True),
+    StructField("mark", StringType(), True),
 ])
 
 
+def _encode_mark(value) -> str | None:
+    if value is None:
+        return None
+    if isinstance(value, datetime.datetime):
+        return "t:" + value.isoformat()
+    if isinstance(value, datetime.date):
+        return "d:" + value.isoformat()
+    return "s:" + str(value)
+
+
+def _decode_mark(text: str | None):
+    if text is None:
+        return None
+    kind, value = text[:2], text[2:]
+    if kind == "t:":
+        return datetime.datetime.fromisoformat(value)
+    if kind == "d:":
+        return datetime.date.fromisoformat(value)
+    return value
+
+
+def _later(a, b):
+    return b if a is None else a if b is None else max(a, b)
+
+
 class Collection:
     """A table of Parquet segments with a commit log under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None,
+                 cursor: Column | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.cursor = cursor
+        self._entries: list | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, schema: StructType | None = None,
-               base_path: str | None = None) -> "Collection":
+               base_path: str | None = None, cursor: Column | None = None) -> "Collection":
         """Open a collection, creating its log if needed.
 
-        ``base_path`` adopts an existing table as the first segment. Opening
-        an existing collection again adds a no-op log row and keeps its data.
+        ``base_path`` adopts an existing table as the first segment (its
+        cursor mark, if tracked, is taken by one scan at adoption). Opening an
+        existing collection again adds a no-op log row and keeps its data.
         """
-        coll = cls(spark, root, schema)
+        coll = cls(spark, root, schema, cursor)
         coll._commit("create", "")
         if base_path is not None:
-            coll._commit("append", base_path)
+            mark = None
+            if cursor is not None:
+                base = spark.read.schema(schema).parquet(base_path) if schema else \
+                    spark.read.parquet(base_path)
+                mark = base.agg(F.max(cursor).alias("m")).first()["m"]
+            coll._commit("append", base_path, mark=mark)
         return coll
 
     # -- log -------------------------------------------------------------
+    def refresh(self) -> None:
+        """Forget the cached log (to see commits made by another writer)."""
+        self._entries = None
+
     def _log(self) -> list:
-        rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
-        return sorted(rows, key=lambda r: r.version)
+        if self._entries is None:
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
+            self._entries = sorted(rows, key=lambda r: r.version)
+        return self._entries
 
-    def _commit(self, op: str, path: str, tag: str | None = None) -> None:
+    def _commit(self, op: str, path: str, tag: str | None = None, mark=None) -> None:
         # A "create" row changes nothing, so it needs no earlier log to number it.
         version = 0 if op == "create" else max(r.version for r in self._log()) + 1
-        entry = self.spark.createDataFrame([(version, op, path, tag)], LOG_SCHEMA)
+        row = Row(version=version, op=op, path=path, tag=tag, mark=_encode_mark(mark))
+        entry = self.spark.createDataFrame([row], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        self._entries = None if op == "create" else self._log() + [row]
 
     def segments(self) -> list[str]:
         """Paths of the live segments, oldest first."""
@@ -75,6 +124,18 @@ class Collection:
                 live = live + [row.path]
         return live
 
+    def mark(self):
+        """Greatest cursor value of the live rows, from the log (None when empty or untracked)."""
+        if self.cursor is None:
+            raise ValueError(f"collection {self.root} tracks no cursor")
+        mark = None
+        for row in self._log():
+            if row.op == "replace":
+                mark = _decode_mark(row.mark)
+            elif row.op == "append":
+                mark = _later(mark, _decode_mark(row.mark))
+        return mark
+
     def has_tag(self, tag: str) -> bool:
         """Whether a commit carrying ``tag`` exists (used to make replays idempotent)."""
         return any(r.tag == tag for r in self._log())
@@ -91,25 +152,25 @@ class Collection:
             return self.spark.read.parquet(*paths)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _new_segment(self) -> str:
-        return f"{self.root}/segments/{uuid.uuid4().hex}"
-
     def _conform(self, df: DataFrame) -> DataFrame:
         if self.schema is None:
             return df
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
 
+    def _write(self, df: DataFrame) -> tuple[str, dict]:
+        path = f"{self.root}/segments/{uuid.uuid4().hex}"
+        metrics = {"mark": F.max(self.cursor)} if self.cursor is not None else None
+        return path, write_observed(self._conform(df), path, metrics)
+
     def append(self, df: DataFrame, tag: str | None = None) -> int:
         """Add rows; returns how many. An empty append commits nothing and succeeds."""
-        path = self._new_segment()
-        rows = write_table(self._conform(df), path, mode="overwrite")
-        if rows:
-            self._commit("append", path, tag)
-        return rows
+        path, written = self._write(df)
+        if written["rows"]:
+            self._commit("append", path, tag, written.get("mark"))
+        return written["rows"]
 
     def replace(self, df: DataFrame, tag: str | None = None) -> int:
         """Swap the whole content for ``df`` in one commit; returns the new row count."""
-        path = self._new_segment()
-        rows = write_table(self._conform(df), path, mode="overwrite")
-        self._commit("replace", path, tag)
-        return rows
+        path, written = self._write(df)
+        self._commit("replace", path, tag, written.get("mark"))
+        return written["rows"]

@@ -4,25 +4,36 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
-                partition_by: list[str] | None = None,
-                options: dict[str, str] | None = None) -> int:
-    """Write ``df`` to ``path`` and return the number of rows written.
+def write_observed(df: DataFrame, path: str, metrics: dict[str, Column] | None = None,
+                   mode: str = "overwrite", fmt: str = "parquet",
+                   partition_by: list[str] | None = None,
+                   options: dict[str, str] | None = None) -> dict:
+    """Write ``df`` to ``path``; return ``rows`` and any aggregate ``metrics`` of what was written.
 
-    The count is taken by an observation during the write itself, so the
-    input is computed once; no second pass and nothing but the count reaches
-    the driver.
+    The metrics are computed by an observation during the write itself, so
+    the input is computed once and only the aggregates reach the driver.
     """
     obs = Observation(f"write-{uuid.uuid4().hex[:8]}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode(mode)
+    exprs = [F.count(F.lit(1)).alias("rows")]
+    exprs += [expr.alias(name) for name, expr in (metrics or {}).items()]
+    writer = df.observe(obs, *exprs).write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.options(**(options or {})).save(path)
-    return int(obs.get.get("rows", 0) or 0)
+    result = dict(obs.get)
+    result["rows"] = int(result.get("rows") or 0)
+    return result
+
+
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
+                partition_by: list[str] | None = None,
+                options: dict[str, str] | None = None) -> int:
+    """Write ``df`` to ``path`` and return the number of rows written (counted while writing)."""
+    return write_observed(df, path, None, mode, fmt, partition_by, options)["rows"]
 
 
 def combine_reports(reports: dict[str, DataFrame], tag: str = "report") -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from civicpulse.functions.dates import hour_start, month_label
 from civicpulse.operators.ranking import top_label
-from civicpulse.operators.versions import latest_per_key
+from civicpulse.operators.versions import filter_by_keys, latest_per_key
 from civicpulse.plans.maintenance import REQUEST_STATUS_UPSERT_SQL, typed_requests
 from civicpulse.session import new_run_dir
 from civicpulse.sources.collections import Collection
@@ -42,6 +42,14 @@ from civicpulse.sources.tables import read_table
 
 MEDIC = "MEDIC"
 
+# Columns that identify a feed row: the feeds guarantee that rows equal in
+# these are copies, so de-duplicating on them equals de-duplicating on whole
+# rows while the streaming state keeps two columns per row instead of all.
+FEED_COPY_KEYS = {
+    FIRE_CALLS_FEED: ["row_id", "data_loaded_at"],
+    SERVICE_REQUESTS_FEED: ["unique_key", "data_loaded_at"],
+}
+
 
 def read_feed_stream(spark: SparkSession, source_dir: str, table: str,
                      file_glob: str | None = None, max_files_per_trigger: int | None = None
@@ -69,13 +77,16 @@ def _run(query: StreamingQuery) -> None:
 # Loads: every distinct feed row exactly once
 # ---------------------------------------------------------------------------
 
-def start_distinct_load(feed: DataFrame, sink_path: str, checkpoint: str) -> StreamingQuery:
+def start_distinct_load(feed: DataFrame, sink_path: str, checkpoint: str,
+                        copy_key: list[str] | None = None) -> StreamingQuery:
     """Append each distinct feed row to a Parquet sink exactly once.
 
     Rows equal in every column are one row; versions that differ in any
-    column are all kept.
+    column are all kept. ``copy_key`` names columns whose equality already
+    implies a copy, which keeps the de-duplication state small.
     """
-    return (feed.dropDuplicates().writeStream.format("parquet").outputMode("append")
+    distinct = feed.dropDuplicates(copy_key) if copy_key else feed.dropDuplicates()
+    return (distinct.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
             .start(sink_path))
 
@@ -84,7 +95,7 @@ def run_distinct_load(spark: SparkSession, source_dir: str, table: str, sink_pat
                       checkpoint: str, file_glob: str | None = None) -> DataFrame:
     """Process all available feed files into the sink; returns the sink's content."""
     _run(start_distinct_load(read_feed_stream(spark, source_dir, table, file_glob),
-                             sink_path, checkpoint))
+                             sink_path, checkpoint, FEED_COPY_KEYS.get(table)))
     return spark.read.schema(SCHEMAS[table]).parquet(sink_path)
 
 
@@ -133,7 +144,7 @@ def start_complete_aggregate(aggregate: DataFrame, table: Collection,
 def monthly_medic_counts_stream(feed: DataFrame) -> DataFrame:
     """Distinct medic responses reaching a hospital per ``yyyy-MM`` of hospital arrival."""
     kept = feed.where((F.col("unit_type") == MEDIC) & F.col("hospital_timestamp").isNotNull())
-    return kept.dropDuplicates().groupBy(
+    return kept.dropDuplicates(FEED_COPY_KEYS[FIRE_CALLS_FEED]).groupBy(
         month_label("hospital_timestamp").alias("month_year")).agg(
         F.count(F.lit(1)).alias("count"))
 
@@ -217,12 +228,11 @@ def top_category_updater(triples: Collection, result: Collection
         if result.has_tag(tag):
             return
         fresh = _day_category_keys(batch).persist()
-        days = fresh.select("day").distinct()
         if not triples.has_tag(tag):
-            known = triples.read().join(days, "day", "left_semi")
+            known = filter_by_keys(triples.read(), fresh, "day")
             triples.append(fresh.join(known, ["day", "category", "unique_key"], "left_anti"), tag)
-        touched = triples.read().join(days, "day", "left_semi")
-        kept = result.read().join(days, "day", "left_anti")
+        touched = filter_by_keys(triples.read(), fresh, "day")
+        kept = filter_by_keys(result.read(), fresh, "day", keep=False)
         result.replace(kept.unionByName(top_category_for_days(touched)), tag)
         fresh.unpersist()
     return update
@@ -284,10 +294,9 @@ def upsert_updater(collection: Collection) -> Callable[[DataFrame, int], None]:
             return
         incoming = batch.select(*REQUESTS_FEED_SCHEMA.fieldNames()).withColumn(
             "_feed", F.lit(1)).persist()
-        keys = incoming.select("unique_key").distinct()
         current = collection.read()
-        untouched = current.join(keys, "unique_key", "left_anti")
-        touched = current.join(keys, "unique_key", "left_semi").unionByName(incoming)
+        untouched = filter_by_keys(current, incoming, "unique_key", keep=False)
+        touched = filter_by_keys(current, incoming, "unique_key").unionByName(incoming)
         merged = untouched.unionByName(latest_per_key(touched, "unique_key", VERSION_ORDER))
         collection.replace(merged, tag)
         incoming.unpersist()
