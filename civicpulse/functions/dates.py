@@ -30,7 +30,7 @@ def date_text_problem(c: str | Column) -> Column:
     """Why a date text is unusable: 'null', 'blank', 'invalid'; null when it is a valid date."""
     text = col(c)
     return (F.when(text.isNull(), F.lit("null"))
-            .when(F.trim(text) == "", F.lit("blank"))
+            .when(text.rlike(r"^\s*$"), F.lit("blank"))
             .when(parse_iso_date(text).isNull(), F.lit("invalid")))
 
 

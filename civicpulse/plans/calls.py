@@ -203,7 +203,7 @@ def call_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 CALL_DATE_QUARANTINE_SQL = """
 SELECT row_id, call_number, call_date,
        CASE WHEN call_date IS NULL THEN 'null'
-            WHEN trim(call_date) = '' THEN 'blank'
+            WHEN regexp_full_match(call_date, '\\s*') THEN 'blank'
             ELSE 'invalid' END AS reason
 FROM fire_calls
 WHERE call_date IS NULL OR NOT regexp_full_match(call_date, '\\d{4}-\\d{2}-\\d{2}')

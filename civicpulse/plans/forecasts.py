@@ -40,6 +40,11 @@ def district_incident_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_counts(incidents(spark, data_dir), ["pd_district"], "timestamp")
 
 
+def call_type_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit responses per raw call type and month of receipt: ``call_type, period, count``."""
+    return monthly_counts(fire_calls(spark, data_dir), ["call_type"], "received_timestamp")
+
+
 def future_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next three month starts after each battalion's last month of medic
     hospital arrivals: the rows a forecast must fill."""
@@ -112,19 +117,20 @@ def request_category_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("category", "period", "count")
 
 
-# Trend by least squares from exact integer sums, plus the mean residual of
-# the calendar month; the future rows of each category.
-REQUEST_CATEGORY_FORECAST_SQL = """
-WITH series AS (
-  SELECT category, CAST(substr(created_date, 1, 7) || '-01' AS DATE) AS period,
-         CAST(count(*) AS BIGINT) AS count
-  FROM service_requests WHERE created_date IS NOT NULL GROUP BY 1, 2),
+def trend_season_future_sql(series_sql: str, key: str) -> str:
+    """DuckDB SQL of the trend-plus-season forecast for the three months after each key's last.
+
+    ``series_sql`` yields ``key, period, count``. The trend comes from exact
+    sums (least squares), the calendar-month effect is the mean residual.
+    """
+    return f"""
+WITH series AS ({series_sql}),
 x AS (
-  SELECT category, period, count,
-         CAST(datediff('month', min(period) OVER (PARTITION BY category), period) AS DOUBLE) AS x
+  SELECT {key}, period, count,
+         CAST(datediff('month', min(period) OVER (PARTITION BY {key}), period) AS DOUBLE) AS x
   FROM series),
 coef AS (
-  SELECT category, count(*) AS n, sum(x) AS sx, sum(count)::DOUBLE AS sy, sum(x * count) AS sxy,
+  SELECT {key}, count(*) AS n, sum(x) AS sx, sum(count)::DOUBLE AS sy, sum(x * count) AS sxy,
          sum(x * x) AS sxx, min(period) AS first, max(period) AS last
   FROM x GROUP BY 1),
 ab AS (
@@ -133,19 +139,25 @@ ab AS (
   FROM coef),
 fit AS (SELECT *, (sy - b * sx) / n AS a FROM ab),
 eff AS (
-  SELECT x.category, month(x.period) AS cal, avg(x.count - (f.a + f.b * x.x)) AS effect
-  FROM x JOIN fit f ON x.category IS NOT DISTINCT FROM f.category GROUP BY 1, 2),
+  SELECT x.{key}, month(x.period) AS cal, avg(x.count - (f.a + f.b * x.x)) AS effect
+  FROM x JOIN fit f ON x.{key} IS NOT DISTINCT FROM f.{key} GROUP BY 1, 2),
 fut AS (
-  SELECT f.category, CAST(f.last + s * INTERVAL 1 MONTH AS DATE) AS period, f.a, f.b, f.first
+  SELECT f.{key}, CAST(f.last + s * INTERVAL 1 MONTH AS DATE) AS period, f.a, f.b, f.first
   FROM fit f, range(1, 4) AS r(s))
-SELECT fut.category, fut.period,
+SELECT fut.{key}, fut.period,
        CAST(trunc(round(fut.a + fut.b * datediff('month', fut.first, fut.period)
                         + coalesce(eff.effect, 0.0), 6)) AS BIGINT) AS count
-FROM fut LEFT JOIN eff ON eff.category IS NOT DISTINCT FROM fut.category
+FROM fut LEFT JOIN eff ON eff.{key} IS NOT DISTINCT FROM fut.{key}
                       AND eff.cal = month(fut.period)
 """
 
 
+REQUEST_CATEGORY_FORECAST_SQL = trend_season_future_sql("""
+  SELECT category, CAST(substr(created_date, 1, 7) || '-01' AS DATE) AS period,
+         CAST(count(*) AS BIGINT) AS count
+  FROM service_requests WHERE created_date IS NOT NULL GROUP BY 1, 2""", "category")
+
+
 def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month ARIMA(1,1,1) forecasts of monthly medic hospital arrivals
     for every battalion, fitted in parallel."""
@@ -157,3 +169,36 @@ def district_incident_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     police district, fitted in parallel."""
     return models.arima_forecast(district_incident_series(spark, data_dir), ["pd_district"],
                                  HORIZON)
+
+
+def call_type_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-month trend-plus-season forecast of monthly unit responses for
+    every fire call type, by month of receipt."""
+    out = models.seasonal_forecast(call_type_series(spark, data_dir), ["call_type"], HORIZON,
+                                   include_history=False)
+    return out.select("call_type", "period", "count")
+
+
+CALL_TYPE_FORECAST_SQL = trend_season_future_sql("""
+  SELECT call_type, CAST(date_trunc('month', received_timestamp) AS DATE) AS period,
+         CAST(count(*) AS BIGINT) AS count
+  FROM fire_calls WHERE received_timestamp IS NOT NULL GROUP BY 1, 2""", "call_type")
+
+
+def district_gap_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly incident rows per police district with every month between the
+    district's first and last month present, empty months as zero."""
+    return gap_fill(district_incident_series(spark, data_dir), ["pd_district"])
+
+
+DISTRICT_GAP_FILLED_SERIES_SQL = """
+WITH series AS (
+  SELECT pd_district, CAST(date_trunc('month', "timestamp") AS DATE) AS period,
+         CAST(count(*) AS BIGINT) AS count
+  FROM police_incidents WHERE "timestamp" IS NOT NULL GROUP BY 1, 2)
+SELECT b.pd_district, CAST(m AS DATE) AS period, CAST(coalesce(s.count, 0) AS BIGINT) AS count
+FROM (SELECT pd_district, min(period) AS lo, max(period) AS hi FROM series GROUP BY 1) b,
+     unnest(generate_series(b.lo, b.hi, INTERVAL 1 MONTH)) AS g(m)
+LEFT JOIN series s ON s.pd_district IS NOT DISTINCT FROM b.pd_district
+                  AND s.period = CAST(m AS DATE)
+"""

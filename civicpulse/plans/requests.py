@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civicpulse.functions.dates import parse_text_time
 from civicpulse.functions.numbers import percent_divided_first
 from civicpulse.functions.text import prefix
 from civicpulse.operators.ranking import count_rows, top_label
@@ -99,3 +100,26 @@ SELECT year, source, count, total_count, count / total_count * 100 AS percentage
   FROM (SELECT substr(created_date, 1, 4) AS year, source, CAST(count(*) AS BIGINT) AS count
         FROM service_requests WHERE created_date IS NOT NULL GROUP BY 1, 2))
 """
+
+
+def request_resolution_hours(spark: SparkSession, data_dir: str,
+                             accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of hours from creation to closing,
+    per category and creation year, over requests with a readable close time
+    not before their creation.
+
+    ``closed`` counts those requests exactly; the quantiles come from a
+    bounded summary per group (rank error at most 1/accuracy).
+    """
+    df = service_requests(spark, data_dir).select(
+        "category", prefix("created_date", 4).alias("year"),
+        parse_text_time("created_date").alias("created"),
+        parse_text_time("closed_date").alias("closed"))
+    done = df.where(F.col("created").isNotNull() & F.col("closed").isNotNull()
+                    & (F.col("closed") >= F.col("created")))
+    hours = F.timestamp_diff("SECOND", F.col("created"), F.col("closed")) / 3600.0
+    out = done.groupBy("category", "year").agg(
+        F.count(F.lit(1)).alias("closed"),
+        F.percentile_approx(hours, [0.5, 0.9], accuracy).alias("q"))
+    return out.select("category", "year", "closed", F.col("q")[0].alias("p50_hours"),
+                      F.col("q")[1].alias("p90_hours"))

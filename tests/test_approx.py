@@ -59,3 +59,29 @@ def test_heavy_hitters_cover_the_threshold(spark, data_root):
             assert key not in got
     for key, share in got.items():
         assert abs(share - exact[key]) <= 0.1
+
+
+def test_resolution_hours_within_one_percent_of_rank(spark, data_root):
+    from civicpulse.functions.dates import parse_text_time
+    from civicpulse.functions.text import prefix
+    from civicpulse.plans import requests
+
+    data_dir = f"{data_root}/odd"
+    est = {(r.category, r.year): r for r in
+           requests.request_resolution_hours(spark, data_dir).collect()}
+    df = requests.service_requests(spark, data_dir).select(
+        "category", prefix("created_date", 4).alias("year"),
+        parse_text_time("created_date").alias("c"), parse_text_time("closed_date").alias("d"))
+    done = df.where(F.col("c").isNotNull() & F.col("d").isNotNull() & (F.col("d") >= F.col("c")))
+    hours = F.timestamp_diff("SECOND", "c", "d") / 3600.0
+    groups = done.groupBy("category", "year").agg(
+        F.sort_array(F.collect_list(hours)).alias("values")).collect()
+    assert len(groups) == len(est) > 0
+    for g in groups:
+        values, got = g["values"], est[(g.category, g.year)]
+        n = len(values)
+        assert got.closed == n
+        for q, value in ((0.5, got.p50_hours), (0.9, got.p90_hours)):
+            below = sum(v < value for v in values)
+            at_most = sum(v <= value for v in values)
+            assert below - 0.01 * n - 1 <= q * n <= at_most + 0.01 * n + 1

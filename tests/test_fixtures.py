@@ -49,6 +49,7 @@ CALLS = [
     (7, "", "Alarm", "MEDIC", T(2018, 3, 5, 9)),
     (8, None, "Alarm", "ENGINE", None),
     (9, "not a date", "Alarm", "ENGINE", None),
+    (10, " \t", "Alarm", "ENGINE", None),
 ]
 
 REQUESTS = [
@@ -135,7 +136,8 @@ def test_monthly_medic_series_counts_by_hospital_month(spark, folder):
 
 def test_call_date_quarantine_reasons(spark, folder):
     assert rows(calls.call_date_quarantine(spark, folder)) == [
-        ("7", 7, "", "blank"), ("8", 8, None, "null"), ("9", 9, "not a date", "invalid")]
+        ("10", 10, " \t", "blank"), ("7", 7, "", "blank"), ("8", 8, None, "null"),
+        ("9", 9, "not a date", "invalid")]
 
 
 def test_yearly_top_request_category_null_can_win(spark, folder):
