@@ -18,11 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType, DateType, DoubleType, LongType, StructField, StructType,
+)
 
 from civicpulse.operators import arima
 from civicpulse.operators.series import future_calendar
@@ -136,3 +139,44 @@ def arima_forecast(series: DataFrame, keys: Sequence[str], horizon: int = 3,
         return pd.DataFrame(data)
 
     return series.select(*keys, period, value).groupBy(*keys).applyInPandas(fit, schema)
+
+
+def changepoint_forecast(series: DataFrame, keys: Sequence[str], horizon: int = 3,
+                         period: str = "period", value: str = "count",
+                         n_changepoints: int = 25, harmonics: int = 6) -> DataFrame:
+    """Piecewise-linear trend with changepoints plus yearly seasonality, per key.
+
+    The fuller form of the trend-plus-season model: hinge terms let the
+    slope change (shrunk by ridge penalties so only real breaks move it) and
+    Fourier terms give a smooth yearly shape. Each key's monthly series is
+    fitted by ``applyInPandas``; a group holds one row per month. Returns
+    ``keys..., period, raw, count, is_forecast`` for the present months and
+    the ``horizon`` months after each key's last one.
+    """
+    key_fields = [series.schema[k] for k in keys]
+    schema = StructType([*key_fields, StructField(period, DateType()),
+                         StructField("raw", DoubleType()), StructField("count", LongType()),
+                         StructField("is_forecast", BooleanType())])
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(period)
+        dates = pd.to_datetime(pdf[period])
+        first = dates.iloc[0]
+        offsets = ((dates.dt.year - first.year) * 12 + dates.dt.month - first.month).to_numpy()
+        last = dates.iloc[-1]
+        future = [last + pd.DateOffset(months=h + 1) for h in range(horizon)]
+        future_offsets = np.array([offsets[-1] + h + 1 for h in range(horizon)], dtype=float)
+        fitted, ahead = arima.fit_changepoint_trend(
+            offsets.astype(float), dates.dt.month.to_numpy(), pdf[value].to_numpy(),
+            future_offsets, np.array([d.month for d in future]), n_changepoints, harmonics)
+        raw = np.concatenate([fitted, ahead])
+        out = {k: [pdf[k].iloc[0]] * len(raw) for k in keys}
+        out.update({
+            period: [d.date() for d in dates] + [d.date() for d in future],
+            "raw": raw,
+            "count": np.trunc(np.round(raw, 6)).astype("int64"),
+            "is_forecast": [False] * len(fitted) + [True] * horizon,
+        })
+        return pd.DataFrame(out)
+
+    return series.select(*keys, period, value).groupBy(*keys).applyInPandas(fit, schema)

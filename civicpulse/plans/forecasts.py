@@ -202,3 +202,10 @@ FROM (SELECT pd_district, min(period) AS lo, max(period) AS hi FROM series GROUP
 LEFT JOIN series s ON s.pd_district IS NOT DISTINCT FROM b.pd_district
                   AND s.period = CAST(m AS DATE)
 """
+
+
+def changepoint_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changepoint-trend plus yearly-season forecasts of monthly medic hospital
+    arrivals for every battalion: history and three future months."""
+    return models.changepoint_forecast(battalion_medic_series(spark, data_dir), ["battalion"],
+                                       HORIZON)

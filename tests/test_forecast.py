@@ -105,3 +105,21 @@ def test_trim_series_drops_head_and_tail(spark):
     kept = sorted(r.month_year for r in trim_series(df, [], "month_year", 3, 2).collect())
     assert kept == [f"2020-{m:02d}" for m in range(4, 11)]
     assert trim_series(df, [], "month_year", 10, 2).count() == 0
+
+
+def test_changepoint_model_follows_a_slope_break():
+    t = np.arange(36.0)
+    months = (t % 12 + 1).astype(int)
+    kink = 100 + np.where(t < 24, 2 * t, 48 + 6 * (t - 24))
+    _, ahead = arima.fit_changepoint_trend(t, months, kink, np.array([36.0, 37.0, 38.0]),
+                                           np.array([1, 2, 3]))
+    assert np.all(np.abs(ahead - np.array([220.0, 226.0, 232.0])) < 3)
+
+
+def test_changepoint_model_laws(series):
+    out = future(models.changepoint_forecast(series, ["k"]).where("is_forecast"))
+    assert [out[("line", month(t))] for t in (36, 37, 38)] == [172, 174, 176]
+    assert [out[("const", month(t))] for t in (36, 37, 38)] == [50, 50, 50]
+    assert [out[("single", dt.date(2024, m, 1))] for m in (3, 4, 5)] == [7, 7, 7]
+    history = models.changepoint_forecast(series, ["k"]).where("k = 'line' AND NOT is_forecast")
+    assert history.count() == 36
