@@ -60,3 +60,33 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     b = incidents.monthly_pattern_share_of(df.repartition(13, "address")).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
     assert all(0 <= r.stolen_pct <= 100 and 0 <= r.theft_pct <= 100 for r in a)
+
+
+@pytest.mark.parametrize("module,name", [
+    (incidents, "period_hourly_profile"), (incidents, "weekday_hour_theft_matrix"),
+    (calls, "monthly_medic_series"), (calls, "approx_response_minutes_quantiles"),
+])
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, module, name):
+    data_dir = f"{data_root}/odd"
+    utc = sorted(map(tuple, getattr(module, name)(spark, data_dir).collect()), key=str)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        local = sorted(map(tuple, getattr(module, name)(spark, data_dir).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert local == utc
+
+
+def test_load_marks_do_not_depend_on_session_time_zone(spark, data_root):
+    from civicpulse.plans import ingest
+    data_dir = f"{data_root}/odd"
+    utc = ingest.dedup_request_ingest(spark, data_dir).collect()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        local = ingest.dedup_request_ingest(spark, data_dir).collect()
+        mark = ingest.ingest_high_water_mark(spark, data_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(map(tuple, local), key=str) == sorted(map(tuple, utc), key=str)
+    assert sorted(map(tuple, mark), key=str) == sorted(
+        map(tuple, ingest.ingest_high_water_mark(spark, data_dir).collect()), key=str)
