@@ -78,14 +78,27 @@ def _run(query: StreamingQuery) -> None:
 # ---------------------------------------------------------------------------
 
 def start_distinct_load(feed: DataFrame, sink_path: str, checkpoint: str,
-                        copy_key: list[str] | None = None) -> StreamingQuery:
+                        copy_key: list[str] | None = None, within: str | None = None,
+                        arrival: str = "data_loaded_at") -> StreamingQuery:
     """Append each distinct feed row to a Parquet sink exactly once.
 
     Rows equal in every column are one row; versions that differ in any
     column are all kept. ``copy_key`` names columns whose equality already
     implies a copy, which keeps the de-duplication state small.
+
+    By default the state remembers every row ever seen, so a copy is caught
+    however late it comes. ``within`` (e.g. ``"7 days"``) bounds the state
+    instead: copies are caught while they arrive within that delay of the
+    newest ``arrival`` time seen, and rows arriving later than it are
+    dropped as late, so use it only where redeliveries are known to be
+    prompt.
     """
-    distinct = feed.dropDuplicates(copy_key) if copy_key else feed.dropDuplicates()
+    if within:
+        timed = feed.withColumn("_arrival", F.col(arrival).cast("timestamp"))
+        distinct = timed.withWatermark("_arrival", within) \
+            .dropDuplicatesWithinWatermark(copy_key or feed.columns).drop("_arrival")
+    else:
+        distinct = feed.dropDuplicates(copy_key) if copy_key else feed.dropDuplicates()
     return (distinct.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
             .start(sink_path))

@@ -89,3 +89,14 @@ def test_collection_replace_is_atomic_and_adopts_without_copy(spark, data_root,
     assert coll.read().count() == before.where("category IS NOT NULL").count() <= n
     assert coll.append(coll.read().limit(0)) == 0
     assert len(coll.segments()) == 1
+
+
+def test_bounded_state_load_matches_exact_load_for_prompt_copies(spark, data_root, scratch):
+    data_dir = f"{data_root}/odd"
+    feed = feeds.read_feed_stream(spark, data_dir, "fire_calls_feed", "fire_calls_feed.parquet")
+    sink = f"{scratch}/sink"
+    feeds._run(feeds.start_distinct_load(feed, sink, f"{scratch}/cp",
+                                         feeds.FEED_COPY_KEYS["fire_calls_feed"], within="30 days"))
+    loaded = spark.read.schema(CALLS_FEED_SCHEMA).parquet(sink)
+    exact = spark.read.schema(CALLS_FEED_SCHEMA).parquet(f"{data_dir}/fire_calls_feed.parquet")
+    assert as_bag(loaded.collect()) == as_bag(exact.distinct().collect())
