@@ -109,18 +109,24 @@ def new_calls(feed: DataFrame, target: DataFrame, max_rows: int | None = None) -
 
 
 def unseen_requests(feed: DataFrame, target: DataFrame,
-                    lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
-    """Latest version of each request created since ``mark - lookback`` that the target lacks."""
-    mark = request_mark(target)
+                    lookback_days: int = DEFAULT_LOOKBACK_DAYS, mark=None) -> DataFrame:
+    """Latest version of each request created since ``mark - lookback`` that the target lacks.
+
+    ``mark`` defaults to the target's mark, found by scanning it.
+    """
+    mark = request_mark(target) if mark is None else mark
     start = None if mark is None else mark - _days(lookback_days)
     rows = without_known_keys(since_mark(feed, F.col("created_date"), start), target, "unique_key")
     return latest_per_key(rows, "unique_key", ["data_loaded_at", "updated_date"])
 
 
 def unseen_calls(feed: DataFrame, target: DataFrame,
-                 lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
-    """Latest version of each response dated since ``mark - lookback`` that the target lacks."""
-    mark = call_mark(target)
+                 lookback_days: int = DEFAULT_LOOKBACK_DAYS, mark=None) -> DataFrame:
+    """Latest version of each response dated since ``mark - lookback`` that the target lacks.
+
+    ``mark`` defaults to the target's mark, found by scanning it.
+    """
+    mark = call_mark(target) if mark is None else mark
     start = None if mark is None else mark - _days(lookback_days)
     rows = without_known_keys(since_mark(feed, F.col("call_date"), start), target, "row_id")
     return latest_per_key(rows, "row_id", ["data_as_of", "data_loaded_at"])
@@ -310,14 +316,16 @@ def load_unseen_requests(spark: SparkSession, feed: DataFrame, target: Collectio
                          staging_path: str,
                          lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> int:
     """Append the requests the collection lacks; a rerun after a partial append adds the rest."""
-    delta = requests_as_stored(unseen_requests(feed, target.read(), lookback_days))
+    delta = requests_as_stored(unseen_requests(feed, target.read(), lookback_days,
+                                               _mark_of(target, request_mark)))
     return stage_and_append(spark, delta, target, staging_path)
 
 
 def load_unseen_calls(spark: SparkSession, feed: DataFrame, target: Collection,
                       staging_path: str, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> int:
     """Append the responses the collection lacks; a rerun after a partial append adds the rest."""
-    delta = calls_as_stored(unseen_calls(feed, target.read(), lookback_days))
+    delta = calls_as_stored(unseen_calls(feed, target.read(), lookback_days,
+                                         _mark_of(target, call_mark)))
     return stage_and_append(spark, delta, target, staging_path)
 
 
