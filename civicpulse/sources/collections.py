@@ -80,13 +80,14 @@ class Collection:
                base_path: str | None = None, cursor: Column | None = None) -> "Collection":
         """Open a collection, creating its log if needed.
 
-        ``base_path`` adopts an existing table as the first segment (its
-        cursor mark, if tracked, is taken by one scan at adoption). Opening an
-        existing collection again adds a no-op log row and keeps its data.
+        ``base_path`` adopts an existing table as the first segment of a new
+        collection (its cursor mark, if tracked, is taken by one scan at
+        adoption). Opening an existing collection again adds a no-op log row
+        and keeps its data; the base is not adopted twice.
         """
         coll = cls(spark, root, schema, cursor)
         coll._commit("create", "")
-        if base_path is not None:
+        if base_path is not None and not coll._log_has_data():
             mark = None
             if cursor is not None:
                 base = spark.read.schema(schema).parquet(base_path) if schema else \
@@ -114,6 +115,9 @@ class Collection:
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
         self._entries = None if op == "create" else self._log() + [row]
 
+    def _log_has_data(self) -> bool:
+        return any(r.op in ("append", "replace") for r in self._log())
+
     def segments(self) -> list[str]:
         """Paths of the live segments, oldest first."""
         live: list[str] = []

@@ -100,3 +100,13 @@ def test_bounded_state_load_matches_exact_load_for_prompt_copies(spark, data_roo
     loaded = spark.read.schema(CALLS_FEED_SCHEMA).parquet(sink)
     exact = spark.read.schema(CALLS_FEED_SCHEMA).parquet(f"{data_dir}/fire_calls_feed.parquet")
     assert as_bag(loaded.collect()) == as_bag(exact.distinct().collect())
+
+
+def test_reopening_a_collection_keeps_its_data(spark, data_root, scratch):
+    base = f"{data_root}/sf0.001/police_incidents.parquet"
+    first = Collection.create(spark, f"{scratch}/c", base_path=base,
+                              cursor=F.col("timestamp"))
+    n, mark = first.read().count(), first.mark()
+    again = Collection.create(spark, f"{scratch}/c", base_path=base, cursor=F.col("timestamp"))
+    assert again.segments() == [base]
+    assert again.read().count() == n and again.mark() == mark
