@@ -49,6 +49,20 @@ def fit_111(values: np.ndarray, rounds: int = 6) -> tuple[float, float]:
     return centre
 
 
+def css_111(values: np.ndarray, phi: float, theta: float) -> float:
+    """Conditional sum of squares of one (phi, theta) pair on a series."""
+    diffs = np.diff(values.astype(float))
+    return float(_css(diffs, np.array([phi]), np.array([theta]))[0])
+
+
+def parameters_111(values: np.ndarray) -> tuple[float, float] | None:
+    """Fitted (phi, theta), or None for the short and constant series that repeat their last value."""
+    values = values.astype(float)
+    if len(values) < 4 or np.all(values == values[0]):
+        return None
+    return fit_111(values)
+
+
 def forecast_111(values: np.ndarray, horizon: int = 3) -> np.ndarray:
     """Forecast ``horizon`` steps; short (< 4 points) or constant series repeat their last value."""
     values = values.astype(float)

@@ -180,3 +180,27 @@ def changepoint_forecast(series: DataFrame, keys: Sequence[str], horizon: int =
         return pd.DataFrame(out)
 
     return series.select(*keys, period, value).groupBy(*keys).applyInPandas(fit, schema)
+
+
+def arima_parameters(series: DataFrame, keys: Sequence[str], period: str = "period",
+                     value: str = "count") -> DataFrame:
+    """Fitted ARIMA(1,1,1) ``phi``, ``theta`` and conditional sum of squares per key.
+
+    Null parameters mark the short or constant series that forecast their
+    last value. For diagnostics and for checking fits against other solvers.
+    """
+    key_fields = [series.schema[k] for k in keys]
+    schema = StructType([*key_fields, StructField("points", LongType()),
+                         StructField("phi", DoubleType()), StructField("theta", DoubleType()),
+                         StructField("css", DoubleType())])
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        values = pdf.sort_values(period)[value].to_numpy().astype(float)
+        params = arima.parameters_111(values)
+        phi, theta = params if params else (None, None)
+        css = arima.css_111(values, phi, theta) if params else None
+        out = {k: [pdf[k].iloc[0]] for k in keys}
+        out.update({"points": [len(values)], "phi": [phi], "theta": [theta], "css": [css]})
+        return pd.DataFrame(out)
+
+    return series.select(*keys, period, value).groupBy(*keys).applyInPandas(fit, schema)

@@ -102,6 +102,38 @@ def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                                     HORIZON)
 
 
+# History and the three future months of each battalion with the unrounded
+# prediction; averages of doubles depend on summation order, so compare with
+# a small tolerance.
+BATTALION_TREND_SEASON_SQL = MEDIC_SERIES_CTE + """,
+x AS (
+  SELECT battalion, period, count,
+         CAST(datediff('month', min(period) OVER (PARTITION BY battalion), period) AS DOUBLE) AS x
+  FROM series),
+fit AS (
+  SELECT *, (sy - b * sx) / n AS a FROM (
+    SELECT *, CASE WHEN n * sxx - sx * sx <> 0 THEN (n * sxy - sx * sy) / (n * sxx - sx * sx)
+                   ELSE 0.0 END AS b
+    FROM (SELECT battalion, count(*) AS n, sum(x) AS sx, sum(count)::DOUBLE AS sy,
+                 sum(x * count) AS sxy, sum(x * x) AS sxx, min(period) AS first,
+                 max(period) AS last
+          FROM x GROUP BY 1))),
+eff AS (
+  SELECT x.battalion, month(x.period) AS cal, avg(x.count - (f.a + f.b * x.x)) AS effect
+  FROM x JOIN fit f ON x.battalion IS NOT DISTINCT FROM f.battalion GROUP BY 1, 2),
+rows AS (
+  SELECT battalion, period, false AS is_forecast FROM series
+  UNION ALL
+  SELECT battalion, CAST(last + s * INTERVAL 1 MONTH AS DATE), true FROM fit, range(1, 4) AS r(s)),
+pred AS (
+  SELECT r.battalion, r.period, r.is_forecast,
+         f.a + f.b * datediff('month', f.first, r.period) + coalesce(e.effect, 0.0) AS raw
+  FROM rows r JOIN fit f ON r.battalion IS NOT DISTINCT FROM f.battalion
+  LEFT JOIN eff e ON e.battalion IS NOT DISTINCT FROM r.battalion AND e.cal = month(r.period))
+SELECT battalion, period, raw, CAST(trunc(round(raw, 6)) AS BIGINT) AS count, is_forecast FROM pred
+"""
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the trend-plus-season forecast per battalion with its last
     three months held out."""
@@ -109,6 +141,39 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
                                     HORIZON)
 
 
+# Fit on all but the last three present months of each battalion with four
+# or more, score the held-out three; compare with a small tolerance.
+BATTALION_BACKTEST_SQL = MEDIC_SERIES_CTE + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY battalion ORDER BY period DESC) AS back,
+         count(*) OVER (PARTITION BY battalion) AS len
+  FROM series),
+train AS (
+  SELECT battalion, period, count,
+         CAST(datediff('month', min(period) OVER (PARTITION BY battalion), period) AS DOUBLE) AS x
+  FROM ranked WHERE len >= 4 AND back > 3),
+fit AS (
+  SELECT *, (sy - b * sx) / n AS a FROM (
+    SELECT *, CASE WHEN n * sxx - sx * sx <> 0 THEN (n * sxy - sx * sy) / (n * sxx - sx * sx)
+                   ELSE 0.0 END AS b
+    FROM (SELECT battalion, count(*) AS n, sum(x) AS sx, sum(count)::DOUBLE AS sy,
+                 sum(x * count) AS sxy, sum(x * x) AS sxx, min(period) AS first
+          FROM train GROUP BY 1))),
+eff AS (
+  SELECT t.battalion, month(t.period) AS cal, avg(t.count - (f.a + f.b * t.x)) AS effect
+  FROM train t JOIN fit f ON t.battalion IS NOT DISTINCT FROM f.battalion GROUP BY 1, 2),
+held AS (
+  SELECT r.battalion, r.count,
+         f.a + f.b * datediff('month', f.first, r.period) + coalesce(e.effect, 0.0) AS pred
+  FROM ranked r JOIN fit f ON r.battalion IS NOT DISTINCT FROM f.battalion
+  LEFT JOIN eff e ON e.battalion IS NOT DISTINCT FROM r.battalion AND e.cal = month(r.period)
+  WHERE r.len >= 4 AND r.back <= 3)
+SELECT battalion, avg(abs(pred - count)) AS mae,
+       avg(abs(pred - count) / count * 100) FILTER (WHERE count <> 0) AS mape
+FROM held GROUP BY 1
+"""
+
+
 def request_category_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month trend-plus-season forecast of monthly service requests for
     every request category."""
