@@ -41,7 +41,6 @@ from civicpulse.sources.schemas import (
     CALLS_SCHEMA, FIRE_CALLS, FIRE_CALLS_FEED, REQUEST_TIME_COLUMNS, REQUESTS_SCHEMA,
     SERVICE_REQUESTS, SERVICE_REQUESTS_FEED,
 )
-from civicpulse.sources.sinks import write_table
 from civicpulse.sources.tables import read_table, table_path
 
 DEFAULT_MAX_ROWS = 5000
@@ -269,15 +268,17 @@ class LoadReport:
 
 def stage_and_append(spark: SparkSession, delta: DataFrame, target: Collection,
                      staging_path: str, tag: str | None = None) -> int:
-    """Materialise the delta at ``staging_path`` (replacing it), then append it to ``target``.
+    """Materialise the delta as the stage at ``staging_path``, then append it to ``target``.
 
+    The stage is a collection whose content each run replaces by a commit, so
+    the previous stage stops being live without any file being deleted.
     Staging computes the delta once, from one reading of feed and target; the
     append then copies a fixed set of rows, so its count is exactly what was
     staged. An empty delta appends nothing and succeeds.
     """
-    write_table(delta, staging_path, mode="overwrite")
-    staged = spark.read.schema(target.schema).parquet(staging_path)
-    return target.append(staged, tag)
+    stage = Collection.create(spark, staging_path, target.schema)
+    stage.replace(delta)
+    return target.append(stage.read(), tag)
 
 
 def _mark_of(target: Collection, fallback) -> object:

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 
 def write_observed(df: DataFrame, path: str, metrics: dict[str, Column] | None = None,
-                   mode: str = "overwrite", fmt: str = "parquet",
+                   mode: str = "errorifexists", fmt: str = "parquet",
                    partition_by: list[str] | None = None,
                    options: dict[str, str] | None = None) -> dict:
     """Write ``df`` to ``path``; return ``rows`` and any aggregate ``metrics`` of what was written.
 
     The metrics are computed by an observation during the write itself, so
-    the input is computed once and only the aggregates reach the driver.
+    the input is computed once and only the aggregates reach the driver. By
+    default an existing ``path`` is an error rather than replaced; tables
+    that must be replaced are ``Collection`` objects, which swap content by
+    a commit instead of deleting files.
     """
     obs = Observation(f"write-{uuid.uuid4().hex[:8]}")
     exprs = [F.count(F.lit(1)).alias("rows")]
@@ -29,7 +32,7 @@ def write_observed(df: DataFrame, path: str, metrics: dict[str, Column] | None =
     return result
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet",
                 partition_by: list[str] | None = None,
                 options: dict[str, str] | None = None) -> int:
     """Write ``df`` to ``path`` and return the number of rows written (counted while writing)."""
