@@ -26,18 +26,26 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[Column | str]) -> Da
     return df.groupBy(key).agg(best.alias("_best")).select("_best._row.*")
 
 
+def key_side(keys: DataFrame, key: str, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """The distinct ``key`` values of ``keys``, marked for broadcast when provably few.
+
+    The count stops at ``broadcast_limit + 1``, so checking a huge key set
+    costs no more than reading that many keys.
+    """
+    distinct = keys.select(key).distinct()
+    small = distinct.limit(broadcast_limit + 1).count() <= broadcast_limit
+    return F.broadcast(distinct) if small else distinct
+
+
 def filter_by_keys(df: DataFrame, keys: DataFrame, key: str, keep: bool = True,
                    broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """Rows of ``df`` whose ``key`` is (``keep``) or is not among ``keys``.
 
-    ``keys`` is first made distinct and counted against ``broadcast_limit``:
-    within it, the keys are broadcast and the large side is filtered
-    map-side without a shuffle; beyond it, a shuffled semi- or anti-join
-    is used.
+    Within ``broadcast_limit`` distinct keys, the keys are broadcast and the
+    large side is filtered map-side without a shuffle; beyond it, a shuffled
+    semi- or anti-join is used.
     """
-    distinct = keys.select(key).distinct()
-    small = distinct.limit(broadcast_limit + 1).count() <= broadcast_limit
-    side = F.broadcast(distinct) if small else distinct
+    side = key_side(keys, key, broadcast_limit)
     return df.join(side, key, "left_semi" if keep else "left_anti")
 
 

@@ -31,7 +31,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from civicpulse.functions.dates import hour_start, month_label
 from civicpulse.operators.ranking import top_label
-from civicpulse.operators.versions import filter_by_keys, latest_per_key
+from civicpulse.operators.versions import key_side, latest_per_key
 from civicpulse.plans.maintenance import REQUEST_STATUS_UPSERT_SQL, typed_requests
 from civicpulse.session import new_run_dir
 from civicpulse.sources.collections import Collection
@@ -241,11 +241,12 @@ def top_category_updater(triples: Collection, result: Collection
         if result.has_tag(tag):
             return
         fresh = _day_category_keys(batch).persist()
+        days = key_side(fresh, "day")
         if not triples.has_tag(tag):
-            known = filter_by_keys(triples.read(), fresh, "day")
+            known = triples.read().join(days, "day", "left_semi")
             triples.append(fresh.join(known, ["day", "category", "unique_key"], "left_anti"), tag)
-        touched = filter_by_keys(triples.read(), fresh, "day")
-        kept = filter_by_keys(result.read(), fresh, "day", keep=False)
+        touched = triples.read().join(days, "day", "left_semi")
+        kept = result.read().join(days, "day", "left_anti")
         result.replace(kept.unionByName(top_category_for_days(touched)), tag)
         fresh.unpersist()
     return update
@@ -308,8 +309,9 @@ def upsert_updater(collection: Collection) -> Callable[[DataFrame, int], None]:
         incoming = batch.select(*REQUESTS_FEED_SCHEMA.fieldNames()).withColumn(
             "_feed", F.lit(1)).persist()
         current = collection.read()
-        untouched = filter_by_keys(current, incoming, "unique_key", keep=False)
-        touched = filter_by_keys(current, incoming, "unique_key").unionByName(incoming)
+        keys = key_side(incoming, "unique_key")
+        untouched = current.join(keys, "unique_key", "left_anti")
+        touched = current.join(keys, "unique_key", "left_semi").unionByName(incoming)
         merged = untouched.unionByName(latest_per_key(touched, "unique_key", VERSION_ORDER))
         collection.replace(merged, tag)
         incoming.unpersist()
