@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from civicpulse.functions.dates import parse_text_time
 from civicpulse.operators.incremental import cursor_literal
 from civicpulse.operators.versions import filter_by_keys, latest_per_key, without_known_keys
-from civicpulse.plans.ingest import call_mark, request_mark
+from civicpulse.plans.ingest import call_mark, request_mark, requests_as_stored
+from civicpulse.sources.collections import Collection
 from civicpulse.sources.schemas import (
     CALLS_SCHEMA, FIRE_CALLS, FIRE_CALLS_FEED, POLICE_INCIDENTS, REQUEST_TIME_COLUMNS,
     REQUESTS_FEED_SCHEMA, SERVICE_REQUESTS, SERVICE_REQUESTS_FEED,
@@ -287,3 +288,32 @@ FROM (SELECT unique_key, CAST(count(*) AS BIGINT) AS copies FROM service_request
 JOIN (SELECT unique_key, CAST(count(*) AS BIGINT) AS versions
       FROM (SELECT DISTINCT * FROM service_requests) GROUP BY 1) USING (unique_key)
 """
+
+
+# ---------------------------------------------------------------------------
+# Applying merges and de-duplication to a stored collection
+# ---------------------------------------------------------------------------
+
+def upsert_request_collection(collection: Collection, feed: DataFrame) -> int:
+    """Replace the request collection by its merge with ``feed``; returns its new row count.
+
+    The merged rows go back in the collection's text layout. The swap is one
+    commit, so readers see the old or the new collection, and rerunning with
+    the same feed gives the same content.
+    """
+    return collection.replace(requests_as_stored(merge_requests(collection.read(), feed)))
+
+
+def upsert_call_collection(collection: Collection, feed: DataFrame) -> int:
+    """Replace the response collection by its merge with ``feed``; returns its new row count."""
+    return collection.replace(merge_calls(collection.read(), feed))
+
+
+def dedup_request_collection(collection: Collection) -> int:
+    """Replace the request collection by one row per request; returns its new row count."""
+    return collection.replace(dedup_requests(collection.read()))
+
+
+def dedup_call_collection(collection: Collection) -> int:
+    """Replace the response collection by one row per unit response; returns its new row count."""
+    return collection.replace(dedup_calls(collection.read()))
