@@ -1,17 +1,19 @@
 """Forecasts of monthly count series, every key fitted in parallel.
 
-Two models:
+Three models:
 
 * **Trend plus calendar month** (``seasonal_forecast``): ``count = a + b*x``
   by least squares, ``x`` the months since the series' first month (gaps keep
   their distance), plus each calendar month's mean residual. Everything is a
   window aggregate over the key, so it runs JVM-side with no Python.
+* **Changepoint trend plus yearly seasonality** (``changepoint_forecast``):
+  the fuller form of the same idea, fitted per key by ``applyInPandas``.
 * **ARIMA(1,1,1) without constant** (``arima_forecast``): conditional sum of
-  squares after one difference, fitted per key by ``applyInPandas``. A group
-  is one key's monthly series (one row per month), so memory per task is
-  bounded by the span of months, not by the event count.
+  squares after one difference, fitted per key by ``applyInPandas``.
 
-Both give a key the same forecast alone or among other keys.
+A pandas group is one key's monthly series (one row per month), so memory
+per task is bounded by the span of months, not by the event count. Every
+model gives a key the same forecast alone or among other keys.
 """
 
 from __future__ import annotations
@@ -27,12 +29,13 @@ from pyspark.sql.types import (
     BooleanType, DateType, DoubleType, LongType, StructField, StructType,
 )
 
-from civicpulse.operators import arima
+from civicpulse.operators import arima, changepoint
 from civicpulse.operators.series import future_calendar
 
-# The per-series fit runs in Python workers; shipping its module by value lets
-# it run even where the package is not installed on the executors.
+# The per-series fits run in Python workers; shipping their modules by value
+# lets them run even where the package is not installed on the executors.
 cloudpickle.register_pickle_by_value(arima)
+cloudpickle.register_pickle_by_value(changepoint)
 
 
 def _key_window(keys: Sequence[str]) -> Window:
@@ -166,7 +169,7 @@ def changepoint_forecast(series: DataFrame, keys: Sequence[str], horizon: int =
         last = dates.iloc[-1]
         future = [last + pd.DateOffset(months=h + 1) for h in range(horizon)]
         future_offsets = np.array([offsets[-1] + h + 1 for h in range(horizon)], dtype=float)
-        fitted, ahead = arima.fit_changepoint_trend(
+        fitted, ahead = changepoint.fit_changepoint_trend(
             offsets.astype(float), dates.dt.month.to_numpy(), pdf[value].to_numpy(),
             future_offsets, np.array([d.month for d in future]), n_changepoints, harmonics)
         raw = np.concatenate([fitted, ahead])

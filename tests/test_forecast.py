@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from civicpulse.operators import arima
+from civicpulse.operators import arima, changepoint
 from civicpulse.operators import forecast as models
 from civicpulse.operators.series import future_calendar, gap_fill, trim_series
 
@@ -111,7 +111,7 @@ def test_changepoint_model_follows_a_slope_break():
     t = np.arange(36.0)
     months = (t % 12 + 1).astype(int)
     kink = 100 + np.where(t < 24, 2 * t, 48 + 6 * (t - 24))
-    _, ahead = arima.fit_changepoint_trend(t, months, kink, np.array([36.0, 37.0, 38.0]),
+    _, ahead = changepoint.fit_changepoint_trend(t, months, kink, np.array([36.0, 37.0, 38.0]),
                                            np.array([1, 2, 3]))
     assert np.all(np.abs(ahead - np.array([220.0, 226.0, 232.0])) < 3)
 
