@@ -90,3 +90,22 @@ def test_load_marks_do_not_depend_on_session_time_zone(spark, data_root):
     assert sorted(map(tuple, local), key=str) == sorted(map(tuple, utc), key=str)
     assert sorted(map(tuple, mark), key=str) == sorted(
         map(tuple, ingest.ingest_high_water_mark(spark, data_dir).collect()), key=str)
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, data_root):
+    """Counts, leaders and latest versions all aggregate map-side first, so a key
+    holding a large share of the rows leaves each task as one partial row."""
+    from civicpulse.operators.versions import latest_per_key
+    from civicpulse.plans import maintenance
+
+    data_dir = f"{data_root}/sf0.01"
+    for df, partial in [
+        (incidents.district_top_addresses(spark, data_dir), "partial_count"),
+        (requests.yearly_top_request_category(spark, data_dir), "partial_min_by"),
+        (maintenance.call_collection_dedup(spark, data_dir), "partial_max"),
+        (latest_per_key(calls.fire_calls(spark, data_dir), "call_number", ["data_as_of"]),
+         "partial_max"),
+    ]:
+        plan = formatted_plan(df)
+        assert partial in plan
+        assert plan.index(partial) > plan.index("Exchange")  # listed below it: runs before it
