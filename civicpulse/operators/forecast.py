@@ -30,7 +30,7 @@ from pyspark.sql.types import (
 )
 
 from civicpulse.operators import arima, changepoint
-from civicpulse.operators.series import future_calendar
+from civicpulse.operators.series import with_future_months
 
 # The per-series fits run in Python workers; shipping their modules by value
 # lets them run even where the package is not installed on the executors.
@@ -88,11 +88,8 @@ def seasonal_forecast(series: DataFrame, keys: Sequence[str], horizon: int = 3,
     after the key's last present month. ``count`` is ``raw`` rounded to 6
     decimals and truncated toward zero.
     """
-    future = future_calendar(series, keys, horizon, period).select(
-        *keys, period, F.lit(None).cast("long").alias(value))
-    rows = series.select(*keys, period, F.col(value).cast("long").alias(value)) \
-        .withColumn("_train", F.lit(True)) \
-        .unionByName(future.withColumn("_train", F.lit(False)))
+    counts = series.select(*keys, period, F.col(value).cast("long").alias(value))
+    rows = with_future_months(counts, keys, horizon, period, value, "_train")
     fitted = _fit_trend_season(rows, keys, period, value, "_train")
     if not include_history:
         fitted = fitted.where(~F.col("_train"))

@@ -37,18 +37,44 @@ def future_calendar(series: DataFrame, keys: Sequence[str], horizon: int = 3,
     return steps.select(*keys, F.add_months("_last", F.col(step)).alias(period), step)
 
 
+def with_future_months(series: DataFrame, keys: Sequence[str], horizon: int,
+                       period: str = "period", value: str = "count",
+                       present: str = "_present") -> DataFrame:
+    """The series plus the ``horizon`` months after each key's last present month.
+
+    Future rows have a null ``value`` and ``present`` false. One pass: a
+    window finds each key's last month and that row alone is exploded into
+    itself and the months after it, so the input is read once.
+    """
+    last = F.max(period).over(_key_window(keys))
+    steps = F.when(F.col(period) == F.col("_last"), F.sequence(F.lit(0), F.lit(horizon))) \
+        .otherwise(F.array(F.lit(0)))
+    exploded = series.withColumn("_last", last).withColumn("_step", F.explode(steps))
+    present_row = F.col("_step") == 0
+    return exploded.select(
+        *keys,
+        F.when(present_row, F.col(period)).otherwise(F.add_months("_last", F.col("_step")))
+        .alias(period),
+        F.when(present_row, F.col(value)).alias(value),
+        present_row.alias(present))
+
+
 def gap_fill(series: DataFrame, keys: Sequence[str], period: str = "period",
              value: str = "count") -> DataFrame:
     """Every month from each key's first to last present month; missing months count 0.
 
-    The full month grid per key is stacked under the present counts and both
-    are summed per key and month: null keys need no special join.
+    One pass: each present month is exploded into itself and the empty
+    months up to the key's next present month (``lead`` over the key's
+    months), so the input is read once and null keys need no join.
     """
-    bounds = series.groupBy(*keys).agg(F.min(period).alias("_lo"), F.max(period).alias("_hi"))
-    grid = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH")))
-                         .alias(period), F.lit(0).cast("long").alias(value))
-    stacked = series.select(*keys, period, F.col(value).cast("long").alias(value)).unionByName(grid)
-    return stacked.groupBy(*keys, period).agg(F.sum(value).cast("long").alias(value))
+    following = F.lead(period).over(_key_window(keys).orderBy(period))
+    upto = F.coalesce(F.add_months("_next", -1), F.col(period))
+    months = F.sequence(F.col(period), upto, F.expr("INTERVAL 1 MONTH"))
+    exploded = series.withColumn("_next", following).withColumn("_month", F.explode(months))
+    return exploded.select(
+        *keys, F.col("_month").alias(period),
+        F.when(F.col("_month") == F.col(period), F.col(value)).otherwise(F.lit(0))
+        .cast("long").alias(value))
 
 
 def trim_series(series: DataFrame, keys: Sequence[str], order: str, head: int,

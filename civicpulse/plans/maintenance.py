@@ -250,15 +250,17 @@ COLLECTION_KEYS = ((POLICE_INCIDENTS, "pdid"), (FIRE_CALLS, "row_id"),
 def repeated_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Keys occurring more than once: how many rows (copies) and how many distinct rows (versions).
 
-    Only the key column is shuffled to find the repeated keys; whole rows
-    are then grouped for those keys alone (nulls compare equal in grouping),
-    so identical copies of a hot key collapse map-side and the single-row
-    majority never moves.
+    Only the key column is shuffled to find the repeated keys; the rows of
+    those keys alone are then counted per distinct whole row (nulls compare
+    equal in grouping) and per key. Identical copies of a hot key collapse
+    map-side, and the single-row majority never moves.
     """
-    copies = df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    repeated = filter_by_keys(df, copies, key)
-    versions = repeated.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
-    return copies.join(versions, key).select(
+    repeated_ids = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    repeated = filter_by_keys(df, repeated_ids, key)
+    per_row = repeated.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_row.groupBy(key).agg(F.sum("_n").cast("long").alias("copies"),
+                                       F.count(F.lit(1)).alias("versions"))
+    return per_key.select(
         F.lit(table_name).alias("table_name"), F.col(key).cast("string").alias("key_value"),
         "copies", "versions")
 
