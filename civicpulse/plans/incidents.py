@@ -406,14 +406,14 @@ def approx_top_addresses(spark: SparkSession, data_dir: str,
     """Heavy-hitter addresses per year: those with at least ``min_share_pct`` of the year's rows.
 
     Counts per (year, address) are combined map-side, so even the hot
-    address costs one partial row per task; the year totals are a second tiny
-    aggregate. The shares are exact, within any estimate's tolerance.
+    address costs one partial row per task; the year totals are a window
+    over those counts, so the incidents are scanned once. The shares are
+    exact, within any estimate's tolerance.
     """
     df = incidents(spark, data_dir).where(
         F.col("timestamp").isNotNull() & F.col("address").isNotNull())
     counts = count_rows(df, [F.year("timestamp").alias("year"), "address"])
-    # One row per calendar year present: bounded by the span of the data, not its size.
-    totals = counts.groupBy("year").agg(F.sum("count").alias("year_rows"))
-    shares = counts.join(F.broadcast(totals), "year").select(
-        "year", "address", percent_scaled_first("count", "year_rows").alias("share_pct"))
+    year_rows = F.sum("count").over(Window.partitionBy("year"))
+    shares = counts.select("year", "address",
+                           percent_scaled_first(F.col("count"), year_rows).alias("share_pct"))
     return shares.where(F.col("share_pct") >= min_share_pct)
