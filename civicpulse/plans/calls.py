@@ -91,14 +91,20 @@ FROM fire_calls WHERE unit_type = 'MEDIC' AND hospital_timestamp IS NOT NULL GRO
 """
 
 
-def monthly_distinct_medic_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_distinct_medic_calls_of(df: DataFrame) -> DataFrame:
     """Per hospital-arrival month, medic responses reaching a hospital and the
     distinct calls behind them."""
-    df = medic_transports(fire_calls(spark, data_dir))
+    df = medic_transports(df)
     return df.groupBy(month_label("hospital_timestamp").alias("month_year")).agg(
         F.count(F.lit(1)).alias("responses"), F.count_distinct("call_number").alias("calls"))
 
 
+def monthly_distinct_medic_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hospital-arrival month, medic responses that reached a hospital and the distinct
+    calls behind them."""
+    return monthly_distinct_medic_calls_of(fire_calls(spark, data_dir))
+
+
 MONTHLY_DISTINCT_MEDIC_CALLS_SQL = """
 SELECT strftime(hospital_timestamp, '%Y-%m') AS month_year, CAST(count(*) AS BIGINT) AS responses,
        CAST(count(DISTINCT call_number) AS BIGINT) AS calls
@@ -106,27 +112,37 @@ FROM fire_calls WHERE unit_type = 'MEDIC' AND hospital_timestamp IS NOT NULL GRO
 """
 
 
-def monthly_call_series_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_call_series_by_type_of(df: DataFrame) -> DataFrame:
     """Monthly unit responses per raw call type, by month of receipt."""
-    df = fire_calls(spark, data_dir).where(F.col("received_timestamp").isNotNull())
+    df = df.where(F.col("received_timestamp").isNotNull())
     return count_rows(df, ["call_type", month_label("received_timestamp").alias("month_year")])
 
 
+def monthly_call_series_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly unit responses per raw call type, by month of receipt."""
+    return monthly_call_series_by_type_of(fire_calls(spark, data_dir))
+
+
 MONTHLY_CALL_SERIES_BY_TYPE_SQL = """
 SELECT call_type, strftime(received_timestamp, '%Y-%m') AS month_year, CAST(count(*) AS BIGINT) AS count
 FROM fire_calls WHERE received_timestamp IS NOT NULL GROUP BY 1, 2
 """
 
 
-def hospital_transport_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_transport_share_of(df: DataFrame) -> DataFrame:
     """Share of medic unit responses per month of receipt that reached a hospital."""
-    df = fire_calls(spark, data_dir).where(
+    df = df.where(
         (F.col("unit_type") == MEDIC) & F.col("received_timestamp").isNotNull())
     out = df.groupBy(month_label("received_timestamp").alias("month_year")).agg(
         F.count(F.lit(1)).alias("responses"), F.count("hospital_timestamp").alias("transported"))
     return out.withColumn("transport_pct", percent_scaled_first("transported", "responses"))
 
 
+def hospital_transport_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of medic unit responses per month of receipt that reached a hospital."""
+    return hospital_transport_share_of(fire_calls(spark, data_dir))
+
+
 HOSPITAL_TRANSPORT_SHARE_SQL = """
 SELECT strftime(received_timestamp, '%Y-%m') AS month_year, CAST(count(*) AS BIGINT) AS responses,
        CAST(count(hospital_timestamp) AS BIGINT) AS transported,
@@ -135,14 +151,19 @@ FROM fire_calls WHERE unit_type = 'MEDIC' AND received_timestamp IS NOT NULL GRO
 """
 
 
-def battalion_top_call_types(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def battalion_top_call_types_of(df: DataFrame, k: int = 3) -> DataFrame:
     """The three most frequent call types per battalion and year of receipt."""
-    df = fire_calls(spark, data_dir).where(F.col("received_timestamp").isNotNull())
+    df = df.where(F.col("received_timestamp").isNotNull())
     counts = count_rows(df, ["battalion", F.year("received_timestamp").alias("year"), "call_type"])
     return top_k(counts, ["battalion", "year"], "call_type", k).select(
         "battalion", "year", "rank", "call_type", "count")
 
 
+def battalion_top_call_types(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The three most frequent call types per battalion and year of receipt."""
+    return battalion_top_call_types_of(fire_calls(spark, data_dir), k)
+
+
 BATTALION_TOP_CALL_TYPES_SQL = """
 SELECT battalion, year, CAST(rank AS INTEGER) AS rank, call_type, count FROM (
   SELECT battalion, year, call_type, count,
@@ -155,20 +176,24 @@ WHERE rank <= 3
 """
 
 
-def battalion_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def battalion_hourly_profile_of(df: DataFrame) -> DataFrame:
     """Unit responses per battalion and hour of day of receipt."""
-    df = fire_calls(spark, data_dir).where(F.col("received_timestamp").isNotNull())
+    df = df.where(F.col("received_timestamp").isNotNull())
     return count_rows(df, ["battalion", F.hour("received_timestamp").alias("hour")])
 
 
+def battalion_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit responses per battalion and hour of day of receipt."""
+    return battalion_hourly_profile_of(fire_calls(spark, data_dir))
+
+
 BATTALION_HOURLY_PROFILE_SQL = """
 SELECT battalion, CAST(hour(received_timestamp) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS count
 FROM fire_calls WHERE received_timestamp IS NOT NULL GROUP BY 1, 2
 """
 
 
-def approx_response_minutes_quantiles(spark: SparkSession, data_dir: str,
-                                      accuracy: int = 10000) -> DataFrame:
+def approx_response_minutes_quantiles_of(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of dispatch-to-scene minutes per
     call type and year of dispatch.
 
@@ -176,7 +201,7 @@ def approx_response_minutes_quantiles(spark: SparkSession, data_dir: str,
     (rank error at most 1/accuracy), merged across tasks; no group's values
     are ever gathered in one place.
     """
-    df = fire_calls(spark, data_dir).where(
+    df = df.where(
         F.col("dispatch_timestamp").isNotNull() & F.col("on_scene_timestamp").isNotNull()
         & (F.col("on_scene_timestamp") >= F.col("dispatch_timestamp")))
     minutes = F.timestamp_diff("MICROSECOND", F.col("dispatch_timestamp"),
@@ -188,6 +213,13 @@ def approx_response_minutes_quantiles(spark: SparkSession, data_dir: str,
                       F.col("q")[1].alias("p90"))
 
 
+def approx_response_minutes_quantiles(spark: SparkSession, data_dir: str,
+                                      accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of dispatch-to-scene minutes per call type
+    and year of dispatch."""
+    return approx_response_minutes_quantiles_of(fire_calls(spark, data_dir), accuracy)
+
+
 def call_date_quarantine_of(df: DataFrame) -> DataFrame:
     """Rows whose call_date is null, blank or not a ``yyyy-MM-dd`` date, with the reason."""
     flagged = df.withColumn("reason", date_text_problem("call_date"))

@@ -277,11 +277,16 @@ GROUP BY 1
 # Further incident reports
 # ---------------------------------------------------------------------------
 
+def district_top_addresses_of(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` addresses with the most rows per police district (null address left out)."""
+    kept = df.where(F.col("address").isNotNull())
+    ranked = top_k(count_rows(kept, ["pd_district", "address"]), ["pd_district"], "address", k)
+    return ranked.select("pd_district", "rank", "address", "count")
+
+
 def district_top_addresses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten addresses with the most incident rows in each police district."""
-    df = incidents(spark, data_dir).where(F.col("address").isNotNull())
-    ranked = top_k(count_rows(df, ["pd_district", "address"]), ["pd_district"], "address", k)
-    return ranked.select("pd_district", "rank", "address", "count")
+    return district_top_addresses_of(incidents(spark, data_dir), k)
 
 
 DISTRICT_TOP_ADDRESSES_SQL = """
@@ -293,10 +298,15 @@ WHERE rank <= 10
 """
 
 
+def category_hourly_profile_of(df: DataFrame) -> DataFrame:
+    """Rows per raw category and hour of day (null timestamps left out)."""
+    kept = df.where(F.col("timestamp").isNotNull())
+    return count_rows(kept, ["category", F.hour("timestamp").alias("hour")])
+
+
 def category_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident rows per raw category and hour of day."""
-    df = incidents(spark, data_dir).where(F.col("timestamp").isNotNull())
-    return count_rows(df, ["category", F.hour("timestamp").alias("hour")])
+    return category_hourly_profile_of(incidents(spark, data_dir))
 
 
 CATEGORY_HOURLY_PROFILE_SQL = """
@@ -305,12 +315,16 @@ FROM police_incidents WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
 """
 
 
+def weekday_hour_theft_matrix_of(df: DataFrame) -> DataFrame:
+    """Locked-auto thefts (case ignored) per weekday and hour."""
+    kept = _locked_auto_thefts(df, ignore_case=True).where(F.col("timestamp").isNotNull())
+    return count_rows(kept, [F.dayofweek("timestamp").alias("dayOfWeek"),
+                             F.hour("timestamp").alias("hour")])
+
+
 def weekday_hour_theft_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locked-auto thefts by weekday and hour over the whole history, case ignored."""
-    df = _locked_auto_thefts(incidents(spark, data_dir), ignore_case=True).where(
-        F.col("timestamp").isNotNull())
-    return count_rows(df, [F.dayofweek("timestamp").alias("dayOfWeek"),
-                           F.hour("timestamp").alias("hour")])
+    return weekday_hour_theft_matrix_of(incidents(spark, data_dir))
 
 
 WEEKDAY_HOUR_THEFT_MATRIX_SQL = """
@@ -323,15 +337,20 @@ GROUP BY 1, 2
 """
 
 
-def yearly_top_incident_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Most frequent incident category per year and its share of the year's rows."""
-    df = incidents(spark, data_dir).where(F.col("timestamp").isNotNull())
-    counts = count_rows(df, [F.year("timestamp").alias("year"), "category"])
+def yearly_top_incident_category_of(df: DataFrame) -> DataFrame:
+    """Leading raw category per year, its rows, the year's rows and its share."""
+    kept = df.where(F.col("timestamp").isNotNull())
+    counts = count_rows(kept, [F.year("timestamp").alias("year"), "category"])
     top = top_label(counts, ["year"], "category")
     return top.select("year", "category", "count", "total_count",
                       percent_divided_first("count", "total_count").alias("percentage"))
 
 
+def yearly_top_incident_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent incident category per year and its share of the year's rows."""
+    return yearly_top_incident_category_of(incidents(spark, data_dir))
+
+
 YEARLY_TOP_INCIDENT_CATEGORY_SQL = """
 SELECT year, category, count, total_count, count / total_count * 100 AS percentage FROM (
   SELECT year, category, count, sum(count) OVER (PARTITION BY year) AS total_count,
@@ -342,16 +361,20 @@ WHERE rn = 1
 """
 
 
-def arrest_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year and raw category, the share of rows resolved by an arrest."""
-    df = incidents(spark, data_dir).where(F.col("timestamp").isNotNull())
-    out = df.groupBy(F.year("timestamp").alias("year"), "category").agg(
+def arrest_share_by_category_of(df: DataFrame) -> DataFrame:
+    """Rows, arrests (resolution starting 'ARREST') and their share per year and raw category."""
+    out = df.where(F.col("timestamp").isNotNull()).groupBy(F.year("timestamp").alias("year"), "category").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.coalesce(F.col("resolution").startswith("ARREST"), F.lit(False)))
         .alias("arrests"))
     return out.withColumn("arrest_pct", percent_scaled_first("arrests", "rows"))
 
 
+def arrest_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and raw category, the share of incident rows resolved by an arrest."""
+    return arrest_share_by_category_of(incidents(spark, data_dir))
+
+
 ARREST_SHARE_BY_CATEGORY_SQL = """
 SELECT CAST(year("timestamp") AS INTEGER) AS year, category, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE starts_with(resolution, 'ARREST')) AS BIGINT) AS arrests,
@@ -360,12 +383,16 @@ FROM police_incidents WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
 """
 
 
+def yearly_top_addresses_of(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` raw addresses with the most rows per year."""
+    kept = df.where(F.col("timestamp").isNotNull() & F.col("address").isNotNull())
+    counts = count_rows(kept, [F.year("timestamp").alias("year"), "address"])
+    return top_k(counts, ["year"], "address", k).select("year", "rank", "address", "count")
+
+
 def yearly_top_addresses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten addresses with the most incident rows in each year."""
-    df = incidents(spark, data_dir).where(
-        F.col("timestamp").isNotNull() & F.col("address").isNotNull())
-    counts = count_rows(df, [F.year("timestamp").alias("year"), "address"])
-    return top_k(counts, ["year"], "address", k).select("year", "rank", "address", "count")
+    return yearly_top_addresses_of(incidents(spark, data_dir), k)
 
 
 YEARLY_TOP_ADDRESSES_SQL = """
@@ -380,15 +407,19 @@ WHERE rank <= 10
 
 def approx_distinct_incidents_monthly(spark: SparkSession, data_dir: str,
                                       lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct incidents per month (one incident spans several offense rows).
+    """Estimated distinct incidents per month (one incident spans several offense rows)."""
+    return approx_distinct_incidents_monthly_of(incidents(spark, data_dir), lg_config_k)
+
+
+def approx_distinct_incidents_monthly_of(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct ``incident_num`` per month of ``timestamp``.
 
     One HyperLogLog sketch per month and task is shuffled instead of every
     distinct (month, incident) pair. With 2^14 buckets the standard error is
     under 1%, and small months are counted exactly (the sketch keeps a plain
     list until it fills). Sketches merge, so monthly ones roll up to years.
     """
-    df = incidents(spark, data_dir).where(F.col("timestamp").isNotNull())
-    return _year_month(df).groupBy("year", "month").agg(
+    return _year_month(df.where(F.col("timestamp").isNotNull())).groupBy("year", "month").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("incident_num", lg_config_k))
         .cast("double").alias("incidents"))
 
@@ -403,16 +434,20 @@ FROM police_incidents WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
 
 def approx_top_addresses(spark: SparkSession, data_dir: str,
                          min_share_pct: float = 1.0) -> DataFrame:
-    """Heavy-hitter addresses per year: those with at least ``min_share_pct`` of the year's rows.
+    """Heavy-hitter addresses per year: those holding at least 1% of the year's incident rows."""
+    return approx_top_addresses_of(incidents(spark, data_dir), min_share_pct)
+
+
+def approx_top_addresses_of(df: DataFrame, min_share_pct: float = 1.0) -> DataFrame:
+    """Addresses with at least ``min_share_pct`` of their year's rows, with their shares.
 
     Counts per (year, address) are combined map-side, so even the hot
     address costs one partial row per task; the year totals are a window
     over those counts, so the incidents are scanned once. The shares are
     exact, within any estimate's tolerance.
     """
-    df = incidents(spark, data_dir).where(
-        F.col("timestamp").isNotNull() & F.col("address").isNotNull())
-    counts = count_rows(df, [F.year("timestamp").alias("year"), "address"])
+    kept = df.where(F.col("timestamp").isNotNull() & F.col("address").isNotNull())
+    counts = count_rows(kept, [F.year("timestamp").alias("year"), "address"])
     year_rows = F.sum("count").over(Window.partitionBy("year"))
     shares = counts.select("year", "address",
                            percent_scaled_first(F.col("count"), year_rows).alias("share_pct"))

@@ -70,12 +70,17 @@ WHERE rn = 1
 """
 
 
-def monthly_request_series_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_request_series_by_category_of(df: DataFrame) -> DataFrame:
     """Monthly service requests per raw category, by month of creation."""
-    df = service_requests(spark, data_dir).where(F.col("created_date").isNotNull())
+    df = df.where(F.col("created_date").isNotNull())
     return count_rows(df, ["category", prefix("created_date", 7).alias("month_year")])
 
 
+def monthly_request_series_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly service requests per raw category, by month of creation."""
+    return monthly_request_series_by_category_of(service_requests(spark, data_dir))
+
+
 MONTHLY_REQUEST_SERIES_BY_CATEGORY_SQL = """
 SELECT category, substr(created_date, 1, 7) AS month_year, CAST(count(*) AS BIGINT) AS count
 FROM service_requests WHERE created_date IS NOT NULL GROUP BY 1, 2
@@ -83,12 +88,17 @@ FROM service_requests WHERE created_date IS NOT NULL GROUP BY 1, 2
 
 
 def request_source_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of each year's service requests arriving through each intake channel.
+    """Share of each year's service requests arriving through each intake channel."""
+    return request_source_share_of(service_requests(spark, data_dir))
+
+
+def request_source_share_of(df: DataFrame) -> DataFrame:
+    """Rows per creation year and raw intake channel, the year's rows and the share.
 
     The year totals come from a window over the (year, source) counts, a table
     bounded by years times channels.
     """
-    counts = count_rows(_with_created_year(service_requests(spark, data_dir)), ["year", "source"])
+    counts = count_rows(_with_created_year(df), ["year", "source"])
     out = counts.withColumn("total_count", F.sum("count").over(Window.partitionBy("year")))
     return out.select("year", "source", "count", "total_count",
                       percent_divided_first("count", "total_count").alias("percentage"))
@@ -102,8 +112,7 @@ SELECT year, source, count, total_count, count / total_count * 100 AS percentage
 """
 
 
-def request_resolution_hours(spark: SparkSession, data_dir: str,
-                             accuracy: int = 10000) -> DataFrame:
+def request_resolution_hours_of(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of hours from creation to closing,
     per category and creation year, over requests with a readable close time
     not before their creation.
@@ -111,7 +120,7 @@ def request_resolution_hours(spark: SparkSession, data_dir: str,
     ``closed`` counts those requests exactly; the quantiles come from a
     bounded summary per group (rank error at most 1/accuracy).
     """
-    df = service_requests(spark, data_dir).select(
+    df = df.select(
         "category", prefix("created_date", 4).alias("year"),
         parse_text_time("created_date").alias("created"),
         parse_text_time("closed_date").alias("closed"))
@@ -123,3 +132,10 @@ def request_resolution_hours(spark: SparkSession, data_dir: str,
         F.percentile_approx(hours, [0.5, 0.9], accuracy).alias("q"))
     return out.select("category", "year", "closed", F.col("q")[0].alias("p50_hours"),
                       F.col("q")[1].alias("p90_hours"))
+
+
+def request_resolution_hours(spark: SparkSession, data_dir: str,
+                             accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of hours from creation to closing per
+    request category and creation year."""
+    return request_resolution_hours_of(service_requests(spark, data_dir), accuracy)
