@@ -85,6 +85,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+# Run folders created by this process. Nothing else writes into them, so a
+# collection first opened below one of them is known to be new.
+_FRESH_RUN_DIRS: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared folder for one run's outputs."""
-    return f"{shared_dir(spark)}/civicpulse/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/civicpulse/{label}-{uuid.uuid4().hex[:12]}"
+    _FRESH_RUN_DIRS.add(path)
+    return path
+
+
+def inside_fresh_run_dir(path: str) -> bool:
+    """Whether ``path`` lies in a run folder this process created."""
+    return any(path == d or path.startswith(d + "/") for d in _FRESH_RUN_DIRS)

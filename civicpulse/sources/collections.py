@@ -28,8 +28,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from civicpulse.session import inside_fresh_run_dir
 from civicpulse.sources.sinks import write_observed
 
+# Roots opened by this process; a root inside a fresh run folder that is not
+# among them has never been written.
+_OPENED: set[str] = set()
+
 LOG_SCHEMA = StructType([
     StructField("version", LongType(), False),
     StructField("op", StringType(), False),
@@ -86,7 +91,11 @@ class Collection:
         and keeps its data; the base is not adopted twice.
         """
         coll = cls(spark, root, schema, cursor)
-        coll._commit("create", "")
+        if inside_fresh_run_dir(coll.root) and coll.root not in _OPENED:
+            coll._entries = []
+        else:
+            coll._commit("create", "")
+        _OPENED.add(coll.root)
         if base_path is not None and not coll._log_has_data():
             mark = None
             if cursor is not None:
@@ -109,7 +118,7 @@ class Collection:
 
     def _commit(self, op: str, path: str, tag: str | None = None, mark=None) -> None:
         # A "create" row changes nothing, so it needs no earlier log to number it.
-        version = 0 if op == "create" else max(r.version for r in self._log()) + 1
+        version = 0 if op == "create" else max((r.version for r in self._log()), default=0) + 1
         row = Row(version=version, op=op, path=path, tag=tag, mark=_encode_mark(mark))
         entry = self.spark.createDataFrame([row], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
