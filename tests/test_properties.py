@@ -109,3 +109,64 @@ def test_call_reports_match_sql_on_generated_rows(spark, rows):
         (calls.hospital_transport_share, calls.HOSPITAL_TRANSPORT_SHARE_SQL),
     ]:
         assert as_bag(query(spark, folder).collect()) == as_bag(duck_rows(folder, sql)), query
+
+
+def _text(t: dt.datetime | None, iso: bool) -> str | None:
+    if t is None:
+        return None
+    return t.strftime("%Y-%m-%dT%H:%M:%S.000") if iso else t.strftime("%Y-%m-%d %H:%M:%S")
+
+
+BASE = dt.datetime(2024, 3, 1, 12, 0)
+TARGET_ROWS = st.lists(st.tuples(
+    st.integers(1, 12), st.one_of(st.none(), st.integers(-72, 0)), st.booleans(),
+    st.sampled_from(["Open", "Closed"]), st.booleans()), min_size=0, max_size=15)
+FEED_ROWS = st.lists(st.tuples(
+    st.integers(1, 20), st.integers(-200, 48), st.integers(0, 3),
+    st.sampled_from(["Open", "Closed"]), st.booleans()), min_size=1, max_size=25)
+
+
+@SLOW
+@given(TARGET_ROWS, FEED_ROWS)
+def test_request_loads_and_merges_match_sql_on_generated_rows(spark, target, feed):
+    from civicpulse.plans import ingest, maintenance
+    hours = dt.timedelta(hours=1)
+    target_rows = [dict(unique_key=k, created_date=_text(None if h is None else BASE + h * hours, iso),
+                        updated_date=_text(BASE + (h or 0) * hours, False), status=s,
+                        agency_name="DPW", source="Web",
+                        data_loaded_at=BASE + (h or 0) * hours + (2 if junk else 1) * hours)
+                   for k, h, iso, s, junk in target]
+    if target and target[0][4]:
+        target_rows.append(dict(unique_key=99, created_date="n/a", agency_name="DPW",
+                                source="Web", status="Open", data_loaded_at=BASE))
+    feed_rows = []
+    for k, h, version, s, copy in feed:
+        created = BASE + h * hours
+        row = dict(unique_key=k, created_date=created, updated_date=created + version * hours,
+                   status=s, agency_name="DPW", source="Web",
+                   # One arrival time per (key, version): rows equal in both are copies.
+                   data_loaded_at=BASE + dt.timedelta(days=10, hours=k * 10 + version))
+        if row not in feed_rows:
+            feed_rows.append(row)
+        if copy:
+            feed_rows.append(dict(row))
+    # Rows sharing key and arrival must be identical: keep the first of each.
+    seen, clean = set(), []
+    for r in feed_rows:
+        ident = (r["unique_key"], r["data_loaded_at"])
+        if ident in seen and r not in clean:
+            continue
+        seen.add(ident)
+        clean.append(r)
+    folder = _write(spark, "service_requests", target_rows)
+    spark.createDataFrame([tuple(r.get(f.name) for f in SCHEMAS["service_requests_feed"])
+                           for r in clean], SCHEMAS["service_requests_feed"]) \
+        .coalesce(1).write.parquet(f"{folder}/service_requests_feed.parquet")
+    for query, sql in [
+        (ingest.daily_request_ingest, ingest.DAILY_REQUEST_INGEST_SQL),
+        (ingest.dedup_request_ingest, ingest.DEDUP_REQUEST_INGEST_SQL),
+        (maintenance.request_status_upsert, maintenance.REQUEST_STATUS_UPSERT_SQL),
+        (maintenance.late_request_audit, maintenance.LATE_REQUEST_AUDIT_SQL),
+        (maintenance.request_collection_dedup, maintenance.REQUEST_COLLECTION_DEDUP_SQL),
+    ]:
+        assert as_bag(query(spark, folder).collect()) == as_bag(duck_rows(folder, sql)), query
