@@ -170,3 +170,49 @@ def test_request_loads_and_merges_match_sql_on_generated_rows(spark, target, fee
         (maintenance.request_collection_dedup, maintenance.REQUEST_COLLECTION_DEDUP_SQL),
     ]:
         assert as_bag(query(spark, folder).collect()) == as_bag(duck_rows(folder, sql)), query
+
+
+CALL_TARGET = st.lists(st.tuples(
+    st.integers(1, 12), st.sampled_from([None, "", "n/a", "2024-02-27", "2024-02-28", "2024-03-01"]),
+    st.integers(0, 2)), min_size=0, max_size=15)
+CALL_FEED = st.lists(st.tuples(
+    st.integers(1, 20), st.integers(-10, 5), st.integers(0, 2), st.booleans()),
+    min_size=1, max_size=25)
+
+
+@SLOW
+@given(CALL_TARGET, CALL_FEED)
+def test_call_loads_and_merges_match_sql_on_generated_rows(spark, target, feed):
+    from civicpulse.plans import ingest, maintenance
+    day = dt.date(2024, 3, 1)
+    stamp = dt.datetime(2024, 3, 1)
+    target_rows = [dict(row_id=f"{k}-E1", call_number=k, call_date=d, call_type="Alarms",
+                        unit_type="ENGINE", battalion="B01", incident_number=k,
+                        received_timestamp=stamp, data_as_of=stamp + dt.timedelta(hours=v),
+                        data_loaded_at=stamp + dt.timedelta(hours=v + 1))
+                   for k, d, v in target]
+    feed_rows, seen = [], set()
+    for k, offset, version, copy in feed:
+        ident = (k, version)
+        if ident in seen:
+            continue
+        seen.add(ident)
+        row = dict(row_id=f"{k}-E1", call_number=k, call_date=day + dt.timedelta(days=offset),
+                   call_type="Medical Incident", unit_type="MEDIC", battalion="B02",
+                   incident_number=k, received_timestamp=stamp,
+                   data_as_of=stamp + dt.timedelta(days=3, hours=version),
+                   # One arrival time per (row id, version): rows equal in both are copies.
+                   data_loaded_at=stamp + dt.timedelta(days=4, hours=k * 10 + version))
+        feed_rows += [row, dict(row)] if copy else [row]
+    folder = _write(spark, "fire_calls", target_rows)
+    spark.createDataFrame([tuple(r.get(f.name) for f in SCHEMAS["fire_calls_feed"])
+                           for r in feed_rows], SCHEMAS["fire_calls_feed"]) \
+        .coalesce(1).write.parquet(f"{folder}/fire_calls_feed.parquet")
+    for query, sql in [
+        (ingest.daily_call_ingest, ingest.DAILY_CALL_INGEST_SQL),
+        (ingest.dedup_call_ingest, ingest.DEDUP_CALL_INGEST_SQL),
+        (maintenance.call_record_upsert, maintenance.CALL_RECORD_UPSERT_SQL),
+        (maintenance.late_call_audit, maintenance.LATE_CALL_AUDIT_SQL),
+        (maintenance.call_collection_dedup, maintenance.CALL_COLLECTION_DEDUP_SQL),
+    ]:
+        assert as_bag(query(spark, folder).collect()) == as_bag(duck_rows(folder, sql)), query
