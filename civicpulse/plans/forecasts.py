@@ -274,3 +274,9 @@ def changepoint_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals for every battalion: history and three future months."""
     return models.changepoint_forecast(battalion_medic_series(spark, data_dir), ["battalion"],
                                        HORIZON)
+
+
+def arima_fit_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted ARIMA(1,1,1) parameters and conditional sum of squares of each
+    battalion's monthly medic series, to inspect the fits behind arima_forecast."""
+    return models.arima_parameters(battalion_medic_series(spark, data_dir), ["battalion"])

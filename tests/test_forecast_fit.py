@@ -54,8 +54,7 @@ def series_by_battalion(data_root):
 
 
 def test_arima_fit_reaches_brute_force_minimum(spark, data_root, series_by_battalion):
-    fitted = models.arima_parameters(
-        forecasts.battalion_medic_series(spark, f"{data_root}/sf0.01"), ["battalion"]).collect()
+    fitted = forecasts.arima_fit_parameters(spark, f"{data_root}/sf0.01").collect()
     assert {r.battalion for r in fitted} == set(series_by_battalion)
     for r in fitted:
         values = series_by_battalion[r.battalion]
