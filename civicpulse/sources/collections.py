@@ -79,6 +79,7 @@ class Collection:
         self.schema = schema
         self.cursor = cursor
         self._entries: list | None = None
+        self._log_written = True
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, schema: StructType | None = None,
@@ -92,7 +93,7 @@ class Collection:
         """
         coll = cls(spark, root, schema, cursor)
         if inside_fresh_run_dir(coll.root) and coll.root not in _OPENED:
-            coll._entries = []
+            coll._entries, coll._log_written = [], False
         else:
             coll._commit("create", "")
         _OPENED.add(coll.root)
@@ -111,6 +112,8 @@ class Collection:
         self._entries = None
 
     def _log(self) -> list:
+        if not self._log_written:
+            return self._entries or []
         if self._entries is None:
             rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
             self._entries = sorted(rows, key=lambda r: r.version)
@@ -122,6 +125,7 @@ class Collection:
         row = Row(version=version, op=op, path=path, tag=tag, mark=_encode_mark(mark))
         entry = self.spark.createDataFrame([row], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        self._log_written = True
         self._entries = None if op == "create" else self._log() + [row]
 
     def _log_has_data(self) -> bool:
