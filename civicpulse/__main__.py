@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from civicpulse.plans import ingest, jobs
+from civicpulse.plans import incidents, ingest, jobs
 from civicpulse.session import build_session
 
 
@@ -26,6 +26,8 @@ def main(argv: list[str] | None = None) -> int:
     weekly.add_argument("data_dir")
     weekly.add_argument("warehouse")
     weekly.add_argument("--quiet", action="store_true", help="do not display the reports")
+    weekly.add_argument("--as-of", default=incidents.DEFAULT_AS_OF, metavar="YYYY-MM-DD",
+                        help="day after the trailing year of the hourly profile")
     daily = sub.add_parser("daily", help="load new rows from the upstream feeds")
     daily.add_argument("data_dir")
     daily.add_argument("collections")
@@ -34,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"civicpulse-{args.command}")
     if args.command == "weekly":
         for table, rows in jobs.run_weekly_analysis(spark, args.data_dir, args.warehouse,
-                                                    show=not args.quiet):
+                                                    show=not args.quiet, as_of=args.as_of):
             print(f"{table}\t{rows}")
     else:
         collections = ingest.adopt_collections(spark, args.data_dir, args.collections)

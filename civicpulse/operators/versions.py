@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many distinct candidate keys are broadcast to filter a large
-# table map-side; beyond it the filter becomes a shuffled semi-join.
-BROADCAST_KEY_LIMIT = 2_000_000
-
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
     """One row per ``key``: the greatest by ``order`` (nulls lowest), then by the whole row.
@@ -26,37 +22,25 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[Column | str]) -> Da
     return df.groupBy(key).agg(best.alias("_best")).select("_best._row.*")
 
 
-def key_side(keys: DataFrame, key: str, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """The distinct ``key`` values of ``keys``, marked for broadcast when provably few.
+def key_side(keys: DataFrame, key: str) -> DataFrame:
+    """The distinct ``key`` values of ``keys``, for a semi- or anti-join.
 
-    The count stops at ``broadcast_limit + 1``, so checking a huge key set
-    costs no more than reading that many keys.
+    Spark broadcasts them if their size in bytes allows it and shuffles else.
     """
-    distinct = keys.select(key).distinct()
-    small = distinct.limit(broadcast_limit + 1).count() <= broadcast_limit
-    return F.broadcast(distinct) if small else distinct
-
+    return keys.select(key).distinct()
 
-def filter_by_keys(df: DataFrame, keys: DataFrame, key: str, keep: bool = True,
-                   broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is (``keep``) or is not among ``keys``.
 
-    Within ``broadcast_limit`` distinct keys, the keys are broadcast and the
-    large side is filtered map-side without a shuffle; beyond it, a shuffled
-    semi- or anti-join is used.
-    """
-    side = key_side(keys, key, broadcast_limit)
-    return df.join(side, key, "left_semi" if keep else "left_anti")
+def filter_by_keys(df: DataFrame, keys: DataFrame, key: str, keep: bool = True) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is (``keep``) or is not among ``keys``."""
+    return df.join(key_side(keys, key), key, "left_semi" if keep else "left_anti")
 
 
-def without_known_keys(candidates: DataFrame, known: DataFrame, key: str,
-                       broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def without_known_keys(candidates: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """Candidate rows whose ``key`` does not occur in ``known``.
 
     ``known`` is typically a whole collection and the candidates a day's
-    delta. The collection's keys are first cut to those the candidates have
-    (``filter_by_keys``: broadcast when the candidate keys are few, so the
-    collection is not shuffled); the anti-join then runs on two small sides.
+    delta. The collection's keys are first cut to those the candidates have;
+    the anti-join then runs on two small sides.
     """
-    hits = filter_by_keys(known.select(key), candidates, key, True, broadcast_limit)
+    hits = filter_by_keys(known.select(key), candidates, key)
     return candidates.join(hits.distinct(), key, "left_anti")

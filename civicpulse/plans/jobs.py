@@ -3,7 +3,8 @@
 Each job reads its collection with the declared schema, computes its reports
 and replaces its result table in a warehouse folder (an atomic swap, so a
 rerun leaves the same table and a failed run leaves the previous one).
-Reports that the jobs only display are printed, a bounded number of rows.
+Each job prints the reports it displays, every row of them: they have one row
+for an hour, a month or a year.
 
 ``weekly_analysis_run`` runs the four jobs in order (incidents, forecast,
 calls, requests), stops at the first failure and reports each table written.
@@ -65,7 +66,7 @@ def run_incident_job(spark: SparkSession, data_dir: str, warehouse: str,
 def incident_weekly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weekly incident job into a fresh warehouse folder and return the written table."""
     warehouse = new_run_dir(spark, "incident-job")
-    run_incident_job(spark, data_dir, warehouse, show=False)
+    run_incident_job(spark, data_dir, warehouse)
     return result_table(spark, warehouse, INCIDENT_REPORTS).read()
 
 
@@ -96,7 +97,7 @@ def run_medic_forecast_job(spark: SparkSession, data_dir: str, warehouse: str,
 def medic_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weekly forecast job into a fresh warehouse folder and return the written table."""
     warehouse = new_run_dir(spark, "forecast-job")
-    run_medic_forecast_job(spark, data_dir, warehouse, show=False)
+    run_medic_forecast_job(spark, data_dir, warehouse)
     return result_table(spark, warehouse, MEDIC_FORECAST).read()
 
 
@@ -112,14 +113,14 @@ def run_call_type_job(spark: SparkSession, data_dir: str, warehouse: str,
     report = result_table(spark, warehouse, CALL_TYPE_REPORTS)
     rows = report.replace(calls.monthly_top_call_type_of(df))
     if show:
-        report.read().orderBy("year", "month").show()
+        report.read().orderBy("year", "month").show(max(rows, 1), truncate=False)
     return rows
 
 
 def call_type_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weekly fire job into a fresh warehouse folder and return the written table."""
     warehouse = new_run_dir(spark, "call-type-job")
-    run_call_type_job(spark, data_dir, warehouse, show=False)
+    run_call_type_job(spark, data_dir, warehouse)
     return result_table(spark, warehouse, CALL_TYPE_REPORTS).read()
 
 
@@ -134,14 +135,14 @@ def run_request_category_job(spark: SparkSession, data_dir: str, warehouse: str,
     report = result_table(spark, warehouse, REQUEST_CATEGORY_REPORTS)
     rows = report.replace(requests.yearly_top_request_category_of(df))
     if show:
-        report.read().orderBy("year").show(truncate=False)
+        report.read().orderBy("year").show(max(rows, 1), truncate=False)
     return rows
 
 
 def request_category_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weekly request job into a fresh warehouse folder and return the written table."""
     warehouse = new_run_dir(spark, "request-job")
-    run_request_category_job(spark, data_dir, warehouse, show=False)
+    run_request_category_job(spark, data_dir, warehouse)
     return result_table(spark, warehouse, REQUEST_CATEGORY_REPORTS).read()
 
 
@@ -158,14 +159,20 @@ WEEKLY_JOBS = (
 
 
 def run_weekly_analysis(spark: SparkSession, data_dir: str, warehouse: str,
-                        show: bool = True) -> list[tuple[str, int]]:
-    """Run the four weekly jobs in order; an exception stops the run at the failing job."""
-    return [(name, job(spark, data_dir, warehouse, show=show)) for name, job in WEEKLY_JOBS]
+                        show: bool = True, as_of: str = incidents.DEFAULT_AS_OF
+                        ) -> list[tuple[str, int]]:
+    """Run the four weekly jobs in order; an exception stops the run at the failing job.
+
+    The hourly profile covers the 365 days before ``as_of``.
+    """
+    dated = {INCIDENT_REPORTS: {"as_of": as_of}}
+    return [(name, job(spark, data_dir, warehouse, show=show, **dated.get(name, {})))
+            for name, job in WEEKLY_JOBS]
 
 
 def weekly_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly entry point over ``data_dir``: one row per table written, with its row count."""
-    written = run_weekly_analysis(spark, data_dir, new_run_dir(spark, "weekly"), show=False)
+    written = run_weekly_analysis(spark, data_dir, new_run_dir(spark, "weekly"))
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
 

@@ -11,8 +11,11 @@ Exactly-once results come from two mechanisms:
 * the Parquet file sink commits each micro-batch in its own log, so the
   plain loads deliver every distinct feed row once across restarts;
 * maintained tables are written from ``foreachBatch`` as atomic collection
-  commits tagged with the batch id, so a replayed batch finds its commit and
-  changes nothing.
+  commits tagged with the stream's id and the batch's, so a replayed batch
+  finds its commit and changes nothing.
+
+The named streams take a ``work`` folder: a run with the folder of an earlier
+one resumes where that stopped. Without one they start anew.
 
 No watermark drops rows: every feed row, however late, is counted. The
 de-duplication state therefore grows with the distinct rows seen; the
@@ -51,20 +54,32 @@ FEED_COPY_KEYS = {
 }
 
 
-def read_feed_stream(spark: SparkSession, source_dir: str, table: str,
-                     file_glob: str | None = None, max_files_per_trigger: int | None = None
-                     ) -> DataFrame:
-    """A feed as a stream of Parquet files in ``source_dir``, with the table's declared schema.
+def feed_path(data_dir: str, table: str) -> str:
+    """Where a feed's files are, whether the table is one file or a folder of them.
 
-    ``file_glob`` selects the feed's files when the folder holds other
-    tables too (e.g. ``'fire_calls_feed*.parquet'``).
+    A stream source must be a folder or a pattern; the pattern matches the
+    table's own path only, and Spark lists the files below it if it is a folder.
     """
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
+
+
+def read_feed_stream(spark: SparkSession, source: str, table: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files of ``source`` (a folder or pattern) as a stream with the table's schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
+
+
+def batch_tag(batch: DataFrame, batch_id: int) -> str:
+    """Name of a micro-batch, unique across streams.
+
+    The stream's id is kept in its checkpoint, so a restart names a replayed
+    batch as before, and a new checkpoint never repeats another one's names.
+    """
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream}-{batch_id}"
 
 
 def _run(query: StreamingQuery) -> None:
@@ -78,54 +93,42 @@ def _run(query: StreamingQuery) -> None:
 # ---------------------------------------------------------------------------
 
 def start_distinct_load(feed: DataFrame, sink_path: str, checkpoint: str,
-                        copy_key: list[str] | None = None, within: str | None = None,
-                        arrival: str = "data_loaded_at") -> StreamingQuery:
+                        copy_key: list[str] | None = None) -> StreamingQuery:
     """Append each distinct feed row to a Parquet sink exactly once.
 
     Rows equal in every column are one row; versions that differ in any
     column are all kept. ``copy_key`` names columns whose equality already
-    implies a copy, which keeps the de-duplication state small.
-
-    By default the state remembers every row ever seen, so a copy is caught
-    however late it comes. ``within`` (e.g. ``"7 days"``) bounds the state
-    instead: copies are caught while they arrive within that delay of the
-    newest ``arrival`` time seen, and rows arriving later than it are
-    dropped as late, so use it only where redeliveries are known to be
-    prompt.
+    implies a copy, which keeps the de-duplication state small. The state
+    remembers every row ever seen, so a copy is caught however late it comes.
     """
-    if within:
-        timed = feed.withColumn("_arrival", F.col(arrival).cast("timestamp"))
-        distinct = timed.withWatermark("_arrival", within) \
-            .dropDuplicatesWithinWatermark(copy_key or feed.columns).drop("_arrival")
-    else:
-        distinct = feed.dropDuplicates(copy_key) if copy_key else feed.dropDuplicates()
+    distinct = feed.dropDuplicates(copy_key) if copy_key else feed.dropDuplicates()
     return (distinct.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
             .start(sink_path))
 
 
-def run_distinct_load(spark: SparkSession, source_dir: str, table: str, sink_path: str,
-                      checkpoint: str, file_glob: str | None = None) -> DataFrame:
+def run_distinct_load(spark: SparkSession, source: str, table: str, sink_path: str,
+                      checkpoint: str) -> DataFrame:
     """Process all available feed files into the sink; returns the sink's content."""
-    _run(start_distinct_load(read_feed_stream(spark, source_dir, table, file_glob),
+    _run(start_distinct_load(read_feed_stream(spark, source, table),
                              sink_path, checkpoint, FEED_COPY_KEYS.get(table)))
     return spark.read.schema(SCHEMAS[table]).parquet(sink_path)
 
 
-def _stream_load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    work = new_run_dir(spark, f"{table}-stream")
-    return run_distinct_load(spark, data_dir, table, f"{work}/sink", f"{work}/checkpoint",
-                             f"{table}.parquet")
+def _stream_load(spark: SparkSession, data_dir: str, table: str, work: str | None) -> DataFrame:
+    work = work or new_run_dir(spark, f"{table}-stream")
+    return run_distinct_load(spark, feed_path(data_dir, table), table, f"{work}/sink",
+                             f"{work}/checkpoint")
 
 
-def request_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_stream_load(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Continuous load of the request feed into a sink table, each distinct row once."""
-    return _stream_load(spark, data_dir, SERVICE_REQUESTS_FEED)
+    return _stream_load(spark, data_dir, SERVICE_REQUESTS_FEED, work)
 
 
-def call_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_stream_load(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Continuous load of the fire-response feed into a sink table, each distinct row once."""
-    return _stream_load(spark, data_dir, FIRE_CALLS_FEED)
+    return _stream_load(spark, data_dir, FIRE_CALLS_FEED, work)
 
 
 DISTINCT_ROWS_TEMPLATE = "SELECT DISTINCT * FROM {table}"
@@ -140,7 +143,7 @@ CALL_STREAM_LOAD_SQL = DISTINCT_ROWS_TEMPLATE.format(table=FIRE_CALLS_FEED)
 def replace_per_batch(table: Collection) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer replacing ``table`` with each batch, once per batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = batch_tag(batch, batch_id)
         if not table.has_tag(tag):
             table.replace(batch, tag)
     return write
@@ -174,18 +177,19 @@ def hourly_call_counts_stream(feed: DataFrame) -> DataFrame:
 
 
 def _maintained(spark: SparkSession, data_dir: str, table: str,
-                build: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
-    work = new_run_dir(spark, label)
-    result = Collection.create(spark, f"{work}/result")
-    feed = read_feed_stream(spark, data_dir, table, f"{table}.parquet")
-    _run(start_complete_aggregate(build(feed), result, f"{work}/checkpoint"))
+                build: Callable[[DataFrame], DataFrame], label: str, work: str | None) -> DataFrame:
+    work = work or new_run_dir(spark, label)
+    counts = build(read_feed_stream(spark, feed_path(data_dir, table), table))
+    result = Collection.create(spark, f"{work}/result", counts.schema)
+    _run(start_complete_aggregate(counts, result, f"{work}/checkpoint"))
     return result.read()
 
 
-def stream_monthly_medic_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_medic_series(spark: SparkSession, data_dir: str,
+                                work: str | None = None) -> DataFrame:
     """Monthly distinct medic responses reaching a hospital, maintained from the feed stream."""
     return _maintained(spark, data_dir, FIRE_CALLS_FEED, monthly_medic_counts_stream,
-                       "medic-series-stream")
+                       "medic-series-stream", work)
 
 
 STREAM_MONTHLY_MEDIC_SERIES_SQL = """
@@ -196,10 +200,11 @@ GROUP BY 1
 """
 
 
-def stream_hourly_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_call_counts(spark: SparkSession, data_dir: str,
+                              work: str | None = None) -> DataFrame:
     """Hourly event-time counts of distinct unit responses per call type, from the feed stream."""
     return _maintained(spark, data_dir, FIRE_CALLS_FEED, hourly_call_counts_stream,
-                       "hourly-calls-stream")
+                       "hourly-calls-stream", work)
 
 
 STREAM_HOURLY_CALL_COUNTS_SQL = """
@@ -237,14 +242,17 @@ def top_category_updater(triples: Collection, result: Collection
     pass through. Both commits carry the batch id, so a replay is a no-op.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = batch_tag(batch, batch_id)
         if result.has_tag(tag):
             return
         fresh = _day_category_keys(batch).persist()
         days = key_side(fresh, "day")
         if not triples.has_tag(tag):
             known = triples.read().join(days, "day", "left_semi")
-            triples.append(fresh.join(known, ["day", "category", "unique_key"], "left_anti"), tag)
+            # A null category is a category: it equals itself.
+            same = ((fresh["day"] == known["day"]) & (fresh["unique_key"] == known["unique_key"])
+                    & fresh["category"].eqNullSafe(known["category"]))
+            triples.append(fresh.join(known, same, "left_anti"), tag)
         touched = triples.read().join(days, "day", "left_semi")
         kept = result.read().join(days, "day", "left_anti")
         result.replace(kept.unionByName(top_category_for_days(touched)), tag)
@@ -260,14 +268,15 @@ TOP_CATEGORY_SCHEMA = StructType([
 ])
 
 
-def stream_top_request_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_request_category(spark: SparkSession, data_dir: str,
+                                work: str | None = None) -> DataFrame:
     """For each creation day, the request category with the most distinct requests,
     maintained from the request feed stream."""
-    work = new_run_dir(spark, "top-category-stream")
+    work = work or new_run_dir(spark, "top-category-stream")
     triples = Collection.create(spark, f"{work}/triples", TRIPLES_SCHEMA)
     result = Collection.create(spark, f"{work}/result", TOP_CATEGORY_SCHEMA)
-    feed = read_feed_stream(spark, data_dir, SERVICE_REQUESTS_FEED,
-                            f"{SERVICE_REQUESTS_FEED}.parquet")
+    feed = read_feed_stream(spark, feed_path(data_dir, SERVICE_REQUESTS_FEED),
+                            SERVICE_REQUESTS_FEED)
     query = (feed.writeStream.option("checkpointLocation", f"{work}/checkpoint")
              .foreachBatch(top_category_updater(triples, result))
              .trigger(availableNow=True).start())
@@ -303,7 +312,7 @@ def upsert_updater(collection: Collection) -> Callable[[DataFrame, int], None]:
     replayed batch changes nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = batch_tag(batch, batch_id)
         if collection.has_tag(tag):
             return
         incoming = batch.select(*REQUESTS_FEED_SCHEMA.fieldNames()).withColumn(
@@ -335,12 +344,13 @@ def seed_request_collection(spark: SparkSession, data_dir: str, root: str) -> Co
     return collection
 
 
-def stream_request_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_upsert(spark: SparkSession, data_dir: str,
+                          work: str | None = None) -> DataFrame:
     """Keep the request collection current from the request feed read as a stream."""
-    work = new_run_dir(spark, "request-upsert-stream")
+    work = work or new_run_dir(spark, "request-upsert-stream")
     collection = seed_request_collection(spark, data_dir, f"{work}/collection")
-    feed = read_feed_stream(spark, data_dir, SERVICE_REQUESTS_FEED,
-                            f"{SERVICE_REQUESTS_FEED}.parquet")
+    feed = read_feed_stream(spark, feed_path(data_dir, SERVICE_REQUESTS_FEED),
+                            SERVICE_REQUESTS_FEED)
     _run(start_request_upsert(spark, collection, feed, f"{work}/checkpoint"))
     return collection.read().drop("_feed")
 

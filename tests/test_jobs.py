@@ -52,3 +52,11 @@ def test_forecast_table_declares_non_null_columns(spark, data_root, scratch):
     assert files
     schema = pq.read_schema(files[0])
     assert not schema.field("month_year").nullable and not schema.field("count").nullable
+
+
+def test_named_jobs_display_their_reports(spark, data_root, capfd):
+    data_dir = f"{data_root}/sf0.001"
+    jobs.medic_forecast_job(spark, data_dir)
+    assert len([x for x in capfd.readouterr().out.splitlines() if x.startswith("|")]) == 4
+    rows = jobs.call_type_report_job(spark, data_dir).count()
+    assert len([x for x in capfd.readouterr().out.splitlines() if x.startswith("|")]) == rows + 1

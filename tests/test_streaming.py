@@ -6,6 +6,8 @@ file can arrive after a first run.
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,15 +93,51 @@ def test_collection_replace_is_atomic_and_adopts_without_copy(spark, data_root,
     assert len(coll.segments()) == 1
 
 
-def test_bounded_state_load_matches_exact_load_for_prompt_copies(spark, data_root, scratch):
-    data_dir = f"{data_root}/odd"
-    feed = feeds.read_feed_stream(spark, data_dir, "fire_calls_feed", "fire_calls_feed.parquet")
-    sink = f"{scratch}/sink"
-    feeds._run(feeds.start_distinct_load(feed, sink, f"{scratch}/cp",
-                                         feeds.FEED_COPY_KEYS["fire_calls_feed"], within="30 days"))
-    loaded = spark.read.schema(CALLS_FEED_SCHEMA).parquet(sink)
-    exact = spark.read.schema(CALLS_FEED_SCHEMA).parquet(f"{data_dir}/fire_calls_feed.parquet")
-    assert as_bag(loaded.collect()) == as_bag(exact.distinct().collect())
+STREAMS = {
+    "fire_calls_feed": (feeds.call_stream_load, feeds.stream_monthly_medic_series,
+                        feeds.stream_hourly_call_counts),
+    "service_requests_feed": (feeds.request_stream_load, feeds.stream_top_request_category,
+                              feeds.stream_request_upsert),
+}
+
+
+@pytest.mark.parametrize("table", STREAMS)
+def test_folder_shaped_feeds_arriving_in_parts_match_one_file(spark, data_root, scratch, table):
+    """Each stream sees one part, resumes for the rest, and ends with the one-file result."""
+    single, folder = f"{data_root}/odd", f"{scratch}/tables"
+    _, parts = split_feed(spark, single, table, feeds.SCHEMAS[table], f"{scratch}/staged", 3)
+    spark.read.parquet(f"{single}/service_requests.parquet").write.parquet(
+        f"{folder}/service_requests.parquet")
+    for count, part in enumerate(parts):
+        spark.read.parquet(part).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+        if count != 1:
+            found = {s: s(spark, folder, f"{scratch}/{s.__name__}") for s in STREAMS[table]}
+    for stream, rows in found.items():
+        assert as_bag(rows.collect()) == as_bag(stream(spark, single).collect()), stream.__name__
+
+
+def test_new_checkpoint_on_an_existing_collection_loses_nothing(spark, data_root, scratch):
+    _, parts = split_feed(spark, f"{data_root}/odd", "service_requests_feed", REQUESTS_FEED_SCHEMA,
+                          f"{scratch}/staged", 2)
+    coll = feeds.seed_request_collection(spark, f"{data_root}/odd", f"{scratch}/c")
+    for i, part in enumerate(parts):
+        stream = feeds.read_feed_stream(spark, part, "service_requests_feed")
+        feeds._run(feeds.start_request_upsert(spark, coll, stream, f"{scratch}/cp-{i}"))
+    whole = feeds.stream_request_upsert(spark, f"{data_root}/odd")
+    assert as_bag(coll.read().drop("_feed").collect()) == as_bag(whole.collect())
+
+
+def test_null_category_counts_once_however_often_it_is_delivered(spark, scratch):
+    """Made-up requests: one without a category comes three times, two Graffiti requests once."""
+    row = "created_date timestamp, category string, unique_key long"
+    day = datetime.datetime(2024, 3, 1, 12)
+    triples = Collection.create(spark, f"{scratch}/t", feeds.TRIPLES_SCHEMA)
+    result = Collection.create(spark, f"{scratch}/r", feeds.TOP_CATEGORY_SCHEMA)
+    update = feeds.top_category_updater(triples, result)
+    for batch_id, keys in enumerate([(1, 2, 3), (3,), (3,)]):
+        rows = [(day, None if key == 3 else "Graffiti", key) for key in keys]
+        update(spark.createDataFrame(rows, row), batch_id)
+    assert [tuple(r) for r in result.read().collect()] == [(day.date(), "Graffiti", 2, 3)]
 
 
 def test_reopening_a_collection_keeps_its_data(spark, data_root, scratch):
