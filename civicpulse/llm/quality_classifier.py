@@ -158,6 +158,12 @@ def score_documents(docs: DataFrame, model: QualityModel, threshold: float = THR
     return docs.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def drop_rejected(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows that score below ``threshold``, all columns unchanged."""
+    rows = docs.select(docs["text"].alias("text"), F.struct(*[docs[c] for c in docs.columns]).alias("kept"))
+    return score_documents(rows, model, threshold).where("predicted = 1").select("kept.*")
+
+
 def fold(doc_id: Column, folds: int = 5) -> Column:
     """Fixed fold of a document, from the CRC-32 of its id as text."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

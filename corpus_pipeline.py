@@ -14,9 +14,7 @@ from civicpulse.session import new_run_dir
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    model = queries.trained_classifier(spark, data_dir)
-    scored = quality_classifier.score_documents(docs, model)
-    return scored.where("predicted = 1").select(*docs.columns)
+    return quality_classifier.drop_rejected(docs, queries.trained_classifier(spark, data_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
