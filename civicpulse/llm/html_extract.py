@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.llm.url_filter import url_parts
+from civicpulse.session import new_run_dir
 
 # A class belongs to the template if it has two tokens or more and over this share of at least ten pages.
 MIN_PAGES = 10
@@ -162,4 +163,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pd.Series(out, dtype=object)
 
     text = F.pandas_udf(extract, "string")
-    return rows.join(host_templates(rows), "host", "left").select("page_id", "url", text("html", "blocks").alias("text"))
+    # Written out, the templates have a known size: while they are small, pages stay where they are.
+    path = new_run_dir(pages.sparkSession, "host-templates")
+    host_templates(rows).write.parquet(path)
+    templates = pages.sparkSession.read.schema("host string, blocks array<long>").parquet(path)
+    return rows.join(templates, "host", "left").select("page_id", "url", text("html", "blocks").alias("text"))
