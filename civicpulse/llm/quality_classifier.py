@@ -138,7 +138,8 @@ def train(docs: DataFrame, positives: DataFrame, sample_rows: int = SAMPLE_ROWS)
     names the good ones among them. Only feature vectors reach the driver.
     """
     def some(ids: DataFrame) -> DataFrame:
-        return ids.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+        picked = ids.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
+        return F.broadcast(picked.limit(sample_rows))  # bounded, so the texts need no shuffle
     texts = docs.select("doc_id", "text")
     return fit(_features(texts.join(some(positives), "doc_id", "left_semi")),
                _features(texts.join(some(texts), "doc_id", "left_semi")))
