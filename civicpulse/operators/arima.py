@@ -33,7 +33,7 @@ def fit_111(values: np.ndarray, rounds: int = 6) -> tuple[float, float]:
     """Minimise the conditional sum of squares over the open square (-1, 1)^2.
 
     A deterministic coarse grid finds the basin, then each round searches a
-    grid ten times finer around the best point so far.
+    grid about five times finer around the best point so far.
     """
     diffs = np.diff(values.astype(float))
     centre, half, steps = (0.0, 0.0), 0.99, 199
