@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,17 +42,30 @@ def since_mark(source: DataFrame, cursor: Column, mark) -> DataFrame:
     return source if mark is None else source.where(cursor >= cursor_literal(mark))
 
 
+def _value_reaching(rows: DataFrame, value: Column, wanted: int):
+    """The value at which the rows, in its order, number ``wanted``, and how many lie before it."""
+    counts = rows.where(value.isNotNull()).groupBy(value.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    running = counts.withColumn("_upto", F.sum("_n").over(Window.orderBy("_v")))
+    found = running.where(F.col("_upto") >= wanted).agg(
+        F.min_by(F.struct("_v", (F.col("_upto") - F.col("_n")).alias("_before")), "_v").alias("at")).first()["at"]
+    return found and tuple(found)
+
+
 def whole_cursor_batch(candidates: DataFrame, cursor: Column, max_rows: int) -> DataFrame:
     """About ``max_rows`` candidates, cut only between distinct cursor values.
 
-    The cut-off is the cursor of the ``max_rows``-th candidate in cursor
-    order (a bounded top-n, kept per partition before merging); every
-    candidate at or before it is returned, so rows sharing a cursor value are
-    never split and the batch may exceed ``max_rows``. Repeating the load on
-    the grown target therefore loads exactly what one uncapped load would.
+    The cut-off is the cursor of the ``max_rows``-th candidate in cursor order;
+    every candidate at or before it is returned, so rows sharing a cursor value
+    are never split and the batch may exceed ``max_rows``. With no more
+    candidates than that, all are returned. Repeating the load on the grown
+    target therefore loads exactly what one uncapped load would.
+
+    The cut-off is found from row counts, first per day and then within the day
+    that reaches ``max_rows``, so no rows are sorted or gathered.
     """
-    cutoff = candidates.select(cursor.alias("_c")).orderBy("_c").limit(max_rows) \
-        .agg(F.max("_c").alias("_cut")).first()["_cut"]
-    if cutoff is None:
-        return candidates.limit(0)
+    day = _value_reaching(candidates, F.to_date(cursor), max_rows)
+    if day is None:
+        return candidates
+    within = candidates.where(F.to_date(cursor) == cursor_literal(day[0]))
+    cutoff, _ = _value_reaching(within, cursor, max_rows - day[1])
     return candidates.where(cursor <= cursor_literal(cutoff))

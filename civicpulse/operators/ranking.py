@@ -46,6 +46,23 @@ def top_k(counts: DataFrame, by: Sequence[str], label: str, k: int, count: str =
     return counts.withColumn(rank, F.row_number().over(order)).where(F.col(rank) <= k)
 
 
+def top_k_with_total(rows: DataFrame, by: str, label: str, k: int, count: str = "count",
+                     total: str = "total_count", rank: str = "rank") -> DataFrame:
+    """The ``k`` leading labels per group of ``rows``, each with the group's row count over all labels.
+
+    Labels and groups are counted in one scan by grouping sets. A group's total
+    sorts before its labels, so the same group limit as in ``top_k`` keeps it, and
+    only ``k + 1`` rows of a group ever meet in one task.
+    """
+    counts = rows.groupingSets([[by, label], [by]], by, label).agg(
+        F.count(F.lit(1)).alias(count), F.grouping(label).alias("_whole"))
+    group = Window.partitionBy(by)
+    order = group.orderBy(F.col("_whole").desc(), F.col(count).desc(), F.col(label).asc_nulls_last())
+    leading = counts.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= k + 1)
+    return leading.withColumn(total, F.max(count).over(group)).where(F.col("_whole") == 0).select(
+        by, label, count, total, (F.col("_place") - 1).alias(rank))
+
+
 def ranked_array(fields: Sequence[tuple[str, str]], rank: str = "rank") -> Column:
     """Aggregate expression folding ranked rows into an array of structs in rank order.
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicpulse.session import new_run_dir
+
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
     """One row per ``key``: the greatest by ``order`` (nulls lowest), then by the whole row.
@@ -22,6 +24,22 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[Column | str]) -> Da
     return df.groupBy(key).agg(best.alias("_best")).select("_best._row.*")
 
 
+def latest_in_table(df: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """The rows of ``latest_per_key``, for a large table in which few keys repeat.
+
+    The repeated keys are found from the key column alone and written to a run
+    folder, so Spark knows their size in bytes and broadcasts them if it is
+    small. Rows of all other keys then pass through without a shuffle.
+    """
+    path = new_run_dir(df.sparkSession, "repeated-keys")
+    df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1") \
+        .select("_key").write.parquet(path)
+    repeated = df.sparkSession.read.parquet(path)
+    same = df[key].eqNullSafe(repeated["_key"])
+    return df.join(repeated, same, "left_anti").unionByName(
+        latest_per_key(df.join(repeated, same, "left_semi"), key, order))
+
+
 def key_side(keys: DataFrame, key: str) -> DataFrame:
     """The distinct ``key`` values of ``keys``, for a semi- or anti-join.
 

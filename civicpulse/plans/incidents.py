@@ -16,7 +16,7 @@ ignore case, use a half-open range and the raw address.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.functions.numbers import (
@@ -26,7 +26,9 @@ from civicpulse.functions.predicates import (
     NON_CRIME_CATEGORIES, contains_text, in_period, not_in, since_days_before,
 )
 from civicpulse.functions.text import street_key
-from civicpulse.operators.ranking import count_rows, ranked_array, top_k, top_label
+from civicpulse.operators.ranking import (
+    count_rows, ranked_array, top_k, top_k_with_total, top_label,
+)
 from civicpulse.operators.shares import pattern_counts, pattern_share
 from civicpulse.sources.schemas import POLICE_INCIDENTS
 from civicpulse.sources.tables import read_table
@@ -209,23 +211,15 @@ def weekday_top_addresses_of(df: DataFrame, k: int = 5, start: str = PERIOD_STAR
                              end: str = PERIOD_END) -> DataFrame:
     """Top ``k`` raw addresses per weekday for locked-auto thefts in ``[start, end)``.
 
-    Case is ignored; ``totalThefts`` counts every kept row of the weekday. The
-    weekday total and the rank come from one window over the (weekday,
-    address) counts, so the incidents are scanned and counted once.
+    Case is ignored; ``totalThefts`` counts every kept row of the weekday.
     """
     kept = _locked_auto_thefts(df, ignore_case=True).where(in_period("timestamp", start, end))
-    counts = count_rows(kept.select(F.dayofweek("timestamp").alias("dayOfWeek"),
-                                    F.col("address").alias("street")),
-                        ["dayOfWeek", "street"])
-    weekday = Window.partitionBy("dayOfWeek")
-    ranked = counts.withColumns({
-        "totalThefts": F.sum("count").over(weekday).cast("long"),
-        "rank": F.row_number().over(
-            weekday.orderBy(F.col("count").desc(), F.col("street").asc_nulls_last())),
-    }).where(F.col("rank") <= k)
+    ranked = top_k_with_total(kept.select(F.dayofweek("timestamp").alias("dayOfWeek"),
+                                          F.col("address").alias("street")),
+                              "dayOfWeek", "street", k)
     return ranked.groupBy("dayOfWeek").agg(
         ranked_array([("street", "street"), ("count", "count")]).alias("topStreets"),
-        F.max("totalThefts").alias("totalThefts"))
+        F.max("total_count").alias("totalThefts"))
 
 
 def weekday_top_addresses(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -441,14 +435,13 @@ def approx_top_addresses(spark: SparkSession, data_dir: str,
 def approx_top_addresses_of(df: DataFrame, min_share_pct: float = 1.0) -> DataFrame:
     """Addresses with at least ``min_share_pct`` of their year's rows, with their shares.
 
-    Counts per (year, address) are combined map-side, so even the hot
-    address costs one partial row per task; the year totals are a window
-    over those counts, so the incidents are scanned once. The shares are
-    exact, within any estimate's tolerance.
+    No more than ``100 / min_share_pct`` addresses can hold that share, so only
+    as many leaders of a year are compared with its total. The shares are exact,
+    within any estimate's tolerance.
     """
     kept = df.where(F.col("timestamp").isNotNull() & F.col("address").isNotNull())
-    counts = count_rows(kept, [F.year("timestamp").alias("year"), "address"])
-    year_rows = F.sum("count").over(Window.partitionBy("year"))
-    shares = counts.select("year", "address",
-                           percent_scaled_first(F.col("count"), year_rows).alias("share_pct"))
+    leaders = top_k_with_total(kept.select(F.year("timestamp").alias("year"), "address"),
+                               "year", "address", int(100 / min_share_pct) + 1)
+    shares = leaders.select("year", "address",
+                            percent_scaled_first(F.col("count"), F.col("total_count")).alias("share_pct"))
     return shares.where(F.col("share_pct") >= min_share_pct)

@@ -14,15 +14,17 @@ responses by call date. Three loads exist for each:
   target already has and keeps the latest version of each new key. Safe to
   rerun after a half-finished append.
 
-Each ``*_ingest`` function returns the rows to append (the feed's columns,
-typed). The ``load_*`` functions run the load against a ``Collection``:
-stage the delta (replacing the previous stage), append it in the
-collection's text layout and report the row count.
+The ``load_*`` functions run a load against a ``Collection``: stage the delta
+(replacing the previous stage), append it in the collection's text layout and
+report the row count. Each ``*_ingest`` function does that for a collection
+adopted from a data folder, prints the count and returns the rows it appended
+(the feed's columns, typed).
 """
 
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +40,14 @@ from civicpulse.operators.versions import latest_per_key, without_known_keys
 from civicpulse.session import new_run_dir
 from civicpulse.sources.collections import Collection
 from civicpulse.sources.schemas import (
-    CALLS_SCHEMA, FIRE_CALLS, FIRE_CALLS_FEED, REQUEST_TIME_COLUMNS, REQUESTS_SCHEMA,
+    CALLS_SCHEMA, FIRE_CALLS, FIRE_CALLS_FEED, REQUEST_TIME_COLUMNS, REQUESTS_SCHEMA, SCHEMAS,
     SERVICE_REQUESTS, SERVICE_REQUESTS_FEED,
 )
 from civicpulse.sources.tables import read_table, table_path
 
 DEFAULT_MAX_ROWS = 5000
 DEFAULT_LOOKBACK_DAYS = 7
+FEEDS = {SERVICE_REQUESTS: SERVICE_REQUESTS_FEED, FIRE_CALLS: FIRE_CALLS_FEED}
 
 
 # ---------------------------------------------------------------------------
@@ -135,13 +138,20 @@ def _days(n: int) -> datetime.timedelta:
     return datetime.timedelta(days=n)
 
 
-def _feed_and_target(spark: SparkSession, data_dir: str, feed: str, target: str):
-    return read_table(spark, data_dir, feed), read_table(spark, data_dir, target)
+def _loaded_rows(spark: SparkSession, data_dir: str, target: str, load: Callable[..., LoadReport],
+                 **options) -> DataFrame:
+    """Load ``target``, adopted from ``data_dir``, from its feed; returns the appended rows, typed."""
+    work = new_run_dir(spark, f"{target}-load")
+    feed = FEEDS[target]
+    report = load(spark, read_table(spark, data_dir, feed), adopt_collection(spark, data_dir, work, target),
+                  f"{work}/staging", **options)
+    print(f"{report.rows_appended} rows appended to {report.target}")
+    return Collection.create(spark, f"{work}/staging", SCHEMAS[feed]).read()
 
 
 def daily_request_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service requests created after the collection's latest creation time."""
-    return new_requests(*_feed_and_target(spark, data_dir, SERVICE_REQUESTS_FEED, SERVICE_REQUESTS))
+    return _loaded_rows(spark, data_dir, SERVICE_REQUESTS, load_new_requests)
 
 
 DAILY_REQUEST_INGEST_SQL = """
@@ -155,7 +165,7 @@ WHERE created_date > coalesce((
 
 def daily_call_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fire unit responses whose call date is after the collection's latest call date."""
-    return new_calls(*_feed_and_target(spark, data_dir, FIRE_CALLS_FEED, FIRE_CALLS))
+    return _loaded_rows(spark, data_dir, FIRE_CALLS, load_new_calls)
 
 
 DAILY_CALL_INGEST_SQL = """
@@ -169,8 +179,7 @@ WHERE call_date > coalesce((
 def capped_request_ingest(spark: SparkSession, data_dir: str,
                           max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Daily request load limited to about ``max_rows`` rows, cut between creation times."""
-    feed, target = _feed_and_target(spark, data_dir, SERVICE_REQUESTS_FEED, SERVICE_REQUESTS)
-    return new_requests(feed, target, max_rows)
+    return _loaded_rows(spark, data_dir, SERVICE_REQUESTS, load_new_requests, max_rows=max_rows)
 
 
 CAPPED_REQUEST_INGEST_SQL = """
@@ -184,8 +193,7 @@ SELECT cand.* FROM cand, cut WHERE cand.created_date <= cut.c
 def capped_call_ingest(spark: SparkSession, data_dir: str,
                        max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Daily fire-response load limited to about ``max_rows`` rows, whole call dates only."""
-    feed, target = _feed_and_target(spark, data_dir, FIRE_CALLS_FEED, FIRE_CALLS)
-    return new_calls(feed, target, max_rows)
+    return _loaded_rows(spark, data_dir, FIRE_CALLS, load_new_calls, max_rows=max_rows)
 
 
 CAPPED_CALL_INGEST_SQL = """
@@ -199,8 +207,8 @@ SELECT cand.* FROM cand, cut WHERE cand.call_date <= cut.c
 def dedup_request_ingest(spark: SparkSession, data_dir: str,
                          lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Request load without duplicates that also catches same-time and late rows."""
-    feed, target = _feed_and_target(spark, data_dir, SERVICE_REQUESTS_FEED, SERVICE_REQUESTS)
-    return unseen_requests(feed, target, lookback_days)
+    return _loaded_rows(spark, data_dir, SERVICE_REQUESTS, load_unseen_requests,
+                        lookback_days=lookback_days)
 
 
 DEDUP_REQUEST_INGEST_SQL = """
@@ -223,8 +231,7 @@ QUALIFY row_number() OVER (PARTITION BY unique_key
 def dedup_call_ingest(spark: SparkSession, data_dir: str,
                       lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Fire-response load without duplicates that also catches rest-of-day and late rows."""
-    feed, target = _feed_and_target(spark, data_dir, FIRE_CALLS_FEED, FIRE_CALLS)
-    return unseen_calls(feed, target, lookback_days)
+    return _loaded_rows(spark, data_dir, FIRE_CALLS, load_unseen_calls, lookback_days=lookback_days)
 
 
 DEDUP_CALL_INGEST_SQL = """
@@ -267,8 +274,9 @@ class LoadReport:
 
 
 def stage_and_append(spark: SparkSession, delta: DataFrame, target: Collection,
-                     staging_path: str, tag: str | None = None) -> int:
-    """Materialise the delta as the stage at ``staging_path``, then append it to ``target``.
+                     staging_path: str, as_stored: Callable[[DataFrame], DataFrame]) -> int:
+    """Materialise the delta as the stage at ``staging_path``, then append it to ``target``,
+    in the layout that ``as_stored`` gives it.
 
     The stage is a collection whose content each run replaces by a commit, so
     the previous stage stops being live without any file being deleted.
@@ -276,9 +284,9 @@ def stage_and_append(spark: SparkSession, delta: DataFrame, target: Collection,
     append then copies a fixed set of rows, so its count is exactly what was
     staged. An empty delta appends nothing and succeeds.
     """
-    stage = Collection.create(spark, staging_path, target.schema)
+    stage = Collection.create(spark, staging_path, delta.schema)
     stage.replace(delta)
-    return target.append(stage.read(), tag)
+    return target.append(as_stored(stage.read()))
 
 
 def _mark_of(target: Collection, fallback) -> object:
@@ -298,7 +306,7 @@ def load_new_requests(spark: SparkSession, feed: DataFrame, target: Collection,
     rows_new = after_mark(feed, F.col("created_date"), before)
     if max_rows:
         rows_new = whole_cursor_batch(rows_new, F.col("created_date"), max_rows)
-    rows = stage_and_append(spark, requests_as_stored(rows_new), target, staging_path)
+    rows = stage_and_append(spark, rows_new, target, staging_path, requests_as_stored)
     return LoadReport(SERVICE_REQUESTS, before, rows, _mark_of(target, request_mark))
 
 
@@ -309,41 +317,42 @@ def load_new_calls(spark: SparkSession, feed: DataFrame, target: Collection,
     rows_new = after_mark(feed, F.col("call_date"), before)
     if max_rows:
         rows_new = whole_cursor_batch(rows_new, F.col("call_date"), max_rows)
-    rows = stage_and_append(spark, calls_as_stored(rows_new), target, staging_path)
+    rows = stage_and_append(spark, rows_new, target, staging_path, calls_as_stored)
     return LoadReport(FIRE_CALLS, before, rows, _mark_of(target, call_mark))
 
 
 def load_unseen_requests(spark: SparkSession, feed: DataFrame, target: Collection,
                          staging_path: str,
-                         lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> int:
+                         lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> LoadReport:
     """Append the requests the collection lacks; a rerun after a partial append adds the rest."""
-    delta = requests_as_stored(unseen_requests(feed, target.read(), lookback_days,
-                                               _mark_of(target, request_mark)))
-    return stage_and_append(spark, delta, target, staging_path)
+    before = _mark_of(target, request_mark)
+    delta = unseen_requests(feed, target.read(), lookback_days, before)
+    rows = stage_and_append(spark, delta, target, staging_path, requests_as_stored)
+    return LoadReport(SERVICE_REQUESTS, before, rows, _mark_of(target, request_mark))
 
 
 def load_unseen_calls(spark: SparkSession, feed: DataFrame, target: Collection,
-                      staging_path: str, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> int:
+                      staging_path: str, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> LoadReport:
     """Append the responses the collection lacks; a rerun after a partial append adds the rest."""
-    delta = calls_as_stored(unseen_calls(feed, target.read(), lookback_days,
-                                         _mark_of(target, call_mark)))
-    return stage_and_append(spark, delta, target, staging_path)
+    before = _mark_of(target, call_mark)
+    delta = unseen_calls(feed, target.read(), lookback_days, before)
+    rows = stage_and_append(spark, delta, target, staging_path, calls_as_stored)
+    return LoadReport(FIRE_CALLS, before, rows, _mark_of(target, call_mark))
 
 
-def adopt_collections(spark: SparkSession, data_dir: str, root: str) -> dict[str, Collection]:
-    """Collections under ``root`` whose first segment is the data folder's table, uncopied.
+def adopt_collection(spark: SparkSession, data_dir: str, root: str, name: str) -> Collection:
+    """A collection under ``root`` whose first segment is the data folder's table, uncopied.
 
-    Each tracks its load cursor (creation time, call date), so later loads
-    read the mark from the commit log.
+    It tracks its load cursor (creation time, call date), so later loads read
+    the mark from the commit log.
     """
-    return {
-        SERVICE_REQUESTS: Collection.create(spark, f"{root}/{SERVICE_REQUESTS}", REQUESTS_SCHEMA,
-                                            table_path(data_dir, SERVICE_REQUESTS),
-                                            cursor=parse_text_time("created_date")),
-        FIRE_CALLS: Collection.create(spark, f"{root}/{FIRE_CALLS}", CALLS_SCHEMA,
-                                      table_path(data_dir, FIRE_CALLS),
-                                      cursor=parse_iso_date("call_date")),
-    }
+    cursor = parse_text_time("created_date") if name == SERVICE_REQUESTS else parse_iso_date("call_date")
+    return Collection.create(spark, f"{root}/{name}", SCHEMAS[name], table_path(data_dir, name), cursor)
+
+
+def adopt_collections(spark: SparkSession, data_dir: str, root: str) -> dict[str, Collection]:
+    """Both fed collections of a data folder, adopted under ``root``."""
+    return {name: adopt_collection(spark, data_dir, root, name) for name in FEEDS}
 
 
 def run_daily_ingest(spark: SparkSession, data_dir: str, collections: dict[str, Collection],

@@ -2,9 +2,12 @@
 
 Every merge keeps one row per key, chosen by an explicit version order and
 then by the whole row, so exact repeats collapse and the result does not
-depend on input order or partitioning. ``latest_per_key`` is one aggregate
-with map-side combining: a key repeated millions of times costs one partial
-row per task before the shuffle.
+depend on input order or partitioning. Only rows of repeated keys are ranked,
+by one aggregate with map-side combining: a key repeated millions of times
+costs one partial row per task before the shuffle.
+
+The named merges and de-duplications run against a collection adopted from the
+data folder and return what it holds afterwards.
 """
 
 from __future__ import annotations
@@ -16,8 +19,11 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions.dates import parse_text_time
 from civicpulse.operators.incremental import cursor_literal
-from civicpulse.operators.versions import filter_by_keys, latest_per_key, without_known_keys
-from civicpulse.plans.ingest import call_mark, request_mark, requests_as_stored
+from civicpulse.operators.versions import latest_in_table, without_known_keys
+from civicpulse.plans.ingest import (
+    adopt_collection, call_mark, request_mark, requests_as_stored,
+)
+from civicpulse.session import new_run_dir
 from civicpulse.sources.collections import Collection
 from civicpulse.sources.schemas import (
     CALLS_SCHEMA, FIRE_CALLS, FIRE_CALLS_FEED, POLICE_INCIDENTS, REQUEST_TIME_COLUMNS,
@@ -30,6 +36,10 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
 
+def _adopted(spark: SparkSession, data_dir: str, name: str) -> Collection:
+    return adopt_collection(spark, data_dir, new_run_dir(spark, f"{name}-upkeep"), name)
+
+
 # ---------------------------------------------------------------------------
 # Merges of the feeds
 # ---------------------------------------------------------------------------
@@ -49,14 +59,15 @@ def merge_requests(collection: DataFrame, feed: DataFrame) -> DataFrame:
     """
     rows = typed_requests(collection).withColumn("_feed", F.lit(0)).unionByName(
         feed.select(*REQUESTS_FEED_SCHEMA.fieldNames()).withColumn("_feed", F.lit(1)))
-    merged = latest_per_key(rows, "unique_key", ["updated_date", "data_loaded_at", "_feed"])
+    merged = latest_in_table(rows, "unique_key", ["updated_date", "data_loaded_at", "_feed"])
     return merged.drop("_feed")
 
 
 def request_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request collection merged with the request feed, one row per request."""
-    target, feed = _tables(spark, data_dir, SERVICE_REQUESTS, SERVICE_REQUESTS_FEED)
-    return merge_requests(target, feed)
+    target = _adopted(spark, data_dir, SERVICE_REQUESTS)
+    upsert_request_collection(target, read_table(spark, data_dir, SERVICE_REQUESTS_FEED))
+    return typed_requests(target.read())
 
 
 def merge_calls(collection: DataFrame, feed: DataFrame) -> DataFrame:
@@ -70,13 +81,14 @@ def merge_calls(collection: DataFrame, feed: DataFrame) -> DataFrame:
     feed_rows = feed.withColumn("call_date", F.date_format("call_date", "yyyy-MM-dd")).select(*cols)
     rows = collection.select(*cols).withColumn("_feed", F.lit(0)).unionByName(
         feed_rows.withColumn("_feed", F.lit(1)))
-    return latest_per_key(rows, "row_id", ["data_as_of", "data_loaded_at", "_feed"]).drop("_feed")
+    return latest_in_table(rows, "row_id", ["data_as_of", "data_loaded_at", "_feed"]).drop("_feed")
 
 
 def call_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response collection merged with the response feed, one row per unit response."""
-    target, feed = _tables(spark, data_dir, FIRE_CALLS, FIRE_CALLS_FEED)
-    return merge_calls(target, feed)
+    target = _adopted(spark, data_dir, FIRE_CALLS)
+    upsert_call_collection(target, read_table(spark, data_dir, FIRE_CALLS_FEED))
+    return target.read()
 
 
 # ---------------------------------------------------------------------------
@@ -85,23 +97,27 @@ def call_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_requests(collection: DataFrame) -> DataFrame:
     """One row per unique_key, columns unchanged: latest readable updated_date, then data_loaded_at."""
-    return latest_per_key(collection, "unique_key",
+    return latest_in_table(collection, "unique_key",
                           [parse_text_time("updated_date"), F.col("data_loaded_at")])
 
 
 def request_collection_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request collection with one row per request."""
-    return dedup_requests(read_table(spark, data_dir, SERVICE_REQUESTS))
+    target = _adopted(spark, data_dir, SERVICE_REQUESTS)
+    dedup_request_collection(target)
+    return target.read()
 
 
 def dedup_calls(collection: DataFrame) -> DataFrame:
     """One row per row_id, columns unchanged: latest data_as_of, then data_loaded_at."""
-    return latest_per_key(collection, "row_id", ["data_as_of", "data_loaded_at"])
+    return latest_in_table(collection, "row_id", ["data_as_of", "data_loaded_at"])
 
 
 def call_collection_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response collection with one row per unit response."""
-    return dedup_calls(read_table(spark, data_dir, FIRE_CALLS))
+    target = _adopted(spark, data_dir, FIRE_CALLS)
+    dedup_call_collection(target)
+    return target.read()
 
 
 def _whole_row_order(names: list[str]) -> str:
@@ -250,17 +266,15 @@ COLLECTION_KEYS = ((POLICE_INCIDENTS, "pdid"), (FIRE_CALLS, "row_id"),
 def repeated_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Keys occurring more than once: how many rows (copies) and how many distinct rows (versions).
 
-    Only the key column is shuffled to find the repeated keys; the rows of
-    those keys alone are then counted per distinct whole row (nulls compare
-    equal in grouping) and per key. Identical copies of a hot key collapse
-    map-side, and the single-row majority never moves.
+    One scan and a narrow shuffle: each row is reduced to its key and a digest
+    of all its columns, and identical copies of a hot key collapse map-side. A
+    hash skips nulls, so the digest also covers which columns are null.
     """
-    repeated_ids = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    repeated = filter_by_keys(df, repeated_ids, key)
-    per_row = repeated.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    digest = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    per_row = df.groupBy(key, digest.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_row.groupBy(key).agg(F.sum("_n").cast("long").alias("copies"),
                                        F.count(F.lit(1)).alias("versions"))
-    return per_key.select(
+    return per_key.where(F.col("copies") > 1).select(
         F.lit(table_name).alias("table_name"), F.col(key).cast("string").alias("key_value"),
         "copies", "versions")
 

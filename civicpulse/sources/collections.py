@@ -24,17 +24,13 @@ from __future__ import annotations
 import datetime
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from civicpulse.session import inside_fresh_run_dir
 from civicpulse.sources.sinks import write_observed
 
-# Roots opened by this process; a root inside a fresh run folder that is not
-# among them has never been written.
-_OPENED: set[str] = set()
-
 LOG_SCHEMA = StructType([
     StructField("version", LongType(), False),
     StructField("op", StringType(), False),
@@ -79,24 +75,18 @@ class Collection:
         self.schema = schema
         self.cursor = cursor
         self._entries: list | None = None
-        self._log_written = True
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, schema: StructType | None = None,
                base_path: str | None = None, cursor: Column | None = None) -> "Collection":
-        """Open a collection, creating its log if needed.
+        """Open a collection; one without commits is empty.
 
         ``base_path`` adopts an existing table as the first segment of a new
         collection (its cursor mark, if tracked, is taken by one scan at
-        adoption). Opening an existing collection again adds a no-op log row
-        and keeps its data; the base is not adopted twice.
+        adoption). Opening an existing collection writes nothing; the base is
+        not adopted twice.
         """
         coll = cls(spark, root, schema, cursor)
-        if inside_fresh_run_dir(coll.root) and coll.root not in _OPENED:
-            coll._entries, coll._log_written = [], False
-        else:
-            coll._commit("create", "")
-        _OPENED.add(coll.root)
         if base_path is not None and not coll._log_has_data():
             mark = None
             if cursor is not None:
@@ -112,21 +102,22 @@ class Collection:
         self._entries = None
 
     def _log(self) -> list:
-        if not self._log_written:
-            return self._entries or []
         if self._entries is None:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                rows = []  # nothing was committed yet
             self._entries = sorted(rows, key=lambda r: r.version)
         return self._entries
 
     def _commit(self, op: str, path: str, tag: str | None = None, mark=None) -> None:
-        # A "create" row changes nothing, so it needs no earlier log to number it.
-        version = 0 if op == "create" else max((r.version for r in self._log()), default=0) + 1
+        version = max((r.version for r in self._log()), default=0) + 1
         row = Row(version=version, op=op, path=path, tag=tag, mark=_encode_mark(mark))
         entry = self.spark.createDataFrame([row], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
-        self._log_written = True
-        self._entries = None if op == "create" else self._log() + [row]
+        self._entries = self._log() + [row]
 
     def _log_has_data(self) -> bool:
         return any(r.op in ("append", "replace") for r in self._log())

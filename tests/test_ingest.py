@@ -116,10 +116,10 @@ def test_second_dedup_load_adds_nothing(spark, data_root, scratch):
     feed = spark.read.schema(CALLS_FEED_SCHEMA).parquet(f"{data_dir}/fire_calls_feed.parquet")
     target = ingest.adopt_collections(spark, data_dir, scratch)["fire_calls"]
     before = target.read().select("row_id").distinct().count()
-    first = ingest.load_unseen_calls(spark, feed, target, f"{scratch}/stage")
+    first = ingest.load_unseen_calls(spark, feed, target, f"{scratch}/stage").rows_appended
     assert first > 0
     assert target.read().select("row_id").distinct().count() == before + first
-    assert ingest.load_unseen_calls(spark, feed, target, f"{scratch}/stage") == 0
+    assert ingest.load_unseen_calls(spark, feed, target, f"{scratch}/stage").rows_appended == 0
 
 
 def test_daily_load_appends_text_layout_and_moves_mark(spark, data_root, scratch):

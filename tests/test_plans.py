@@ -102,7 +102,7 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, data_root):
     for df, partial in [
         (incidents.district_top_addresses(spark, data_dir), "partial_count"),
         (requests.yearly_top_request_category(spark, data_dir), "partial_min_by"),
-        (maintenance.call_collection_dedup(spark, data_dir), "partial_max"),
+        (maintenance.dedup_calls(calls.fire_calls(spark, data_dir)), "partial_max"),
         (latest_per_key(calls.fire_calls(spark, data_dir), "call_number", ["data_as_of"]),
          "partial_max"),
     ]:
