@@ -105,19 +105,53 @@ def seasonal_backtest(series: DataFrame, keys: Sequence[str], holdout: int = 3,
     and scored: ``mae`` over all held-out months, ``mape`` over those with a
     nonzero count (null when all are zero).
     """
+    rows = _split_last_months(series, keys, holdout, period)
+    fitted = _fit_trend_season(rows, keys, period, value, "_train").where(~F.col("_train"))
+    return _accuracy(fitted, keys, value)
+
+
+def _split_last_months(series: DataFrame, keys: Sequence[str], holdout: int, period: str) -> DataFrame:
+    """Series of more than ``holdout`` months, with ``_train`` false for the last ``holdout``."""
     w = _key_window(keys)
     ranked = series.withColumns({
         "_back": F.row_number().over(w.orderBy(F.col(period).desc())),
         "_len": F.count(F.lit(1)).over(w),
     }).where(F.col("_len") >= holdout + 1)
-    rows = ranked.withColumn("_train", F.col("_back") > holdout)
-    fitted = _fit_trend_season(rows, keys, period, value, "_train").where(~F.col("_train"))
+    return ranked.withColumn("_train", F.col("_back") > holdout)
+
+
+def _accuracy(predicted: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     err = F.abs(F.col("raw") - F.col(value))
-    return fitted.groupBy(*keys).agg(
+    return predicted.groupBy(*keys).agg(
         F.avg(err).alias("mae"),
         F.avg(F.when(F.col(value) != 0, err / F.col(value) * 100)).alias("mape"))
 
 
+def changepoint_backtest(series: DataFrame, keys: Sequence[str], holdout: int = 3,
+                         period: str = "period", value: str = "count") -> DataFrame:
+    """Accuracy of the changepoint model on each key's last ``holdout`` months.
+
+    Keys, held-out months and measures are those of ``seasonal_backtest``; the
+    model sees the earlier months only, with the settings of ``changepoint_forecast``.
+    """
+    schema = StructType([*[series.schema[k] for k in keys], StructField(value, LongType()),
+                         StructField("raw", DoubleType())])
+
+    def predict(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(period)
+        dates = pd.to_datetime(pdf[period])
+        months = dates.dt.month.to_numpy()
+        offsets = (dates.dt.year * 12 + dates.dt.month).to_numpy(dtype=float)
+        offsets -= offsets[0]
+        train = pdf["_train"].to_numpy()
+        _, ahead = changepoint.fit_changepoint_trend(
+            offsets[train], months[train], pdf[value].to_numpy()[train], offsets[~train], months[~train])
+        return pdf.loc[~pdf["_train"], [*keys, value]].assign(raw=ahead)
+
+    rows = _split_last_months(series, keys, holdout, period).select(*keys, period, value, "_train")
+    return _accuracy(rows.groupBy(*keys).applyInPandas(predict, schema), keys, value)
+
+
 def arima_forecast(series: DataFrame, keys: Sequence[str], horizon: int = 3,
                    period: str = "period", value: str = "count",
                    forecast: str = "forecast") -> DataFrame:

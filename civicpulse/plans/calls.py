@@ -8,7 +8,7 @@ it. Every row counts, repeated rows included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions.dates import date_text_problem, month_label, parse_iso_date
@@ -195,9 +195,15 @@ FROM fire_calls WHERE received_timestamp IS NOT NULL GROUP BY 1, 2
 """
 
 
-def approx_response_minutes_quantiles_of(df: DataFrame, accuracy: int = 10000) -> DataFrame:
+def minutes_between(start: str, end: str) -> Column:
+    """Minutes, with their fraction, from one time column to another."""
+    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / 60_000_000.0
+
+
+def approx_response_minutes_quantiles_of(df: DataFrame, accuracy: int = 10000,
+                                         by: str = "call_type") -> DataFrame:
     """Approximate median and 90th percentile of dispatch-to-scene minutes per
-    call type and year of dispatch.
+    value of ``by`` and year of dispatch.
 
     ``percentile_approx`` keeps a bounded quantile summary per group
     (rank error at most 1/accuracy), merged across tasks; no group's values
@@ -206,12 +212,11 @@ def approx_response_minutes_quantiles_of(df: DataFrame, accuracy: int = 10000) -
     df = df.where(
         F.col("dispatch_timestamp").isNotNull() & F.col("on_scene_timestamp").isNotNull()
         & (F.col("on_scene_timestamp") >= F.col("dispatch_timestamp")))
-    minutes = F.timestamp_diff("MICROSECOND", F.col("dispatch_timestamp"),
-                               F.col("on_scene_timestamp")) / 60_000_000.0
-    out = df.groupBy("call_type", F.year("dispatch_timestamp").alias("year")).agg(
+    minutes = minutes_between("dispatch_timestamp", "on_scene_timestamp")
+    out = df.groupBy(by, F.year("dispatch_timestamp").alias("year")).agg(
         F.count(F.lit(1)).alias("responses"),
         F.percentile_approx(minutes, [0.5, 0.9], accuracy).alias("q"))
-    return out.select("call_type", "year", "responses", F.col("q")[0].alias("p50"),
+    return out.select(by, "year", "responses", F.col("q")[0].alias("p50"),
                       F.col("q")[1].alias("p90"))
 
 
@@ -222,6 +227,108 @@ def approx_response_minutes_quantiles(spark: SparkSession, data_dir: str,
     return approx_response_minutes_quantiles_of(fire_calls(spark, data_dir), accuracy)
 
 
+def battalion_response_minutes_quantiles(spark: SparkSession, data_dir: str,
+                                         accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of dispatch-to-scene minutes per battalion
+    and year of dispatch."""
+    return approx_response_minutes_quantiles_of(fire_calls(spark, data_dir), accuracy, "battalion")
+
+
+def call_summary_of(df: DataFrame) -> DataFrame:
+    """One row per call: units sent, first arrival, units that transported a patient, clearance.
+
+    Rows are combined per call and unit first, so units are counted without a
+    distinct aggregate, and repeated rows add nothing.
+    """
+    units = df.groupBy("call_number", "unit_id").agg(
+        F.min("received_timestamp").alias("received"),
+        F.min("on_scene_timestamp").alias("first_on_scene"),
+        F.max("available_timestamp").alias("cleared"),
+        F.count("hospital_timestamp").alias("transports"))
+    summary = units.groupBy("call_number").agg(
+        F.count("unit_id").alias("units"), F.min("received").alias("received"),
+        F.min("first_on_scene").alias("first_on_scene"),
+        F.count_if(F.col("unit_id").isNotNull() & (F.col("transports") > 0)).alias("transport_units"),
+        F.max("cleared").alias("cleared"))
+    minutes = F.when(F.col("first_on_scene") >= F.col("received"),
+                     minutes_between("received", "first_on_scene"))
+    return summary.select("call_number", "units", "received", "first_on_scene",
+                          minutes.alias("response_minutes"), "transport_units", "cleared")
+
+
+def call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per fire call from its unit responses."""
+    return call_summary_of(fire_calls(spark, data_dir))
+
+
+CALL_SUMMARY_SQL = """
+SELECT call_number, units, received, first_on_scene,
+       CASE WHEN first_on_scene >= received
+            THEN date_diff('microsecond', received, first_on_scene) / 6e7 END AS response_minutes,
+       transport_units, cleared
+FROM (SELECT call_number, count(DISTINCT unit_id) AS units, min(received_timestamp) AS received,
+             min(on_scene_timestamp) AS first_on_scene,
+             count(DISTINCT unit_id) FILTER (WHERE hospital_timestamp IS NOT NULL) AS transport_units,
+             max(available_timestamp) AS cleared
+      FROM fire_calls GROUP BY call_number)
+"""
+
+
+def battalion_peak_units_of(df: DataFrame) -> DataFrame:
+    """The most units each battalion had out at once in each month, and when first.
+
+    Only dispatch times are looked at, for the number out can grow at no other.
+    Each unit's responses are cut to spans that do not overlap, so it counts once,
+    and the spans are cut at midnight, so units are counted day by day: no task
+    handles more than one battalion's day.
+    """
+    out = df.where(F.col("available_timestamp") > F.col("dispatch_timestamp")).select(
+        "battalion", "unit_id", F.col("dispatch_timestamp").alias("sent"),
+        F.col("available_timestamp").alias("back")).distinct()
+    earlier = Window.partitionBy("battalion", "unit_id").orderBy("sent", "back").rowsBetween(
+        Window.unboundedPreceding, -1)
+    spans = out.withColumn("start", F.greatest("sent", F.max("back").over(earlier)))
+    days = spans.where(F.col("start") < F.col("back")).select(
+        "battalion", "start", "back",
+        F.explode(F.sequence(F.to_date("start"), F.to_date("back"))).alias("day"))
+    # The end of a span that outlasts the day falls outside the day's events.
+    steps = F.array(
+        F.struct(F.greatest("start", F.col("day").cast("timestamp_ntz")).alias("at"),
+                 F.lit(1).alias("change"), F.lit(False).alias("sent")),
+        F.struct(F.col("back").alias("at"), F.lit(-1).alias("change"), F.lit(False).alias("sent")))
+    changes = days.select("battalion", "day", F.inline(steps))
+    sent = out.select("battalion", F.to_date("sent").alias("day"), F.col("sent").alias("at"),
+                      F.lit(0).alias("change"), F.lit(True).alias("sent"))
+    moments = changes.unionByName(sent).groupBy("battalion", "day", "at").agg(
+        F.sum("change").alias("change"), F.max("sent").alias("sent"))
+    units = moments.withColumn("units", F.sum("change").over(
+        Window.partitionBy("battalion", "day").orderBy("at"))).where("sent")
+    return units.groupBy("battalion", month_label("at").alias("month_year")).agg(
+        F.max("units").alias("peak_units"),
+        F.min_by("at", F.struct(-F.col("units"), F.col("at"))).alias("peak_at"))
+
+
+def battalion_peak_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most units each battalion had out at the same time in each month, and when."""
+    return battalion_peak_units_of(fire_calls(spark, data_dir))
+
+
+BATTALION_PEAK_UNITS_SQL = """
+WITH spans AS (
+  SELECT DISTINCT battalion, unit_id, dispatch_timestamp AS sent, available_timestamp AS back
+  FROM fire_calls WHERE available_timestamp > dispatch_timestamp),
+units AS (
+  SELECT t.battalion, t.sent, count(DISTINCT s.unit_id) AS units
+  FROM (SELECT DISTINCT battalion, sent FROM spans) t
+  JOIN spans s ON s.battalion = t.battalion AND s.sent <= t.sent AND t.sent < s.back
+  GROUP BY 1, 2)
+SELECT battalion, strftime(sent, '%Y-%m') AS month_year, units AS peak_units, sent AS peak_at
+FROM units
+QUALIFY row_number() OVER (PARTITION BY battalion, strftime(sent, '%Y-%m')
+                           ORDER BY units DESC, sent) = 1
+"""
+
+
 def call_date_quarantine_of(df: DataFrame) -> DataFrame:
     """Rows whose call_date is null, blank or not a ``yyyy-MM-dd`` date, with the reason."""
     flagged = df.withColumn("reason", date_text_problem("call_date"))

@@ -276,6 +276,15 @@ def changepoint_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                                        HORIZON)
 
 
+def changepoint_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the changepoint forecast per battalion with its last three months
+    held out, beside that of the trend-plus-season forecast."""
+    series = battalion_medic_series(spark, data_dir)
+    seasonal = models.seasonal_backtest(series, ["battalion"], HORIZON).select(
+        "battalion", F.col("mae").alias("seasonal_mae"), F.col("mape").alias("seasonal_mape"))
+    return models.changepoint_backtest(series, ["battalion"], HORIZON).join(seasonal, "battalion")
+
+
 def arima_fit_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted ARIMA(1,1,1) parameters and conditional sum of squares of each
     battalion's monthly medic series, to inspect the fits behind arima_forecast."""

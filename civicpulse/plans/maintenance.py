@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.functions.dates import parse_text_time
@@ -258,6 +258,50 @@ GROUP BY row_id
 HAVING min(call_date) FILTER (WHERE call_date <= (SELECT m FROM mark)) IS NOT NULL
 """
 
+def reconcile_load(name: str, collection: DataFrame, feed: DataFrame, key: str,
+                   stored_version: Column, version: str) -> DataFrame:
+    """Per arrival day of ``feed``: how many keys ``collection`` holds up to date, older or not at all.
+
+    Both sides are cut to one narrow row per key before they are joined.
+    """
+    delivered = feed.groupBy(key).agg(F.min("data_loaded_at").alias("arrived"),
+                                      F.max(version).alias("version"))
+    held = collection.groupBy(key).agg(F.max(stored_version).alias("held"), F.lit(True).alias("found"))
+    missing = F.col("found").isNull()
+    stale = ~missing & F.col("version").isNotNull() & (
+        F.col("held").isNull() | (F.col("held") < F.col("version")))
+    return delivered.join(held, key, "left").groupBy(
+        F.lit(name).alias("target"), F.to_date("arrived").alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("keys"), F.count_if(missing).alias("missing"),
+        F.count_if(stale).alias("stale"), F.count_if(~missing & ~stale).alias("current"))
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target and arrival day, the delivered keys that are up to date, stale or missing."""
+    calls, call_feed, requests, request_feed = _tables(
+        spark, data_dir, FIRE_CALLS, FIRE_CALLS_FEED, SERVICE_REQUESTS, SERVICE_REQUESTS_FEED)
+    return reconcile_load(FIRE_CALLS, calls, call_feed, "row_id", F.col("data_as_of"), "data_as_of").unionByName(
+        reconcile_load(SERVICE_REQUESTS, requests, request_feed, "unique_key",
+                       parse_text_time("updated_date"), "updated_date"))
+
+
+def _reconciliation_sql(table: str, key: str, stored_version: str, version: str) -> str:
+    return f"""
+SELECT '{table}' AS target, CAST(arrived AS DATE) AS arrival_day, count(*) AS keys,
+       count(*) FILTER (WHERE NOT found) AS missing,
+       count(*) FILTER (WHERE found AND coalesce(held < version, version IS NOT NULL)) AS stale,
+       count(*) FILTER (WHERE found AND NOT coalesce(held < version, version IS NOT NULL)) AS current
+FROM (SELECT f.arrived, f.version, t.held, t.{key} IS NOT NULL AS found
+      FROM (SELECT {key}, min(data_loaded_at) AS arrived, max({version}) AS version
+            FROM {table}_feed GROUP BY 1) f
+      LEFT JOIN (SELECT {key}, max({stored_version}) AS held FROM {table} GROUP BY 1) t USING ({key}))
+GROUP BY 1, 2
+"""
+
+
+LOAD_RECONCILIATION_SQL = _reconciliation_sql("fire_calls", "row_id", "data_as_of", "data_as_of") + "UNION ALL" \
+    + _reconciliation_sql("service_requests", "unique_key", _REQUEST_TEXT_TIME.format(c="updated_date"), "updated_date")
+
 # Key column of each collection checked for repeated rows.
 COLLECTION_KEYS = ((POLICE_INCIDENTS, "pdid"), (FIRE_CALLS, "row_id"),
                    (SERVICE_REQUESTS, "unique_key"))

@@ -15,7 +15,7 @@ from tests.conftest import as_bag, duck_rows
 MODULES = (
     "civicpulse.plans.incidents", "civicpulse.plans.calls", "civicpulse.plans.requests",
     "civicpulse.plans.forecasts", "civicpulse.plans.ingest", "civicpulse.plans.maintenance",
-    "civicpulse.plans.jobs", "civicpulse.streaming.feeds",
+    "civicpulse.plans.jobs", "civicpulse.plans.addresses", "civicpulse.streaming.feeds",
 )
 
 
