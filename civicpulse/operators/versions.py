@@ -31,13 +31,33 @@ def latest_in_table(df: DataFrame, key: str, order: Sequence[Column | str]) -> D
     folder, so Spark knows their size in bytes and broadcasts them if it is
     small. Rows of all other keys then pass through without a shuffle.
     """
+    once, repeated = _split_repeated(df, key)
+    return once.unionByName(latest_per_key(repeated, key, order))
+
+
+def row_digest(df: DataFrame) -> Column:
+    """A 64-bit hash of all columns. Hashing skips nulls, so it also covers which are null."""
+    return F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+
+
+def distinct_in_table(df: DataFrame) -> DataFrame:
+    """The distinct rows of a large table in which few repeat.
+
+    Rows whose digest occurs once pass through without a shuffle; the others
+    are compared in full, so rows that only share a digest all stay.
+    """
+    once, repeated = _split_repeated(df.withColumn("_digest", row_digest(df)), "_digest")
+    return once.unionByName(repeated.distinct()).drop("_digest")
+
+
+def _split_repeated(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` occurs once, and all others."""
     path = new_run_dir(df.sparkSession, "repeated-keys")
     df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1") \
         .select("_key").write.parquet(path)
     repeated = df.sparkSession.read.parquet(path)
     same = df[key].eqNullSafe(repeated["_key"])
-    return df.join(repeated, same, "left_anti").unionByName(
-        latest_per_key(df.join(repeated, same, "left_semi"), key, order))
+    return df.join(repeated, same, "left_anti"), df.join(repeated, same, "left_semi")
 
 
 def key_side(keys: DataFrame, key: str) -> DataFrame:

@@ -265,6 +265,9 @@ def calls_as_stored(rows: DataFrame) -> DataFrame:
         .select(*CALLS_SCHEMA.fieldNames())
 
 
+AS_STORED = {SERVICE_REQUESTS: requests_as_stored, FIRE_CALLS: calls_as_stored}
+
+
 @dataclass(frozen=True)
 class LoadReport:
     target: str

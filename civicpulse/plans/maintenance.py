@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions.dates import parse_text_time
 from civicpulse.operators.incremental import cursor_literal
-from civicpulse.operators.versions import latest_in_table, without_known_keys
+from civicpulse.operators.versions import latest_in_table, row_digest, without_known_keys
 from civicpulse.plans.ingest import (
     adopt_collection, call_mark, request_mark, requests_as_stored,
 )
@@ -136,23 +136,23 @@ QUALIFY row_number() OVER (
            {_whole_row_order(CALLS_SCHEMA.fieldNames())}) = 1
 """
 
-_REQUEST_TEXT_TIME = """coalesce(try_strptime({c}, '%Y-%m-%d %H:%M:%S'),
+REQUEST_TEXT_TIME = """coalesce(try_strptime({c}, '%Y-%m-%d %H:%M:%S'),
                                  try_strptime({c}, '%Y-%m-%dT%H:%M:%S.%g'))"""
 
 REQUEST_COLLECTION_DEDUP_SQL = f"""
 SELECT {_REQUEST_COLUMNS} FROM service_requests
 QUALIFY row_number() OVER (
   PARTITION BY unique_key
-  ORDER BY {_REQUEST_TEXT_TIME.format(c="updated_date")} DESC NULLS LAST,
+  ORDER BY {REQUEST_TEXT_TIME.format(c="updated_date")} DESC NULLS LAST,
            data_loaded_at DESC NULLS LAST,
            {_whole_row_order(REQUESTS_FEED_SCHEMA.fieldNames())}) = 1
 """
 
 REQUEST_STATUS_UPSERT_SQL = f"""
 WITH rows AS (
-  SELECT unique_key, {_REQUEST_TEXT_TIME.format(c="created_date")} AS created_date,
-         {_REQUEST_TEXT_TIME.format(c="updated_date")} AS updated_date,
-         {_REQUEST_TEXT_TIME.format(c="closed_date")} AS closed_date,
+  SELECT unique_key, {REQUEST_TEXT_TIME.format(c="created_date")} AS created_date,
+         {REQUEST_TEXT_TIME.format(c="updated_date")} AS updated_date,
+         {REQUEST_TEXT_TIME.format(c="closed_date")} AS closed_date,
          status, status_notes, agency_name, category, request_type, address, supervisor_district,
          neighborhood, source, latitude, longitude, data_loaded_at, 0 AS _feed
   FROM service_requests
@@ -300,7 +300,7 @@ GROUP BY 1, 2
 
 
 LOAD_RECONCILIATION_SQL = _reconciliation_sql("fire_calls", "row_id", "data_as_of", "data_as_of") + "UNION ALL" \
-    + _reconciliation_sql("service_requests", "unique_key", _REQUEST_TEXT_TIME.format(c="updated_date"), "updated_date")
+    + _reconciliation_sql("service_requests", "unique_key", REQUEST_TEXT_TIME.format(c="updated_date"), "updated_date")
 
 # Key column of each collection checked for repeated rows.
 COLLECTION_KEYS = ((POLICE_INCIDENTS, "pdid"), (FIRE_CALLS, "row_id"),
@@ -311,11 +311,9 @@ def repeated_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Keys occurring more than once: how many rows (copies) and how many distinct rows (versions).
 
     One scan and a narrow shuffle: each row is reduced to its key and a digest
-    of all its columns, and identical copies of a hot key collapse map-side. A
-    hash skips nulls, so the digest also covers which columns are null.
+    of all its columns, and identical copies of a hot key collapse map-side.
     """
-    digest = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
-    per_row = df.groupBy(key, digest.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = df.groupBy(key, row_digest(df).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_row.groupBy(key).agg(F.sum("_n").cast("long").alias("copies"),
                                        F.count(F.lit(1)).alias("versions"))
     return per_key.where(F.col("copies") > 1).select(

@@ -26,6 +26,7 @@ disk and in checkpoints instead of the executor heap.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +35,16 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from civicpulse.functions.dates import hour_start, month_label
 from civicpulse.operators.ranking import top_label
-from civicpulse.operators.versions import key_side, latest_per_key
-from civicpulse.plans.maintenance import REQUEST_STATUS_UPSERT_SQL, typed_requests
+from civicpulse.operators.versions import key_side, latest_in_table, latest_per_key
+from civicpulse.plans.ingest import calls_as_stored
+from civicpulse.plans.maintenance import (
+    REQUEST_STATUS_UPSERT_SQL, REQUEST_TEXT_TIME, typed_requests,
+)
 from civicpulse.session import new_run_dir
 from civicpulse.sources.collections import Collection
 from civicpulse.sources.schemas import (
-    FIRE_CALLS_FEED, REQUESTS_FEED_SCHEMA, SCHEMAS, SERVICE_REQUESTS, SERVICE_REQUESTS_FEED,
+    CALLS_SCHEMA, FIRE_CALLS, FIRE_CALLS_FEED, REQUESTS_FEED_SCHEMA, SCHEMAS, SERVICE_REQUESTS,
+    SERVICE_REQUESTS_FEED,
 )
 from civicpulse.sources.tables import read_table
 
@@ -296,14 +301,35 @@ QUALIFY row_number() OVER (PARTITION BY c.day ORDER BY c.requests DESC, c.catego
 
 
 # ---------------------------------------------------------------------------
-# Streaming upsert of the request collection
+# Streaming upserts of the collections
 # ---------------------------------------------------------------------------
 
-VERSION_ORDER = ["updated_date", "data_loaded_at", "_feed"]
+@dataclass(frozen=True)
+class Merge:
+    """How a feed is merged into its collection: key, version time, and both sides' rows."""
+
+    feed: str
+    key: str
+    version: str
+    held: Callable[[DataFrame], DataFrame]
+    delivered: Callable[[DataFrame], DataFrame]
 
+    @property
+    def order(self) -> list[str]:
+        return [self.version, "data_loaded_at", "_feed"]
 
-def upsert_updater(collection: Collection) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` step merging a feed batch into the collection by unique_key.
+
+MERGES = {
+    FIRE_CALLS: Merge(FIRE_CALLS_FEED, "row_id", "data_as_of",
+                      lambda rows: rows.select(*CALLS_SCHEMA.fieldNames()), calls_as_stored),
+    SERVICE_REQUESTS: Merge(SERVICE_REQUESTS_FEED, "unique_key", "updated_date", typed_requests,
+                            lambda rows: rows.select(*REQUESTS_FEED_SCHEMA.fieldNames())),
+}
+
+
+def upsert_updater(collection: Collection,
+                   rule: Merge = MERGES[SERVICE_REQUESTS]) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` step merging a feed batch into the collection by key.
 
     Rows of keys the batch does not touch are kept as they are; the touched
     keys get their latest version over the stored row and the batch rows.
@@ -315,35 +341,79 @@ def upsert_updater(collection: Collection) -> Callable[[DataFrame, int], None]:
         tag = batch_tag(batch, batch_id)
         if collection.has_tag(tag):
             return
-        incoming = batch.select(*REQUESTS_FEED_SCHEMA.fieldNames()).withColumn(
-            "_feed", F.lit(1)).persist()
+        incoming = rule.delivered(batch).withColumn("_feed", F.lit(1)).persist()
         current = collection.read()
-        keys = key_side(incoming, "unique_key")
-        untouched = current.join(keys, "unique_key", "left_anti")
-        touched = current.join(keys, "unique_key", "left_semi").unionByName(incoming)
-        merged = untouched.unionByName(latest_per_key(touched, "unique_key", VERSION_ORDER))
+        keys = key_side(incoming, rule.key)
+        untouched = current.join(keys, rule.key, "left_anti")
+        touched = current.join(keys, rule.key, "left_semi").unionByName(incoming)
+        merged = untouched.unionByName(latest_per_key(touched, rule.key, rule.order))
         collection.replace(merged, tag)
         incoming.unpersist()
     return merge
 
 
-def start_request_upsert(spark: SparkSession, collection: Collection, feed: DataFrame,
-                         checkpoint: str) -> StreamingQuery:
+def start_upsert(spark: SparkSession, collection: Collection, feed: DataFrame,
+                         checkpoint: str, rule: Merge = MERGES[SERVICE_REQUESTS]) -> StreamingQuery:
     """Merge each feed micro-batch into ``collection``."""
     return (feed.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(upsert_updater(collection)).trigger(availableNow=True).start())
+            .foreachBatch(upsert_updater(collection, rule)).trigger(availableNow=True).start())
 
 
-def seed_request_collection(spark: SparkSession, data_dir: str, root: str) -> Collection:
-    """A merge-ready request collection: typed times, one row per request, origin flag."""
-    target = typed_requests(read_table(spark, data_dir, SERVICE_REQUESTS)).withColumn(
-        "_feed", F.lit(0))
+def seed_collection(spark: SparkSession, data_dir: str, root: str, name: str) -> Collection:
+    """A merge-ready collection: one row per key, with a flag for rows from the feed."""
+    rule = MERGES[name]
+    target = rule.held(read_table(spark, data_dir, name)).withColumn("_feed", F.lit(0))
     collection = Collection.create(spark, root, target.schema)
     if not collection.has_tag("seed"):
-        collection.replace(latest_per_key(target, "unique_key", VERSION_ORDER), "seed")
+        collection.replace(latest_in_table(target, rule.key, rule.order), "seed")
     return collection
 
 
+def seed_request_collection(spark: SparkSession, data_dir: str, root: str) -> Collection:
+    """A merge-ready request collection with typed times."""
+    return seed_collection(spark, data_dir, root, SERVICE_REQUESTS)
+
+
+def merge_changes(name: str, before: DataFrame, after: DataFrame, rule: Merge) -> DataFrame:
+    """How many keys ``after`` has, how many are new since ``before`` and how many have a newer version."""
+    old = before.select(rule.key, F.col(rule.version).alias("old"), F.lit(True).alias("found"))
+    known, version = F.col("found").isNotNull(), F.col(rule.version)
+    newer = known & version.isNotNull() & (F.col("old").isNull() | (F.col("old") < version))
+    return after.select(rule.key, rule.version).join(old, rule.key, "left").agg(
+        F.count_if(~known).alias("keys_added"), F.count_if(newer).alias("keys_updated"),
+        F.count(F.lit(1)).alias("keys_total")).select(F.lit(name).alias("target"), "*")
+
+
+def stream_ingest_run(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Merge all that both feeds delivered since the last run in ``work`` into their
+    collections; one row per collection says what changed."""
+    work = work or new_run_dir(spark, "stream-ingest")
+    changes = []
+    for name, rule in MERGES.items():
+        collection = seed_collection(spark, data_dir, f"{work}/{name}", name)
+        before = collection.read()  # its segments stay when the merge replaces them
+        feed = read_feed_stream(spark, feed_path(data_dir, rule.feed), rule.feed)
+        _run(start_upsert(spark, collection, feed, f"{work}/{name}-checkpoint", rule))
+        changes.append(merge_changes(name, before, collection.read(), rule))
+    return changes[0].unionByName(changes[1])
+
+
+def _changes_sql(table: str, key: str, held_version: str, version: str) -> str:
+    return f"""
+SELECT '{table}' AS target, count(*) FILTER (WHERE t.{key} IS NULL) AS keys_added,
+       count(*) FILTER (WHERE t.{key} IS NOT NULL AND f.{key} IS NOT NULL
+                        AND coalesce(held < delivered, delivered IS NOT NULL)) AS keys_updated,
+       count(*) AS keys_total
+FROM (SELECT {key}, max({held_version}) AS held FROM {table} GROUP BY 1) t
+FULL JOIN (SELECT {key}, max({version}) AS delivered FROM {table}_feed GROUP BY 1) f
+  ON t.{key} = f.{key}
+"""
+
+
+STREAM_INGEST_RUN_SQL = _changes_sql("fire_calls", "row_id", "data_as_of", "data_as_of") + "UNION ALL" \
+    + _changes_sql("service_requests", "unique_key", REQUEST_TEXT_TIME.format(c="updated_date"), "updated_date")
+
+
 def stream_request_upsert(spark: SparkSession, data_dir: str,
                           work: str | None = None) -> DataFrame:
     """Keep the request collection current from the request feed read as a stream."""
@@ -351,7 +421,7 @@ def stream_request_upsert(spark: SparkSession, data_dir: str,
     collection = seed_request_collection(spark, data_dir, f"{work}/collection")
     feed = read_feed_stream(spark, feed_path(data_dir, SERVICE_REQUESTS_FEED),
                             SERVICE_REQUESTS_FEED)
-    _run(start_request_upsert(spark, collection, feed, f"{work}/checkpoint"))
+    _run(start_upsert(spark, collection, feed, f"{work}/checkpoint"))
     return collection.read().drop("_feed")
 
 

@@ -68,7 +68,7 @@ def test_upsert_does_not_depend_on_batching(spark, data_root, scratch):
         coll = feeds.seed_request_collection(spark, data_dir, f"{scratch}/{root}")
         stream = spark.readStream.schema(REQUESTS_FEED_SCHEMA) \
             .option("maxFilesPerTrigger", str(files_per_batch)).parquet(f"{feed_dir}/*")
-        feeds._run(feeds.start_request_upsert(spark, coll, stream, f"{scratch}/{root}-cp"))
+        feeds._run(feeds.start_upsert(spark, coll, stream, f"{scratch}/{root}-cp"))
         return coll
 
     small = run("small", 1)
@@ -122,7 +122,7 @@ def test_new_checkpoint_on_an_existing_collection_loses_nothing(spark, data_root
     coll = feeds.seed_request_collection(spark, f"{data_root}/odd", f"{scratch}/c")
     for i, part in enumerate(parts):
         stream = feeds.read_feed_stream(spark, part, "service_requests_feed")
-        feeds._run(feeds.start_request_upsert(spark, coll, stream, f"{scratch}/cp-{i}"))
+        feeds._run(feeds.start_upsert(spark, coll, stream, f"{scratch}/cp-{i}"))
     whole = feeds.stream_request_upsert(spark, f"{data_root}/odd")
     assert as_bag(coll.read().drop("_feed").collect()) == as_bag(whole.collect())
 
