@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicpulse.plans import calls, incidents
@@ -20,19 +21,22 @@ def test_distinct_incident_estimates_within_five_percent(spark, data_root):
         assert worst.first()[0] <= 0.05
 
 
-def test_response_quantiles_within_one_percent_of_rank(spark, data_root):
+@pytest.mark.parametrize("report,by", [
+    (calls.approx_response_minutes_quantiles, "call_type"),
+    (calls.battalion_response_minutes_quantiles, "battalion"),
+])
+def test_response_quantiles_within_one_percent_of_rank(spark, data_root, report, by):
     data_dir = f"{data_root}/odd"
-    est = {(r.call_type, r.year): r for r in
-           calls.approx_response_minutes_quantiles(spark, data_dir).collect()}
+    est = {(r[by], r.year): r for r in report(spark, data_dir).collect()}
     df = calls.fire_calls(spark, data_dir).where(
         F.col("dispatch_timestamp").isNotNull() & F.col("on_scene_timestamp").isNotNull()
         & (F.col("on_scene_timestamp") >= F.col("dispatch_timestamp")))
     minutes = F.timestamp_diff("MICROSECOND", "dispatch_timestamp", "on_scene_timestamp") / 6e7
-    groups = df.groupBy("call_type", F.year("dispatch_timestamp").alias("year")).agg(
+    groups = df.groupBy(by, F.year("dispatch_timestamp").alias("year")).agg(
         F.sort_array(F.collect_list(minutes)).alias("values")).collect()
     assert len(groups) == len(est)
     for g in groups:
-        values, got = g["values"], est[(g.call_type, g.year)]
+        values, got = g["values"], est[(g[by], g.year)]
         n = len(values)
         assert got.responses == n
         for q, value in ((0.5, got.p50), (0.9, got.p90)):
