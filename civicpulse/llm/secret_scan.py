@@ -14,13 +14,23 @@ from pyspark.sql import functions as F
 
 from civicpulse.sources.collections import Collection
 
+# A private key from its BEGIN line through its END line. If the END line is missing, the key
+# ends with its headers and base64 lines, of which only the last may be short.
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_GAP = r"""[\s"'+,;>#*|\\]*+"""
+_KEY_LAST = r"""[A-Za-z0-9+/=]++(?=["'\\,;\x20\t\r]*+(?:\n|\z))"""
+PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_LABEL}(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END {_KEY_LABEL}"
+    rf"|(?:{_KEY_GAP}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\n\\]*+)*+"
+    rf"(?:(?:{_KEY_GAP}[A-Za-z0-9+/=]{{20,}}+)++(?:{_KEY_GAP}{_KEY_LAST})?|\s*?\n\s*+{_KEY_LAST})?)")
+
 # (kind, pattern, group to measure, characters it needs), in the order that ties take.
 # Matches are leftmost and non-overlapping for each kind; too short ones are then dropped.
 RULES = (
     ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    ("private_key", PRIVATE_KEY, 0, 1),
     ("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 1),
 )
 BASE_KINDS = ("assign", "access", "hex")

@@ -163,6 +163,24 @@ def test_secret_ledger_scans_each_text_once(spark, scratch):
     assert masked == "é [assign] [access]"
 
 
+def test_private_keys_are_masked_whole(spark, scratch):
+    # Made-up key bodies.
+    body = ["".join(random.Random(i).choices("ABCxyz019+/", k=64)) for i in range(400)] + ["Zz09+/aQ=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    texts = ["\n".join(["before", begin, *body, end, "after it"]),
+             "\n".join(["before", begin, headers + body[0], *body[1:], end, "after it"]),
+             "\n".join(["before", begin, *body, "after it"]),
+             "\n".join(["before", begin, headers + body[0], *body[1:], "after it"]),
+             "before\n" + "\\n".join([begin, *body, end]) + "\nafter it",
+             "\n".join(["before", begin, *body[:3], "after it", begin, *body, end, "after it"]),
+             f"before\n{begin}\nafter it"]
+    ledger = secret_scan.open_ledger(spark, f"{scratch}/ledger")
+    masked = [r.text for r in secret_scan.mask_secrets(table(spark, texts), ledger).orderBy("doc_id").collect()]
+    once = "before\n[private_key]\nafter it"
+    assert masked == [once] * 5 + [once + "\n[private_key]\nafter it", once]
+
+
 def test_main_text_of_pages(spark):
     # Made-up pages with menus, notices and comments around the article.
     page = ("<html><head><title>T</title><style>p{}</style></head><body><nav><a href='/'>Home</a></nav>"
