@@ -8,8 +8,10 @@ template blocks and of elements that hold no article text is left out.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicpulse.llm.components import save
 from civicpulse.llm.url_filter import url_parts
 from civicpulse.session import new_run_dir
 
@@ -38,13 +41,75 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that hold the page or its article, whatever their class says.
+PAGE_ELEMENTS = frozenset("html body main article".split())
+# Class names such as "no-sidebar" tell what stands beside an element, not what it is.
+LAYOUT_WORDS = frozenset("has have no not with without".split())
+
+# A start tag ends these open elements, unless one of the others was opened since.
+_CELLS = frozenset("table td th caption button object".split())
+_LISTS = _CELLS | frozenset("ul ol menu dl".split())
+_ENDS_P = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 "
+    "h4 h5 h6 header hgroup hr li listing main menu nav ol p pre search section summary table ul".split())
+_ENDS = {
+    "li": (frozenset(["li"]), _LISTS), "dt": (frozenset(["dt", "dd"]), _LISTS), "dd": (frozenset(["dt", "dd"]), _LISTS),
+    "td": (frozenset(["td", "th"]), frozenset(["table", "tr"])), "th": (frozenset(["td", "th"]), frozenset(["table", "tr"])),
+    "tr": (frozenset(["tr"]), frozenset(["table"]))}
+_IN_HEAD = frozenset("base basefont bgsound link meta".split())
+_TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 
 
 def is_side(name: str, attributes: str) -> bool:
     """Whether an element holds menus, notices, adverts, comments or the like."""
-    return name in SIDE_ELEMENTS or any(
-        word in SIDE_WORDS for value in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", value.lower()))
+    if name in PAGE_ELEMENTS:
+        return False
+    if name in SIDE_ELEMENTS:
+        return True
+    names = (set(re.split(r"[^a-z]+", x)) for value in _NAMES.findall(attributes) for x in value.lower().split())
+    return any(words & SIDE_WORDS and not words & LAYOUT_WORDS for words in names)
+
+
+class OpenElements:
+    """The elements open at a place of a page; ``side`` is the depth of the outermost side element, if any."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.count: Counter[str] = Counter()
+        self.side: int | None = None
+
+    def _close(self, wanted: frozenset[str], limits: frozenset[str]) -> None:
+        """End the innermost of the ``wanted`` elements and all inside it, unless one of ``limits`` lies between."""
+        if not any(self.count[name] for name in wanted):
+            return
+        for at in range(len(self.names) - 1, -1, -1):
+            if self.names[at] in wanted:
+                self.count.subtract(self.names[at:])
+                del self.names[at:]
+                if self.side is not None and self.side >= at:
+                    self.side = None
+                return
+            if self.names[at] in limits:
+                return
+
+    def start(self, name: str, attributes: str) -> None:
+        if self.names and self.names[-1] == "head" and name not in _IN_HEAD:
+            self._close(frozenset(["head"]), frozenset())
+        if name in _ENDS_P:
+            self._close(frozenset(["p"]), _CELLS)
+        if name in _ENDS:
+            self._close(*_ENDS[name])
+        if name in VOID:
+            return
+        if self.side is None and is_side(name, attributes):
+            self.side = len(self.names)
+        self.names.append(name)
+        self.count[name] += 1
+
+    def end(self, name: str) -> None:
+        if name not in ("html", "body"):
+            self._close(frozenset([name]), frozenset(["table"]) if name in _TABLE_PARTS else _CELLS)
 
 
 def page_blocks(page: str | None) -> tuple[list[str], list[str]]:
@@ -54,18 +119,17 @@ def page_blocks(page: str | None) -> tuple[list[str], list[str]]:
     """
     tokens: list[str] = []
     blocks: dict[str, list[str]] = {"": [], "main": [], "article": []}
-    inside = {"main": 0, "article": 0}
-    side, depth, pending, at = "", 0, [], 0
+    opened, pending, at = OpenElements(), [], 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pending)).split()) if pending else ""
         pending.clear()
         if text:
             tokens.append(text)
-            if not side:
+            if opened.side is None:
                 blocks[""].append(text)
                 for name in ("main", "article"):
-                    if inside[name]:
+                    if opened.count[name]:
                         blocks[name].append(text)
 
     page = page or ""
@@ -74,18 +138,15 @@ def page_blocks(page: str | None) -> tuple[list[str], list[str]]:
             pending.append(page[at:found.start()])
         at = found.end()
         name = (found[3] or "").lower()
-        if not name or name in INLINE and not (found[4] and is_side(name, found[4])) and name != side:
+        if not name or name in INLINE and not (found[4] and is_side(name, found[4])) and (
+                opened.side is None or name != opened.names[opened.side]):
             continue
         flush()
         tokens.append(f"<{found[2]}{name}>")
-        if side:
-            if name == side:
-                depth += -1 if found[2] else 1
-                side = side if depth else ""
-        elif not found[2] and name not in VOID and is_side(name, found[4]):
-            side, depth = name, 1
-        elif name in inside:
-            inside[name] = max(0, inside[name] + (-1 if found[2] else 1))
+        if found[2]:
+            opened.end(name)
+        else:
+            opened.start(name, found[4])
     pending.append(page[at:])
     flush()
     return tokens, blocks["article"] or blocks["main"] or blocks[""]
@@ -94,12 +155,20 @@ def page_blocks(page: str | None) -> tuple[list[str], list[str]]:
 def _token_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
-        for host, key, page in zip(batch["host"], batch["page_key"], batch["html"]):
-            places: dict[str, list[int]] = {}
-            for at, token in enumerate(page_blocks(page)[0]):
+        known = set()
+        for host, page in zip(batch["host"], batch["html"]):
+            tokens = page_blocks(page)[0]
+            key = int.from_bytes(hashlib.blake2b("\0".join(tokens).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+            if (host, key) in known:
+                continue
+            known.add((host, key))
+            # The empty token stands once in every page, so its count is the host's size.
+            places: dict[str, list[int]] = {"": [-1]}
+            for at, token in enumerate(tokens):
                 places.setdefault(token, []).append(at)
             out += [(host, key, t, len(p), p[0], p[-1]) for t, p in places.items()]
         frame = pd.DataFrame(out, columns=["host", "page_key", "token", "times", "first", "last"])
+        frame["is_page"] = frame["token"] == ""
         frame["is_text"] = ~frame["token"].str.startswith("<")
         frame["token"] = pd.util.hash_array(frame["token"].to_numpy(object)).view(np.int64)
         yield frame
@@ -121,18 +190,19 @@ def nested_classes(tokens: pd.DataFrame) -> pd.DataFrame:
 def host_templates(pages: DataFrame) -> DataFrame:
     """``(host, blocks)``: hashes of the text blocks in the template of each host of ``pages (host, html)``.
 
-    An occurrence vector is held as the sum of a hash of page and count, so equal
+    Pages with the same tags and text count once, so copies of an article do not
+    make it a template. An occurrence vector is held as the sum of a hash of page and count, so equal
     vectors have equal sums and a host of any size is never gathered. What is
     gathered for a host are its template's tokens, no more than a page has.
     """
-    keyed = pages.select("host", F.xxhash64("html").alias("page_key"), "html")
-    counted = keyed.mapInPandas(_token_rows, "host string, page_key long, token long, times int, first long, last long, is_text boolean") \
-        .groupBy("host", "token").agg(
+    counted = pages.select("host", "html").mapInPandas(
+        _token_rows, "host string, page_key long, token long, times int, first long, last long, is_page boolean, is_text boolean") \
+        .distinct().groupBy("host", "token", "is_page").agg(
             F.count("*").alias("n_pages"), F.sum(F.xxhash64("page_key", "times").cast("decimal(38,0)")).cast("string").alias("vector"),
             F.avg("first").alias("first"), F.avg("last").alias("last"), F.max("is_text").alias("is_text"))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("size")).where(F.col("size") >= MIN_PAGES)
-    common = counted.where(F.col("n_pages") >= MIN_PAGES * MIN_SHARE).join(sizes, "host").where(
-        F.col("n_pages") > MIN_SHARE * F.col("size"))
+    frequent = save(counted.where(F.col("n_pages") >= MIN_PAGES * MIN_SHARE))
+    sizes = frequent.where("is_page").select("host", F.col("n_pages").alias("size")).where(F.col("size") >= MIN_PAGES)
+    common = frequent.where("not is_page").join(sizes, "host").where(F.col("n_pages") > MIN_SHARE * F.col("size"))
 
     def template(tokens: pd.DataFrame) -> pd.DataFrame:
         texts = nested_classes(tokens).query("is_text")["token"].tolist()

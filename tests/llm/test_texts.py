@@ -194,6 +194,31 @@ def test_main_text_of_pages(spark):
     assert found[20] == "" and found[21] == "plain text"
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    # Made-up pages: one host with copies of an article only, one with mostly copies.
+    article = "<html><body><h1>Title {0}</h1><p>First part {0}</p><p>Second part {0}</p><a href='?session={1}'>Top</a></body></html>"
+    rows = [(i, "https://a.example/x", article.format("A", i)) for i in range(30)]
+    rows += [(30 + i, "https://b.example/x", article.format(max(0, i - 40), i)) for i in range(60)]
+    found = dict(html_extract.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
+    assert all(found[i] == "Title A First part A Second part A Top" for i in range(30))
+    # The link that every page of the second host repeats may be left out.
+    assert all(found[30 + i].startswith("Title {0} First part {0} Second part {0}".format(max(0, i - 40))) for i in range(60))
+
+
+def test_layout_classes_and_open_paragraphs_keep_the_article():
+    def text(page):
+        return html_extract.page_blocks(page)[1]
+
+    for tag in ("body class='has-sidebar'", "body class='no-sidebar'", "body class=sidebar", "main id=share", "article class='ad x'", "div class='with-sidebar'"):
+        assert text(f"<{tag}><p>kept</p></{tag.split()[0]}>") == ["kept"]
+    assert text("<div><p class='ad'>Buy<p>one</p><p>two</div>") == ["one", "two"]
+    assert text("<div><p class='ad'>Buy</div>one") == ["one"]
+    assert text("<ul><li class='ad'>Buy<ul><li>this</ul>now<li>one</ul>two") == ["one", "two"]
+    assert text("<article><p class=ad>Buy</article><p>menu</p><article>one</article>") == ["one"]
+    assert text("<div class='ad'><p>a<div>b</div></div><p>one") == ["one"]
+    assert text("<head><meta charset=x><body>one") == ["one"]
+
+
 def test_url_rules_and_listed_urls(spark):
     urls = ["https://A.example.org/es/1?x", "http://b.org/", "http://org.net/de/", "http://x.com/fr/1", "http://www.bad.net/a/#t",
             "http://bad.net/b", None, "no scheme", "http://notorg"]
