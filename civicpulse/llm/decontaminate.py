@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from civicpulse.llm.components import save
 from civicpulse.llm.hashing import WordHasher, mix, sequence_hash
 
-# Word positions that count (1) and that are ignored (0).
-MASKS = ("11111111", "1101100110101", "1011010011011")
+# Word positions that count (1) and that are ignored (0). Together they hit every stretch of
+# 13 equal words or more in which at least 80% of the words are equal, wherever the others stand.
+MASKS = ("11111111", "1110010111", "1110010000111", "1101000011011", "1110101011", "10111111")
+SPAN = max(map(len, MASKS))
 MIN_WORDS = 13
 IDENTITY = 0.8
 # Words kept on each side of a stretch of hits, for the check.
@@ -36,7 +38,8 @@ def seed_hashes(words: np.ndarray, masks: tuple[str, ...] = MASKS) -> list[np.nd
         out = np.full(n, number, np.uint64)
         for i, read in enumerate(mask):
             if read == "1":
-                out = out * np.uint64(0x9E3779B97F4A7C15) + words[i:i + n]
+                out *= np.uint64(0x9E3779B97F4A7C15)
+                out += words[i:i + n]
         found.append(mix(out))
     return found
 
@@ -91,7 +94,7 @@ def _find_passages(bits: np.ndarray):
                 hits, place = hits[order], place[order]
                 for part in np.split(np.arange(len(place)), np.flatnonzero(np.diff(place) > REACH) + 1):
                     begin = max(0, place[part[0]] - REACH)
-                    near = words[begin:place[part[-1]] + len(MASKS[-1]) + REACH]
+                    near = words[begin:place[part[-1]] + SPAN + REACH]
                     found.append((key, sequence_hash(near), near.view(np.int64),
                                   hits[part].view(np.int64), place[part] - begin))
             yield pd.DataFrame(found, columns=["text_key", "passage", "words", "seeds", "places"])

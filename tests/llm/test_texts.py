@@ -116,6 +116,30 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert {r.doc_id for r in decontaminate.remove_contaminated(docs, bench).collect()} == set(range(5, 14))
 
 
+def test_masks_hit_every_passage_that_agrees_enough():
+    masks = [(len(m), int(m, 2)) for m in decontaminate.MASKS]
+    # Fewest replaced words that keep every mask from fitting, by the last words read (1: replaced).
+    fewest = {0: 0}
+    for n in range(1, 121):
+        longer = {}
+        for last, count in fewest.items():
+            for replaced in (0, 1):
+                seen = (last << 1 | replaced) & (1 << decontaminate.SPAN) - 1
+                if not any(n >= size and not seen & mask for size, mask in masks):
+                    longer[seen] = min(longer.get(seen, n), count + replaced)
+        fewest = longer
+        assert n < 13 or min(fewest.values()) > min(n - 13, n // 5)
+
+
+def test_benchmark_passages_with_every_fifth_word_replaced(spark):
+    items = [prose(i, n) for i, n in enumerate((16, 20, 60, 500))]
+    leaked = [prose(90 + i, 40) + [w if at % 5 != 3 else "other" for at, w in enumerate(item)] + prose(70 + i, 40)
+              for i, item in enumerate(items)]
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = decontaminate.benchmark_overlaps(table(spark, [" ".join(x) for x in leaked]), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_words) for r in found) == [(0, 0, 13), (1, 1, 16), (2, 2, 48), (3, 3, 400)]
+
+
 def test_suffix_automaton_gives_the_longest_known_runs():
     pick = random.Random(3)
     for _ in range(300):
