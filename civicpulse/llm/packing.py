@@ -27,6 +27,9 @@ WEIGHTS = (1.0, 0.001, 0.001)
 GROUP_PIECES = 8192
 END_OF_TEXT = 2
 
+# Strings that are one token wherever a text holds them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 # Splits of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -37,8 +40,8 @@ def tokenize_pieces(docs: DataFrame, ranks_file: str | None = None, length: int
 
     Returns ``doc_id, piece, start, length, ids``; ``ids`` are little-endian
     unsigned 32-bit numbers. Only the first piece can be shorter than ``length``.
-    Null text counts as empty: one piece with ``end_id`` alone. Special tokens
-    written out in a text are ordinary text. Repeated rows are cut again, and
+    Null text counts as empty: one piece with ``end_id`` alone. A special
+    token written out in a text is that one token. Repeated rows are cut again, and
     other columns are ignored. ``ranks_file`` defaults to ``byte_bpe_50k.tiktoken``
     in the folder that ``TOKENIZER_DIR`` names; its content travels with the job.
     """
@@ -49,12 +52,12 @@ def tokenize_pieces(docs: DataFrame, ranks_file: str | None = None, length: int
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import tiktoken
         pairs = (line.split() for line in ranks.splitlines() if line)
-        encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, special_tokens={},
+        encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, special_tokens=SPECIAL_TOKENS,
                                      mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
                 starts = [0, *range((len(ids) - 1) % size + 1, len(ids), size)]
                 out += [(doc_id, i, a, b - a, ids[a:b].tobytes())
                         for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)]))]

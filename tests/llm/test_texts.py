@@ -266,6 +266,16 @@ def test_packed_tokens_rebuild_every_text(spark, data_root):
     assert sizes.max() <= 1024 and len(sizes) <= 1.02 * packed.length.sum() / 1024 + 1
 
 
+def test_special_tokens_in_texts_are_single_tokens(spark):
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["one<|endoftext|>two  <|endoftext|> \n<|endoftext|>", "<|endoftext|>", "<|endoftext|", "a  <|endoftext|><|endoftext|>b"]
+    for piece in packing.tokenize_pieces(table(spark, texts)).collect():
+        expected = tokenizer.encode(texts[piece.doc_id], add_special_tokens=False).ids
+        assert np.frombuffer(piece.ids, "<u4").tolist() == [*expected, 2]
+
+
 def test_best_fit_keeps_every_capacity():
     lengths = np.random.default_rng(1).integers(1, 100, 500)
     bins, offsets = packing.best_fit(lengths, capacity=100, max_documents=3, max_cost=6000)
