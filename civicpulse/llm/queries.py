@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from civicpulse.llm import (
     decontaminate,
     html_extract,
+    language_id,
     license_scan,
     near_dedup,
     packing,
     paragraph_dedup,
+    phrases,
     quality_classifier,
     quality_rules,
     secret_scan,
+    source_divergence,
 )
 from civicpulse.session import new_run_dir
 from civicpulse.sources.tables import table_path
@@ -88,3 +91,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality_classifier.score_documents(
         read(spark, data_dir, "documents").select("doc_id", "text"), trained_classifier(spark, data_dir))
     return scored.select("doc_id", (quality_classifier.fold(F.col("doc_id")) == 0).alias("held_out"), "score", "predicted")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; fold 2 is held out from training."""
+    docs = read(spark, data_dir, "documents")
+    held_out = language_id.fold(F.col("doc_id")) == 2
+    found = language_id.identify(docs.select("doc_id", "text"), language_id.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest two- and three-word phrases of every language."""
+    return phrases.top_phrases(read(spark, data_dir, "documents"))
+
+
+def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the wording of each source differs from other sources, and the terms it prefers."""
+    return source_divergence.source_divergence(read(spark, data_dir, "documents"))
