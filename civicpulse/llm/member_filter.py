@@ -7,22 +7,20 @@ is counted behind it is checked exactly afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.llm.hashing import mix
+from civicpulse.llm.tokens import column_hashes, rows
 
 # 4 MB at most, however large the table; beyond about ten million keys it lets more and more through.
 MAX_BITS = 1 << 25
 
 
-def text_hashes(items: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each string or byte string."""
-    return pd.util.hash_array(np.asarray(items, object), categorize=False)
-
-
 def combined(*hashes: np.ndarray | np.uint64) -> np.ndarray:
     """One hash for each row of several hashes, in their order."""
     out = np.uint64(0)
@@ -45,3 +43,11 @@ class MemberFilter:
     def holds(self, keys: np.ndarray) -> np.ndarray:
         place = keys & np.uint64(self.bits - 1)
         return self.words[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1) != 0
+
+
+def member_filter(members: DataFrame) -> MemberFilter:
+    """The filter of a saved table; a row's key combines the hashes of its strings in their order."""
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield rows(key=combined(*map(column_hashes, batch.columns)).view(np.int64))
+    return MemberFilter(members.mapInArrow(keys, "key long"), members.count())

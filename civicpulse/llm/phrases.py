@@ -12,12 +12,13 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpulse.llm.components import save
-from civicpulse.llm.member_filter import MemberFilter, combined, text_hashes
+from civicpulse.llm.member_filter import MemberFilter, combined, member_filter
+from civicpulse.llm.tokens import TextBytes, column_hashes, numbered, rows, text_blocks
 
 MIN_COUNT = 10
 PHRASES = 2000
@@ -25,77 +26,70 @@ PHRASES = 2000
 COVERED_PERCENT = 50
 # Two-word phrases in the first frontier, for each phrase wanted; later frontiers grow by the same factor.
 FRONTIER = 4
-# Characters of text that a task looks at together.
-BLOCK_CHARS = 4_000_000
 
-_UPPER = bytes(range(65, 91))
-_PLAIN = bytes.maketrans(_UPPER + b"\t.,;:!?\x0b\x0c\r", _UPPER.lower() + b" " + b"\n" * 9)
-
-
-def coded_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """``(codes, vocabulary)`` of all words in order; code 0 stands between the pieces of texts."""
-    plain = "\n".join(texts).encode("utf-8", "replace").translate(_PLAIN).decode()
-    codes, vocabulary = pd.factorize(np.array(["\n", "", *plain.replace("\n", " \n ").split(" ")], object))
-    return codes[codes != 1], vocabulary
-
-
-def text_blocks(batches: Iterator[pd.DataFrame], by: str = "lang") -> Iterator[tuple[str, list[str]]]:
-    """The texts of each language, a few megabytes at a time."""
-    for batch in batches:
-        for lang, rows in batch.groupby(by):
-            block = rows["text"].str.len().cumsum() // BLOCK_CHARS
-            for _, texts in rows["text"].groupby(block):
-                yield lang, texts.tolist()
-
-
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for lang, texts in text_blocks(batches):
-        codes, vocabulary = coded_words(texts)
-        yield pd.DataFrame({"lang": lang, "x": vocabulary[2:], "n": np.bincount(codes, minlength=len(vocabulary))[2:]})
+# Bytes that end a piece of text, and those of words.
+_ENDS = np.zeros(256, bool)
+_ENDS[list(b".,;:!?\n\x0b\x0c\r")] = True
+_WORD = ~_ENDS
+_WORD[list(b" \t")] = False
+
+
+class Words:
+    """The words of a block of texts in order: their codes, hashes and languages."""
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        text = TextBytes(batch["text"], lower=True)
+        starts, ends, owners = text.words(_WORD)
+        piece = np.r_[0, np.cumsum(_ENDS[text.data])][starts]
+        self.hashes = text.hashes(starts, ends)
+        self.codes, places = numbered(self.hashes)
+        self.vocabulary = text.strings(starts[places], ends[places])
+        langs = batch["lang"].dictionary_encode()
+        self.langs, self.lang_names = langs.indices.to_numpy()[owners].astype(np.int64), langs.dictionary
+        self.lang_hashes = column_hashes(self.lang_names)[self.langs]
+        # Whether each word is followed by the next one in the same piece of the same text.
+        self.joined = (piece[:-1] == piece[1:]) & (owners[:-1] == owners[1:])
+
+    def counts(self, at: np.ndarray, size: int) -> pa.RecordBatch:
+        """How often each phrase of ``size`` words begins at the places ``at``."""
+        phrases = self.langs[at]
+        columns = []
+        for k in range(size):
+            columns.append(self.codes[at + k])
+            phrases = numbered(phrases * len(self.vocabulary) + columns[k])[0]
+        _, places = numbered(phrases)
+        return rows(lang=self.lang_names.take(pa.array(self.langs[at][places])),
+                    **{name: self.vocabulary.take(pa.array(c[places])) for name, c in zip("xyz", columns)},
+                    n=np.bincount(phrases, minlength=len(places)))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for words in map(Words, text_blocks(batches)):
+        yield words.counts(np.arange(len(words.codes)), 1)
 
 
 def _count_pairs(frequent: MemberFilter) -> Callable:
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, texts in text_blocks(batches):
-            codes, vocabulary = coded_words(texts)
-            known = frequent.holds(combined(text_hashes([lang]), text_hashes(vocabulary)))
-            known[0] = False
-            both = known[codes[:-1]] & known[codes[1:]]
-            pairs, n = np.unique(codes[:-1][both] * len(vocabulary) + codes[1:][both], return_counts=True)
-            x, y = np.divmod(pairs, len(vocabulary))
-            yield pd.DataFrame({"lang": lang, "x": vocabulary[x], "y": vocabulary[y], "n": n})
-    return rows
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in map(Words, text_blocks(batches)):
+            often = frequent.holds(combined(words.lang_hashes, words.hashes))
+            yield words.counts(np.flatnonzero(words.joined & often[:-1] & often[1:]), 2)
+    return count
 
 
 def _count_triples(prefixes: MemberFilter, frequent: MemberFilter, leading: MemberFilter) -> Callable:
     """Counts of three-word phrases that extend a prefix of the frontier or end with a leading pair."""
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, texts in text_blocks(batches):
-            codes, vocabulary = coded_words(texts)
-            words = text_hashes(vocabulary)[codes]
-            keys = combined(text_hashes([lang]), words[:-1], words[1:])
-            inside = (codes[:-1] != 0) & (codes[1:] != 0)
-            often = frequent.holds(keys) & inside
-            wanted = often[:-1] & often[1:] & (prefixes.holds(keys[:-1]) | leading.holds(keys[1:]))
-            at = np.flatnonzero(wanted)
-            firsts, first = np.unique(codes[at] * len(vocabulary) + codes[at + 1], return_inverse=True)
-            triples, n = np.unique(first * len(vocabulary) + codes[at + 2], return_counts=True)
-            first, z = np.divmod(triples, len(vocabulary))
-            x, y = np.divmod(firsts[first], len(vocabulary))
-            yield pd.DataFrame({"lang": lang, "x": vocabulary[x], "y": vocabulary[y], "z": vocabulary[z], "n": n})
-    return rows
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in map(Words, text_blocks(batches)):
+            pairs = combined(words.lang_hashes[:-1], words.hashes[:-1], words.hashes[1:])
+            often = frequent.holds(pairs) & words.joined
+            wanted = often[:-1] & often[1:] & (prefixes.holds(pairs[:-1]) | leading.holds(pairs[1:]))
+            yield words.counts(np.flatnonzero(wanted), 3)
+    return count
 
 
 def _counts(texts: DataFrame, count: Callable, *words: str) -> DataFrame:
     schema = "".join(f"{c} string, " for c in ("lang", *words)) + "n long"
-    return texts.mapInPandas(count, schema).groupBy("lang", *words).agg(F.sum("n").alias("a"))
-
-
-def _filter(phrases: DataFrame, *words: str) -> MemberFilter:
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"key": combined(*(text_hashes(batch[c].to_numpy()) for c in batch.columns)).view(np.int64)})
-    return MemberFilter(phrases.select("lang", *words).mapInPandas(keys, "key long"), phrases.count())
+    return texts.mapInArrow(count, schema).groupBy("lang", *words).agg(F.sum("n").alias("a"))
 
 
 def per_million(a: str, b: str, left: str, right: str) -> Column:
@@ -136,12 +130,12 @@ def top_phrases(docs: DataFrame, limit: int = PHRASES, min_count: int = MIN_COUN
     words = save(_counts(texts, _count_words, "x"))
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
     often = words.where(F.col("a") >= min_count)
-    counted = _counts(texts, _count_pairs(_filter(often, "x")), "x", "y").where(F.col("a") >= min_count)
+    counted = _counts(texts, _count_pairs(member_filter(often.select("lang", "x"))), "x", "y").where(F.col("a") >= min_count)
     pairs = save(counted.join(often.select("lang", "x", F.col("a").alias("l")), ["lang", "x"])
                  .join(often.select("lang", F.col("x").alias("y"), F.col("a").alias("r")), ["lang", "y"])
                  .select("lang", "x", "y", "a", "l", "r", per_million("a", "a", "l", "r").alias("score"),
                          per_million("a", "1", "l", "1").alias("bound")))
-    frequent = _filter(pairs, "x", "y")
+    frequent = member_filter(pairs.select("lang", "x", "y"))
     heads = pairs.select("lang", "x", "y", F.col("a").alias("xy_count"), F.col("l").alias("x_count"))
     tails = pairs.select("lang", F.col("x").alias("y"), F.col("y").alias("z"), F.col("a").alias("yz_count"), F.col("r").alias("z_count"))
 
@@ -152,7 +146,7 @@ def top_phrases(docs: DataFrame, limit: int = PHRASES, min_count: int = MIN_COUN
         known = save(left.join(_frontier(left, width), "lang"))
         prefixes, leading = known.where("bound >= level"), known.where("score >= level")
         triples = save(_weakest_cut(
-            _counts(texts, _count_triples(_filter(prefixes, "x", "y"), frequent, _filter(leading, "x", "y")), "x", "y", "z")
+            _counts(texts, _count_triples(member_filter(prefixes.select("lang", "x", "y")), frequent, member_filter(leading.select("lang", "x", "y"))), "x", "y", "z")
             .where(F.col("a") >= min_count).join(heads, ["lang", "x", "y"]).join(tails, ["lang", "y", "z"])))
         covered = triples.select("lang", "x", "y", F.col("a").alias("longer")).union(
             triples.select("lang", "y", "z", "a")).groupBy("lang", "x", "y").agg(F.max("longer").alias("longer"))

@@ -12,97 +12,78 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpulse.llm.components import save
-from civicpulse.llm.member_filter import MemberFilter, combined, text_hashes
+from civicpulse.llm.member_filter import MemberFilter, combined, member_filter
+from civicpulse.llm.tokens import TextBytes, column_hashes, numbered, rows, text_blocks
 
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
 # Bytes of the first prefixes, and how many times longer those of each next level are.
 PREFIX_BYTES = 6
-GROWTH = 4
-# Characters of text that a task looks at together, and counts of terms that it compares together.
-BLOCK_CHARS = 4_000_000
+GROWTH = 8
+# Counts of terms that a task compares together.
 BLOCK_COUNTS = 200_000
 
-_UPPER = bytes(range(65, 91))
-_LETTERS = frozenset(_UPPER.lower()) | frozenset(range(128, 256))
-_PLAIN = bytes(b if b in _LETTERS else 32 for b in bytes.maketrans(_UPPER, _UPPER.lower()))
-
-
-def coded_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(codes, owners, vocabulary)``: every term in order, the text it stands in, and the terms by code."""
-    plain = "\n".join(t.encode("utf-8", "replace").translate(_PLAIN).decode() for t in texts)
-    codes, vocabulary = pd.factorize(np.array(["\n", "", *plain.replace("\n", " \n ").split(" ")], object))
-    codes = codes[codes != 1][1:]
-    ends = codes == 0
-    return codes[~ends], np.cumsum(ends)[~ends], vocabulary
-
-
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for _, rows in batch.groupby(batch["text"].str.len().cumsum() // BLOCK_CHARS):
-            yield rows
+_LETTER = np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
 
 
 def _count_prefixes(parents: MemberFilter | None, last: int, length: int) -> Callable:
-    """Documents of each language that hold a term with the prefix; a blank ends the prefixes that are whole terms."""
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in _blocks(batches):
-            codes, owners, vocabulary = coded_terms(block["text"].tolist())
-            whole = [term.encode() + b" " for term in vocabulary]
-            prefixes, names = pd.factorize(np.array([term[:length] for term in whole], object))
-            longer = np.array([len(term) > last for term in whole])
-            langs, lang_names = pd.factorize(block["lang"])
-            held = longer[codes]
+    """Documents of each language that hold a term with the prefix; ``whole`` marks prefixes that are the term itself."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches):
+            text = TextBytes(batch["text"], lower=True)
+            starts, ends, owners = text.words(_LETTER)
+            langs = batch["lang"].dictionary_encode()
+            lang_of = langs.indices.to_numpy().astype(np.int64)
             if parents is not None:
-                above = text_hashes([term[:last] for term in whole])
-                held &= parents.holds(combined(text_hashes(lang_names)[langs[owners]], above[codes]))
-            once = np.unique(owners[held] * len(names) + prefixes[codes[held]])
-            owner, prefix = np.divmod(once, len(names))
-            found, n = np.unique(langs[owner] * len(names) + prefix, return_counts=True)
-            lang, prefix = np.divmod(found, len(names))
-            yield pd.DataFrame({"lang": lang_names[lang], "prefix": names[prefix], "n": n})
-    return rows
-
-
-def _filter(members: DataFrame, column: str) -> MemberFilter:
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            lang, item = (text_hashes(batch[c].to_numpy()) for c in batch.columns)
-            yield pd.DataFrame({"key": combined(lang, item).view(np.int64)})
-    return MemberFilter(members.select("lang", column).mapInPandas(keys, "key long"), members.count())
+                above = text.hashes(starts, np.minimum(starts + last, ends))
+                held = (ends - starts >= last) & parents.holds(combined(column_hashes(langs.dictionary)[lang_of[owners]], above))
+                starts, ends, owners = starts[held], ends[held], owners[held]
+            whole, ends = ends - starts < length, np.minimum(ends, starts + length)
+            prefixes, places = numbered(text.hashes(starts, ends) ^ whole)
+            once = numbered(owners * len(places) + prefixes)[1]  # each prefix of a text counts once
+            items, found = numbered(lang_of[owners[once]] * len(places) + prefixes[once])
+            of = once[found]
+            yield rows(lang=langs.dictionary.take(pa.array(lang_of[owners[of]])),
+                       prefix=text.strings(starts[places], ends[places], pa.binary()).take(pa.array(prefixes[of])),
+                       whole=whole[of], n=np.bincount(items, minlength=len(found)))
+    return count
 
 
 def frequent_terms(texts: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``(lang, term)`` of the terms in at least ``min_documents`` rows of ``texts (lang, text)`` of a language."""
     parents, last, length, kept = None, 0, PREFIX_BYTES, []
     while True:
-        counted = texts.select("lang", "text").mapInPandas(
-            _count_prefixes(parents, last, length), "lang string, prefix binary, n long")
-        level = save(counted.groupBy("lang", "prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents))
-        whole = F.expr("right(hex(prefix), 2) = '20'")
-        kept.append(level.where(whole).select("lang", F.rtrim(F.col("prefix").cast("string")).alias("term")))
-        unfinished = level.where(~whole)
+        counted = texts.select("lang", "text").mapInArrow(
+            _count_prefixes(parents, last, length), "lang string, prefix binary, whole boolean, n long")
+        level = save(counted.groupBy("lang", "prefix", "whole").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents))
+        kept.append(level.where("whole").select("lang", F.col("prefix").cast("string").alias("term")))
+        unfinished = level.where("not whole").select("lang", "prefix")
         if unfinished.isEmpty():
             return reduce(DataFrame.union, kept)
-        parents, last, length = _filter(unfinished, "prefix"), length, length * GROWTH
+        parents, last, length = member_filter(unfinished), length, length * GROWTH
 
 
 def _count_terms(kept: MemberFilter) -> Callable:
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in _blocks(batches):
-            codes, owners, vocabulary = coded_terms(block["text"].tolist())
-            group = block.groupby(["lang", "source"], sort=False)
-            names, groups = group[["lang", "source"]].first().reset_index(drop=True), group.ngroup().to_numpy()
-            found, n = np.unique(groups[owners] * len(vocabulary) + codes, return_counts=True)
-            owner, code = np.divmod(found, len(vocabulary))
-            held = kept.holds(combined(text_hashes(names["lang"])[owner], text_hashes(vocabulary)[code]))
-            out = names.iloc[owner[held]].reset_index(drop=True)
-            yield out.assign(term=vocabulary[code[held]], n=n[held])
-    return rows
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches):
+            text = TextBytes(batch["text"], lower=True)
+            starts, ends, owners = text.words(_LETTER)
+            hashes, langs = text.hashes(starts, ends), column_hashes(batch["lang"])
+            held = kept.holds(combined(langs[owners], hashes))
+            owners, (terms, places) = owners[held], numbered(hashes[held])
+            groups, first = numbered(combined(langs, column_hashes(batch["source"])))
+            counted, found = numbered(groups[owners] * len(places) + terms)
+            group = pa.array(first[groups[owners[found]]])
+            yield rows(lang=batch["lang"].take(group), source=batch["source"].take(group),
+                       term=text.strings(starts[held][places], ends[held][places]).take(pa.array(terms[found])),
+                       n=np.bincount(counted, minlength=len(found)))
+    return count
 
 
 def _share(n: str) -> Column:
@@ -161,7 +142,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     """
     texts = docs.select(*[F.coalesce(docs[c], F.lit("")).alias(c) for c in ("lang", "source", "text")])
     kept = save(frequent_terms(texts, min_documents))
-    counts = save(texts.mapInPandas(_count_terms(_filter(kept, "term")), "lang string, source string, term string, n long")
+    counts = save(texts.mapInArrow(_count_terms(member_filter(kept)), "lang string, source string, term string, n long")
                   .groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).join(kept, ["lang", "term"], "left_semi"))
     sizes = kept.groupBy("lang").agg(F.count("*").alias("n_terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
@@ -178,12 +159,12 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     blocks = -(-counts.count() // BLOCK_COUNTS) or 1
     lacking = groups.select("lang", "source", F.lit(None).cast("string").alias("term"), _share("0").alias("p"),
                             F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    rows = shares.select("lang", "source", "term", "p", F.pmod(F.xxhash64("term"), F.lit(blocks)).cast("int").alias("block")).union(lacking)
+    placed = shares.select("lang", "source", "term", "p", F.pmod(F.xxhash64("term"), F.lit(blocks)).cast("int").alias("block")).union(lacking)
 
     def compare(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         return compare_sources(block).assign(lang=key[0])[["lang", "source", "item", "value"]]
 
-    pairs = rows.groupBy("lang", "block").applyInPandas(
+    pairs = placed.groupBy("lang", "block").applyInPandas(
         lambda key, block: compare(key, block), "lang string, source string, item string, value long").groupBy(
         "lang", "source", "item").agg(F.sum("value").alias("value")).select(
         "lang", "source", F.lit("pair").alias("part"), "item", "value")
