@@ -15,8 +15,8 @@ from civicpulse.functions.dates import date_text_problem, month_label, parse_iso
 from civicpulse.functions.numbers import percent_divided_first, percent_scaled_first
 from civicpulse.operators.ranking import count_rows, top_k, top_label
 from civicpulse.session import new_run_dir
-from civicpulse.sources.collections import Collection
 from civicpulse.sources.schemas import FIRE_CALLS
+from civicpulse.sources.stored_tables import StoredTable
 from civicpulse.sources.tables import read_table
 
 MEDIC = "MEDIC"
@@ -338,7 +338,7 @@ def call_date_quarantine_of(df: DataFrame) -> DataFrame:
 
 def call_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fire responses whose call date is missing, blank or not a date, written to their own table."""
-    table = Collection.create(spark, f"{new_run_dir(spark, 'quarantine')}/call_dates")
+    table = StoredTable(spark, f"{new_run_dir(spark, 'quarantine')}/call_dates")
     table.replace(call_date_quarantine_of(fire_calls(spark, data_dir)))
     return table.read()
 

@@ -14,7 +14,7 @@ responses by call date. Three loads exist for each:
   target already has and keeps the latest version of each new key. Safe to
   rerun after a half-finished append.
 
-The ``load_*`` functions run a load against a ``Collection``: stage the delta
+The ``load_*`` functions run a load against a ``StoredTable``: stage the delta
 (replacing the previous stage), append it in the collection's text layout and
 report the row count. Each ``*_ingest`` function does that for a collection
 adopted from a data folder, prints the count and returns the rows it appended
@@ -38,12 +38,12 @@ from civicpulse.operators.incremental import (
 )
 from civicpulse.operators.versions import latest_per_key, without_known_keys
 from civicpulse.session import new_run_dir
-from civicpulse.sources.collections import Collection
 from civicpulse.sources.schemas import (
     CALLS_SCHEMA, FIRE_CALLS, FIRE_CALLS_FEED, REQUEST_TIME_COLUMNS, REQUESTS_SCHEMA, SCHEMAS,
     SERVICE_REQUESTS, SERVICE_REQUESTS_FEED,
 )
-from civicpulse.sources.tables import read_table, table_path
+from civicpulse.sources.stored_tables import StoredTable
+from civicpulse.sources.tables import read_table
 
 DEFAULT_MAX_ROWS = 5000
 DEFAULT_LOOKBACK_DAYS = 7
@@ -146,7 +146,7 @@ def _loaded_rows(spark: SparkSession, data_dir: str, target: str, load: Callable
     report = load(spark, read_table(spark, data_dir, feed), adopt_collection(spark, data_dir, work, target),
                   f"{work}/staging", **options)
     print(f"{report.rows_appended} rows appended to {report.target}")
-    return Collection.create(spark, f"{work}/staging", SCHEMAS[feed]).read()
+    return StoredTable(spark, f"{work}/staging", SCHEMAS[feed]).read()
 
 
 def daily_request_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,97 +276,79 @@ class LoadReport:
     mark_after: object
 
 
-def stage_and_append(spark: SparkSession, delta: DataFrame, target: Collection,
-                     staging_path: str, as_stored: Callable[[DataFrame], DataFrame]) -> int:
-    """Materialise the delta as the stage at ``staging_path``, then append it to ``target``,
-    in the layout that ``as_stored`` gives it.
+def _load(spark: SparkSession, name: str, delta: DataFrame, target: StoredTable, staging_path: str, cursor: str,
+          before, before_append: Callable | None = None) -> LoadReport:
+    """Replace the stage at ``staging_path`` by the delta and append it to ``target`` in the collection's layout.
 
-    The stage is a collection whose content each run replaces by a commit, so
-    the previous stage stops being live without any file being deleted.
-    Staging computes the delta once, from one reading of feed and target; the
-    append then copies a fixed set of rows, so its count is exactly what was
-    staged. An empty delta appends nothing and succeeds.
+    Staging computes the delta once, from one reading of feed and target, so
+    what is appended, counted and reported are the same rows. ``before_append``
+    gets them and the mark first: what it stores is never behind the target,
+    and if the append fails, the next run starts from the same mark again.
     """
-    stage = Collection.create(spark, staging_path, delta.schema)
+    stage = StoredTable(spark, staging_path, delta.schema)
     stage.replace(delta)
-    return target.append(as_stored(stage.read()))
-
-
-def _mark_of(target: Collection, fallback) -> object:
-    """The collection's mark from its log when it tracks a cursor, else by scanning it."""
-    return target.mark() if target.cursor is not None else fallback(target.read())
-
-
-def load_new_requests(spark: SparkSession, feed: DataFrame, target: Collection,
-                      staging_path: str, max_rows: int | None = None) -> LoadReport:
-    """Append feed requests created after the collection's mark; report marks and count.
-
-    With a tracked cursor the marks before and after come from the commit
-    log, so the collection itself is never scanned: the daily cost is the
-    feed delta, not the collection's size.
-    """
-    before = _mark_of(target, request_mark)
-    rows_new = after_mark(feed, F.col("created_date"), before)
+    staged = stage.read()
+    if before_append:
+        before_append(staged, before)
+    target.append(AS_STORED[name](staged))
+    added = staged.agg(F.count(F.lit(1)).alias("rows"), F.max(cursor).alias("mark")).first()
+    return LoadReport(name, before, added["rows"], max((m for m in (before, added["mark"]) if m is not None), default=None))
+
+
+def load_new_requests(spark: SparkSession, feed: DataFrame, target: StoredTable, staging_path: str,
+                      max_rows: int | None = None, before_append: Callable | None = None) -> LoadReport:
+    """Append feed requests created after the collection's mark; report marks and count."""
+    before = request_mark(target.read())
+    delta = after_mark(feed, F.col("created_date"), before)
     if max_rows:
-        rows_new = whole_cursor_batch(rows_new, F.col("created_date"), max_rows)
-    rows = stage_and_append(spark, rows_new, target, staging_path, requests_as_stored)
-    return LoadReport(SERVICE_REQUESTS, before, rows, _mark_of(target, request_mark))
+        delta = whole_cursor_batch(delta, F.col("created_date"), max_rows)
+    return _load(spark, SERVICE_REQUESTS, delta, target, staging_path, "created_date", before, before_append)
 
 
-def load_new_calls(spark: SparkSession, feed: DataFrame, target: Collection,
-                   staging_path: str, max_rows: int | None = None) -> LoadReport:
+def load_new_calls(spark: SparkSession, feed: DataFrame, target: StoredTable, staging_path: str,
+                   max_rows: int | None = None, before_append: Callable | None = None) -> LoadReport:
     """Append feed responses dated after the collection's mark; report marks and count."""
-    before = _mark_of(target, call_mark)
-    rows_new = after_mark(feed, F.col("call_date"), before)
+    before = call_mark(target.read())
+    delta = after_mark(feed, F.col("call_date"), before)
     if max_rows:
-        rows_new = whole_cursor_batch(rows_new, F.col("call_date"), max_rows)
-    rows = stage_and_append(spark, rows_new, target, staging_path, calls_as_stored)
-    return LoadReport(FIRE_CALLS, before, rows, _mark_of(target, call_mark))
+        delta = whole_cursor_batch(delta, F.col("call_date"), max_rows)
+    return _load(spark, FIRE_CALLS, delta, target, staging_path, "call_date", before, before_append)
 
 
-def load_unseen_requests(spark: SparkSession, feed: DataFrame, target: Collection,
-                         staging_path: str,
+def load_unseen_requests(spark: SparkSession, feed: DataFrame, target: StoredTable, staging_path: str,
                          lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> LoadReport:
     """Append the requests the collection lacks; a rerun after a partial append adds the rest."""
-    before = _mark_of(target, request_mark)
+    before = request_mark(target.read())
     delta = unseen_requests(feed, target.read(), lookback_days, before)
-    rows = stage_and_append(spark, delta, target, staging_path, requests_as_stored)
-    return LoadReport(SERVICE_REQUESTS, before, rows, _mark_of(target, request_mark))
+    return _load(spark, SERVICE_REQUESTS, delta, target, staging_path, "created_date", before)
 
 
-def load_unseen_calls(spark: SparkSession, feed: DataFrame, target: Collection,
-                      staging_path: str, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> LoadReport:
+def load_unseen_calls(spark: SparkSession, feed: DataFrame, target: StoredTable, staging_path: str,
+                      lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> LoadReport:
     """Append the responses the collection lacks; a rerun after a partial append adds the rest."""
-    before = _mark_of(target, call_mark)
+    before = call_mark(target.read())
     delta = unseen_calls(feed, target.read(), lookback_days, before)
-    rows = stage_and_append(spark, delta, target, staging_path, calls_as_stored)
-    return LoadReport(FIRE_CALLS, before, rows, _mark_of(target, call_mark))
-
+    return _load(spark, FIRE_CALLS, delta, target, staging_path, "call_date", before)
 
-def adopt_collection(spark: SparkSession, data_dir: str, root: str, name: str) -> Collection:
-    """A collection under ``root`` whose first segment is the data folder's table, uncopied.
 
-    It tracks its load cursor (creation time, call date), so later loads read
-    the mark from the commit log.
-    """
-    cursor = parse_text_time("created_date") if name == SERVICE_REQUESTS else parse_iso_date("call_date")
-    return Collection.create(spark, f"{root}/{name}", SCHEMAS[name], table_path(data_dir, name), cursor)
+def adopt_collection(spark: SparkSession, data_dir: str, root: str, name: str) -> StoredTable:
+    """The data folder's table, uncopied, with room for appended rows under ``root``."""
+    return StoredTable(spark, f"{root}/{name}", SCHEMAS[name], base=read_table(spark, data_dir, name))
 
 
-def adopt_collections(spark: SparkSession, data_dir: str, root: str) -> dict[str, Collection]:
+def adopt_collections(spark: SparkSession, data_dir: str, root: str) -> dict[str, StoredTable]:
     """Both fed collections of a data folder, adopted under ``root``."""
     return {name: adopt_collection(spark, data_dir, root, name) for name in FEEDS}
 
 
-def run_daily_ingest(spark: SparkSession, data_dir: str, collections: dict[str, Collection],
+DAILY_LOADS = {SERVICE_REQUESTS: load_new_requests, FIRE_CALLS: load_new_calls}
+
+
+def run_daily_ingest(spark: SparkSession, data_dir: str, collections: dict[str, StoredTable],
                      work_dir: str) -> list[LoadReport]:
     """The daily entry point: load new requests and new fire responses from their feeds."""
-    return [
-        load_new_requests(spark, read_table(spark, data_dir, SERVICE_REQUESTS_FEED),
-                          collections[SERVICE_REQUESTS], f"{work_dir}/staging/{SERVICE_REQUESTS}"),
-        load_new_calls(spark, read_table(spark, data_dir, FIRE_CALLS_FEED),
-                       collections[FIRE_CALLS], f"{work_dir}/staging/{FIRE_CALLS}"),
-    ]
+    return [load(spark, read_table(spark, data_dir, FEEDS[name]), collections[name], f"{work_dir}/staging/{name}")
+            for name, load in DAILY_LOADS.items()]
 
 
 def daily_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from civicpulse.operators import forecast as models
 from civicpulse.operators.series import monthly_counts
 from civicpulse.plans import calls, incidents, requests
 from civicpulse.session import new_run_dir
-from civicpulse.sources.collections import Collection
 from civicpulse.sources.sinks import combine_reports, require_non_null
+from civicpulse.sources.stored_tables import StoredTable
 
 INCIDENT_REPORTS = "incident_reports"
 MEDIC_FORECAST = "medic_forecast"
@@ -35,9 +35,9 @@ INCIDENT_REPORT_COLUMNS = (
 )
 
 
-def result_table(spark: SparkSession, warehouse: str, name: str) -> Collection:
+def result_table(spark: SparkSession, warehouse: str, name: str) -> StoredTable:
     """The result table ``name`` in a warehouse folder (created on first use)."""
-    return Collection.create(spark, f"{warehouse.rstrip('/')}/{name}")
+    return StoredTable(spark, f"{warehouse.rstrip('/')}/{name}")
 
 
 # ---------------------------------------------------------------------------

@@ -6,12 +6,14 @@ depend on input order or partitioning. Only rows of repeated keys are ranked,
 by one aggregate with map-side combining: a key repeated millions of times
 costs one partial row per task before the shuffle.
 
-The named merges and de-duplications run against a collection adopted from the
-data folder and return what it holds afterwards.
+The named merges and de-duplications keep a table with one row per key, partitioned
+by a hash of it: a merge reads and rewrites only the partitions of its keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,16 +21,16 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions.dates import parse_text_time
 from civicpulse.operators.incremental import cursor_literal
-from civicpulse.operators.versions import latest_in_table, row_digest, without_known_keys
-from civicpulse.plans.ingest import (
-    adopt_collection, call_mark, request_mark, requests_as_stored,
+from civicpulse.operators.versions import (
+    key_side, latest_in_table, latest_per_key, row_digest, without_known_keys,
 )
+from civicpulse.plans.ingest import call_mark, calls_as_stored, request_mark
 from civicpulse.session import new_run_dir
-from civicpulse.sources.collections import Collection
 from civicpulse.sources.schemas import (
     CALLS_SCHEMA, FIRE_CALLS, FIRE_CALLS_FEED, POLICE_INCIDENTS, REQUEST_TIME_COLUMNS,
-    REQUESTS_FEED_SCHEMA, SERVICE_REQUESTS, SERVICE_REQUESTS_FEED,
+    REQUESTS_FEED_SCHEMA, SCHEMAS, SERVICE_REQUESTS, SERVICE_REQUESTS_FEED,
 )
+from civicpulse.sources.stored_tables import StoredTable, key_part
 from civicpulse.sources.tables import read_table
 
 
@@ -36,10 +38,6 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
 
-def _adopted(spark: SparkSession, data_dir: str, name: str) -> Collection:
-    return adopt_collection(spark, data_dir, new_run_dir(spark, f"{name}-upkeep"), name)
-
-
 # ---------------------------------------------------------------------------
 # Merges of the feeds
 # ---------------------------------------------------------------------------
@@ -50,51 +48,90 @@ def typed_requests(collection: DataFrame) -> DataFrame:
         .select(*REQUESTS_FEED_SCHEMA.fieldNames())
 
 
-def merge_requests(collection: DataFrame, feed: DataFrame) -> DataFrame:
-    """One row per unique_key over collection and feed, in its latest version.
+@dataclass(frozen=True)
+class Merge:
+    """How a feed is merged into its collection: key, version time, and both sides' rows.
 
-    Latest means greatest ``updated_date`` (null lowest), then
-    ``data_loaded_at``, then a feed row over a collection row. Times come out
-    typed. Merging the same feed again changes nothing.
+    The latest version of a key has the greatest ``version`` time (null lowest), then the
+    greatest ``data_loaded_at``; of equal ones a delivered row wins over a held one.
     """
-    rows = typed_requests(collection).withColumn("_feed", F.lit(0)).unionByName(
-        feed.select(*REQUESTS_FEED_SCHEMA.fieldNames()).withColumn("_feed", F.lit(1)))
-    merged = latest_in_table(rows, "unique_key", ["updated_date", "data_loaded_at", "_feed"])
-    return merged.drop("_feed")
 
+    feed: str
+    key: str
+    version: str
+    held: Callable[[DataFrame], DataFrame]
+    delivered: Callable[[DataFrame], DataFrame]
+
+    @property
+    def order(self) -> list[str]:
+        return [self.version, "data_loaded_at", "_feed"]
+
+    def table(self, spark: SparkSession, root: str, name: str) -> StoredTable:
+        """The merged table of collection ``name``, with a flag for rows from the feed."""
+        schema = self.held(spark.createDataFrame([], SCHEMAS[name])).withColumn("_feed", F.lit(0)).schema
+        return StoredTable(spark, root, schema, key_part(self.key))
+
+
+MERGES = {
+    FIRE_CALLS: Merge(FIRE_CALLS_FEED, "row_id", "data_as_of",
+                      lambda rows: rows.select(*CALLS_SCHEMA.fieldNames()), calls_as_stored),
+    SERVICE_REQUESTS: Merge(SERVICE_REQUESTS_FEED, "unique_key", "updated_date", typed_requests,
+                            lambda rows: rows.select(*REQUESTS_FEED_SCHEMA.fieldNames())),
+}
 
-def request_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request collection merged with the request feed, one row per request."""
-    target = _adopted(spark, data_dir, SERVICE_REQUESTS)
-    upsert_request_collection(target, read_table(spark, data_dir, SERVICE_REQUESTS_FEED))
-    return typed_requests(target.read())
 
+def open_merged(spark: SparkSession, data_dir: str, root: str, name: str) -> StoredTable:
+    """The merged table of a collection below ``root``; a new one starts with the collection's latest rows."""
+    rule = MERGES[name]
+    table = rule.table(spark, root, name)
+    if not table.exists():
+        held = rule.held(read_table(spark, data_dir, name)).withColumn("_feed", F.lit(0))
+        table.replace(latest_in_table(held, rule.key, rule.order))
+    return table
 
-def merge_calls(collection: DataFrame, feed: DataFrame) -> DataFrame:
-    """One row per row_id over collection and feed, in its latest version.
 
-    Latest means greatest ``data_as_of`` (null lowest), then
-    ``data_loaded_at``, then a feed row over a collection row. Feed call dates
-    become ``yyyy-MM-dd`` text; collection text stays as it is.
+def merge_rows(table: StoredTable, delivered: DataFrame, rule: Merge) -> None:
+    """Bring the keys of ``delivered`` up to date in ``table``; merging the same rows again changes nothing.
+
+    Only the partitions that hold these keys are read and rewritten, and in
+    them only rows of these keys are ranked.
     """
-    cols = CALLS_SCHEMA.fieldNames()
-    feed_rows = feed.withColumn("call_date", F.date_format("call_date", "yyyy-MM-dd")).select(*cols)
-    rows = collection.select(*cols).withColumn("_feed", F.lit(0)).unionByName(
-        feed_rows.withColumn("_feed", F.lit(1)))
-    return latest_in_table(rows, "row_id", ["data_as_of", "data_loaded_at", "_feed"]).drop("_feed")
+    incoming = rule.delivered(delivered).withColumn("_feed", F.lit(1))
+    parts = table.parts_of(incoming)
+    held = table.read(parts)
+    keys = key_side(incoming, rule.key).withColumnRenamed(rule.key, "_key")
+    same = held[rule.key].eqNullSafe(keys["_key"])
+    touched = held.join(keys, same, "left_semi").unionByName(incoming)
+    table.replace(held.join(keys, same, "left_anti").unionByName(latest_per_key(touched, rule.key, rule.order)), parts)
+
+
+def _upserted(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    table = open_merged(spark, data_dir, new_run_dir(spark, f"{name}-merge"), name)
+    merge_rows(table, read_table(spark, data_dir, MERGES[name].feed), MERGES[name])
+    return table.read().drop("_feed")
+
+
+def request_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request collection merged with the request feed, one row per request, times typed."""
+    return _upserted(spark, data_dir, SERVICE_REQUESTS)
 
 
 def call_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response collection merged with the response feed, one row per unit response."""
-    target = _adopted(spark, data_dir, FIRE_CALLS)
-    upsert_call_collection(target, read_table(spark, data_dir, FIRE_CALLS_FEED))
-    return target.read()
+    return _upserted(spark, data_dir, FIRE_CALLS)
 
 
 # ---------------------------------------------------------------------------
 # De-duplication of the collections
 # ---------------------------------------------------------------------------
 
+def _deduplicated(spark: SparkSession, data_dir: str, name: str, key: str,
+                  dedup: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    table = StoredTable(spark, new_run_dir(spark, f"{name}-dedup"), SCHEMAS[name], key_part(key))
+    table.replace(dedup(read_table(spark, data_dir, name)))
+    return table.read()
+
+
 def dedup_requests(collection: DataFrame) -> DataFrame:
     """One row per unique_key, columns unchanged: latest readable updated_date, then data_loaded_at."""
     return latest_in_table(collection, "unique_key",
@@ -103,9 +140,7 @@ def dedup_requests(collection: DataFrame) -> DataFrame:
 
 def request_collection_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request collection with one row per request."""
-    target = _adopted(spark, data_dir, SERVICE_REQUESTS)
-    dedup_request_collection(target)
-    return target.read()
+    return _deduplicated(spark, data_dir, SERVICE_REQUESTS, "unique_key", dedup_requests)
 
 
 def dedup_calls(collection: DataFrame) -> DataFrame:
@@ -115,9 +150,7 @@ def dedup_calls(collection: DataFrame) -> DataFrame:
 
 def call_collection_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response collection with one row per unit response."""
-    target = _adopted(spark, data_dir, FIRE_CALLS)
-    dedup_call_collection(target)
-    return target.read()
+    return _deduplicated(spark, data_dir, FIRE_CALLS, "row_id", dedup_calls)
 
 
 def _whole_row_order(names: list[str]) -> str:
@@ -346,32 +379,3 @@ FROM (SELECT unique_key, CAST(count(*) AS BIGINT) AS copies FROM service_request
 JOIN (SELECT unique_key, CAST(count(*) AS BIGINT) AS versions
       FROM (SELECT DISTINCT * FROM service_requests) GROUP BY 1) USING (unique_key)
 """
-
-
-# ---------------------------------------------------------------------------
-# Applying merges and de-duplication to a stored collection
-# ---------------------------------------------------------------------------
-
-def upsert_request_collection(collection: Collection, feed: DataFrame) -> int:
-    """Replace the request collection by its merge with ``feed``; returns its new row count.
-
-    The merged rows go back in the collection's text layout. The swap is one
-    commit, so readers see the old or the new collection, and rerunning with
-    the same feed gives the same content.
-    """
-    return collection.replace(requests_as_stored(merge_requests(collection.read(), feed)))
-
-
-def upsert_call_collection(collection: Collection, feed: DataFrame) -> int:
-    """Replace the response collection by its merge with ``feed``; returns its new row count."""
-    return collection.replace(merge_calls(collection.read(), feed))
-
-
-def dedup_request_collection(collection: Collection) -> int:
-    """Replace the request collection by one row per request; returns its new row count."""
-    return collection.replace(dedup_requests(collection.read()))
-
-
-def dedup_call_collection(collection: Collection) -> int:
-    """Replace the response collection by one row per unit response; returns its new row count."""
-    return collection.replace(dedup_calls(collection.read()))

@@ -1,90 +1,99 @@
-"""Stored reports kept up to date after the daily load.
+"""Stored reports kept up to date after the daily load, from stored counts.
 
-Only the months and years that received rows are computed again, over the
-whole grown collections; the stored rows of all other periods stay.
+Both reports rank labels by their rows in a period. Each load adds the counts of
+its own rows to a table of counts, so a refresh reads the new rows and
+the counts of the periods they fall in, and never the collections again.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicpulse.functions.numbers import percent_divided_first
 from civicpulse.functions.text import prefix
+from civicpulse.operators.ranking import count_rows, top_label
 from civicpulse.plans import calls, ingest, requests
 from civicpulse.session import new_run_dir
-from civicpulse.sources.collections import Collection
-from civicpulse.sources.schemas import FIRE_CALLS, SCHEMAS, SERVICE_REQUESTS
+from civicpulse.sources.schemas import FIRE_CALLS, SERVICE_REQUESTS
+from civicpulse.sources.stored_tables import StoredTable
+from civicpulse.sources.tables import read_table
 
 TOP_CALL_TYPE = "monthly_top_call_type"
 TOP_CATEGORY = "yearly_top_request_category"
-REPORT_SCHEMA = "report string, period string, label string, count bigint, percentage double"
 
 
-def call_type_rows(responses: DataFrame) -> DataFrame:
-    """The monthly top call types in the layout of the stored reports."""
-    month = F.format_string("%04d-%02d", "year", "month")
-    return calls.monthly_top_call_type_of(responses).select(
-        F.lit(TOP_CALL_TYPE).alias("report"), month.alias("period"), F.col("top_call_type").alias("label"),
-        F.col("top_call_type_count").alias("count"), "percentage")
+def call_type_counts(responses: DataFrame) -> DataFrame:
+    """Responses per month of a readable call date from 2018, and call type."""
+    dated = calls.with_valid_call_date(responses.where(F.col("call_date") >= F.lit(calls.TOP_CALL_TYPE_SINCE)))
+    return count_rows(dated, [F.lit(TOP_CALL_TYPE).alias("report"), F.date_format("call_day", "yyyy-MM").alias("period"),
+                              F.col("call_type").alias("label")])
+
 
+def category_counts(service_requests: DataFrame) -> DataFrame:
+    """Requests per creation year and category."""
+    dated = service_requests.where(F.col("created_date").isNotNull())
+    return count_rows(dated, [F.lit(TOP_CATEGORY).alias("report"), prefix("created_date", 4).alias("period"),
+                              F.col("category").alias("label")])
 
-def category_rows(service_requests: DataFrame) -> DataFrame:
-    """The yearly top request categories in the layout of the stored reports."""
-    return requests.yearly_top_request_category_of(service_requests).select(
-        F.lit(TOP_CATEGORY).alias("report"), F.col("year").alias("period"),
-        F.col("category").alias("label"), "count", "percentage")
 
+COUNTS = {FIRE_CALLS: call_type_counts, SERVICE_REQUESTS: category_counts}
 
-# Report of each collection: its name, its rows, and the time column whose first
-# characters are the period.
-REPORTS = {
-    FIRE_CALLS: (TOP_CALL_TYPE, call_type_rows, ("call_date", 7)),
-    SERVICE_REQUESTS: (TOP_CATEGORY, category_rows, ("created_date", 4)),
-}
 
+def top_labels(counts: DataFrame) -> DataFrame:
+    """The leading label of each report and period, its count and its percentage of the period's rows."""
+    summed = counts.groupBy("report", "period", "label").agg(F.sum("count").alias("count"))
+    return top_label(summed, ["report", "period"], "label").select(
+        "report", "period", "label", "count", percent_divided_first("count", "total_count").alias("percentage"))
 
-def _state(collections: dict[str, Collection]) -> str:
-    """Names the content of the collections: their newest segments."""
-    return " ".join(collections[name].segments()[-1] for name in REPORTS)
 
+def _table(spark: SparkSession, root: str, columns: str, part: Column) -> StoredTable:
+    return StoredTable(spark, root, spark.createDataFrame([], columns).schema, part)
 
-def refresh_reports(spark: SparkSession, data_dir: str, collections: dict[str, Collection],
-                    stored: Collection, work: str) -> DataFrame:
-    """Run the daily load, replace the touched periods in ``stored`` and return their rows.
 
-    Every commit of ``stored`` is tagged with the state of the collections it
-    covers. If it lacks the state before this load, because it is new or an
-    earlier run stopped after loading, all periods are computed.
+class StoredReports:
+    """The reports kept below ``root``, and the counts of every load that they rest on.
+
+    The collections must grow by ``refresh`` alone: rows that another load
+    appends are not counted.
     """
-    current = stored.has_tag(_state(collections))
-    appended = sum(r.rows_appended for r in ingest.run_daily_ingest(spark, data_dir, collections, work))
-    touched, fresh = [], []
-    for name, (report, rows_of, (time, length)) in REPORTS.items():
-        period = prefix(time, length)
-        staged = Collection.create(spark, f"{work}/staging/{name}", SCHEMAS[ingest.FEEDS[name]]).read()
-        periods = ingest.AS_STORED[name](staged).select(period.alias("period")).distinct()
-        grown = collections[name].read()
-        if current:
-            grown = grown.withColumn("period", period).join(periods, "period", "left_semi").drop("period")
-        touched.append(periods.withColumn("report", F.lit(report)))
-        fresh.append(rows_of(grown))
-    periods = reduce(DataFrame.unionByName, touched)
-    if appended or not current:
-        rows = reduce(DataFrame.unionByName, fresh)
-        if current:
-            rows = stored.read().join(periods, ["report", "period"], "left_anti").unionByName(rows)
-        stored.replace(rows, _state(collections))
-    return stored.read().join(periods, ["report", "period"], "left_semi")
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.counts = _table(spark, f"{root}/counts", "load string, report string, period string, label string, count bigint", F.col("load"))
+        self.reports = _table(spark, f"{root}/reports", "report string, period string, label string, count bigint, percentage double",
+                              F.concat_ws(" ", "report", "period"))
+
+    def _count(self, load: str, counts: DataFrame) -> None:
+        """Store the counts of one load; storing them again changes nothing."""
+        self.counts.replace(counts.withColumn("load", F.lit(load)), [load])
+
+    def refresh(self, spark: SparkSession, data_dir: str, collections: dict[str, StoredTable], work: str) -> DataFrame:
+        """Run the daily load and bring the periods that received rows up to date; returns their report rows."""
+        loads = []
+        for name, count in COUNTS.items():
+            first = f"{name} before the first load"
+            if first not in self.counts.parts_of(self.counts.read()):
+                self._count(first, count(collections[name].read()))
+
+            def add(staged: DataFrame, mark, name: str = name, count=count) -> None:
+                loads.append(f"{name} after {mark}")
+                self._count(loads[-1], count(ingest.AS_STORED[name](staged)))
+
+            ingest.DAILY_LOADS[name](spark, read_table(spark, data_dir, ingest.FEEDS[name]), collections[name],
+                                     f"{work}/staging/{name}", before_append=add)
+        periods = self.counts.read(loads).select("report", "period").distinct()
+        touched = self.reports.parts_of(periods)
+        if self.reports.exists():
+            self.reports.replace(top_labels(self.counts.read().join(periods, ["report", "period"], "left_semi")), touched)
+        else:
+            self.reports.replace(top_labels(self.counts.read()))
+        return self.reports.read(touched)
 
 
 def daily_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows of the months and years that the daily load of ``data_dir`` touches."""
     work = new_run_dir(spark, "report-refresh")
-    stored = Collection.create(spark, f"{work}/reports", spark.createDataFrame([], REPORT_SCHEMA).schema)
-    return refresh_reports(spark, data_dir, ingest.adopt_collections(spark, data_dir, work), stored, work) \
-        .select("report", "period", "label", "count", "percentage")
+    return StoredReports(spark, work).refresh(spark, data_dir, ingest.adopt_collections(spark, data_dir, work), work)
 
 
 DAILY_REPORT_REFRESH_SQL = f"""

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from civicpulse.functions.dates import parse_iso_date, parse_text_time
 from civicpulse.operators.versions import distinct_in_table
 from civicpulse.session import new_run_dir
-from civicpulse.sources.collections import Collection
 from civicpulse.sources.schemas import (
     FIRE_CALLS, POLICE_INCIDENTS, REQUEST_TIME_COLUMNS, SERVICE_REQUESTS,
 )
+from civicpulse.sources.stored_tables import StoredTable
 from civicpulse.sources.tables import read_table
 
 # Per collection: its event time, and how its text times are read.
@@ -27,8 +27,8 @@ TYPED_COLUMNS: dict[str, tuple[str, dict]] = {
 }
 
 
-def build_typed_table(rows: DataFrame, event_time: str, parsers: dict, typed: Collection,
-                      quarantine: Collection) -> tuple[int, int]:
+def build_typed_table(rows: DataFrame, event_time: str, parsers: dict, typed: StoredTable,
+                      quarantine: StoredTable) -> tuple[int, int]:
     """Write the distinct ``rows`` to ``typed``, those without a readable event time to ``quarantine``.
 
     Returns how many went to each. Other times that cannot be read become null.
@@ -47,8 +47,8 @@ def run_typed_tables_build(spark: SparkSession, data_dir: str, warehouse: str) -
         rows = read_table(spark, data_dir, name)
         read = rows.count()
         written, quarantined = build_typed_table(
-            rows, event_time, parsers, Collection.create(spark, f"{warehouse}/{name}"),
-            Collection.create(spark, f"{warehouse}/{name}_quarantine"))
+            rows, event_time, parsers, StoredTable(spark, f"{warehouse}/{name}"),
+            StoredTable(spark, f"{warehouse}/{name}_quarantine"))
         report.append((name, read, read - written - quarantined, quarantined, written))
     return report
 

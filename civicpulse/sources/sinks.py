@@ -17,8 +17,8 @@ def write_observed(df: DataFrame, path: str, metrics: dict[str, Column] | None =
     The metrics are computed by an observation during the write itself, so
     the input is computed once and only the aggregates reach the driver. By
     default an existing ``path`` is an error rather than replaced; tables
-    that must be replaced are ``Collection`` objects, which swap content by
-    a commit instead of deleting files.
+    that must be replaced are ``StoredTable`` objects, which overwrite their own
+    partitions only.
     """
     obs = Observation(f"write-{uuid.uuid4().hex[:8]}")
     exprs = [F.count(F.lit(1)).alias("rows")]

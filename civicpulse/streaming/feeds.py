@@ -6,46 +6,32 @@ stopped) and runs with ``availableNow``: it processes everything present and
 stops, which is how a scheduled job drives a stream; a long-running service
 uses a processing-time trigger instead.
 
-Exactly-once results come from two mechanisms:
-
-* the Parquet file sink commits each micro-batch in its own log, so the
-  plain loads deliver every distinct feed row once across restarts;
-* maintained tables are written from ``foreachBatch`` as atomic collection
-  commits tagged with the stream's id and the batch's, so a replayed batch
-  finds its commit and changes nothing.
+Every stream writes from ``foreachBatch`` to stored tables, in steps that change
+nothing when they are run again, so a replayed micro-batch is harmless. The
+streams keep no state of their own: whether a row came before is looked up in
+the one partition of the table that could hold it. A copy is recognised however late it
+comes, and a stream that runs for years needs no more memory than on its first day.
 
 The named streams take a ``work`` folder: a run with the folder of an earlier
 one resumes where that stopped. Without one they start anew.
-
-No watermark drops rows: every feed row, however late, is counted. The
-de-duplication state therefore grows with the distinct rows seen; the
-session enables the RocksDB state store, which keeps that state on local
-disk and in checkpoints instead of the executor heap.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from civicpulse.functions.dates import hour_start, month_label
 from civicpulse.operators.ranking import top_label
-from civicpulse.operators.versions import key_side, latest_in_table, latest_per_key
-from civicpulse.plans.ingest import calls_as_stored
 from civicpulse.plans.maintenance import (
-    REQUEST_STATUS_UPSERT_SQL, REQUEST_TEXT_TIME, typed_requests,
+    MERGES, REQUEST_STATUS_UPSERT_SQL, REQUEST_TEXT_TIME, Merge, merge_rows, open_merged,
 )
 from civicpulse.session import new_run_dir
-from civicpulse.sources.collections import Collection
-from civicpulse.sources.schemas import (
-    CALLS_SCHEMA, FIRE_CALLS, FIRE_CALLS_FEED, REQUESTS_FEED_SCHEMA, SCHEMAS, SERVICE_REQUESTS,
-    SERVICE_REQUESTS_FEED,
-)
+from civicpulse.sources.schemas import FIRE_CALLS_FEED, SCHEMAS, SERVICE_REQUESTS, SERVICE_REQUESTS_FEED
+from civicpulse.sources.stored_tables import StoredTable
 from civicpulse.sources.tables import read_table
 
 MEDIC = "MEDIC"
@@ -77,16 +63,6 @@ def read_feed_stream(spark: SparkSession, source: str, table: str,
     return reader.parquet(source)
 
 
-def batch_tag(batch: DataFrame, batch_id: int) -> str:
-    """Name of a micro-batch, unique across streams.
-
-    The stream's id is kept in its checkpoint, so a restart names a replayed
-    batch as before, and a new checkpoint never repeats another one's names.
-    """
-    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{stream}-{batch_id}"
-
-
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -97,27 +73,27 @@ def _run(query: StreamingQuery) -> None:
 # Loads: every distinct feed row exactly once
 # ---------------------------------------------------------------------------
 
-def start_distinct_load(feed: DataFrame, sink_path: str, checkpoint: str,
-                        copy_key: list[str] | None = None) -> StreamingQuery:
-    """Append each distinct feed row to a Parquet sink exactly once.
+def distinct_rows_table(spark: SparkSession, root: str, table: str) -> StoredTable:
+    """The distinct rows of a feed, partitioned by the day they arrived. Copies arrived at the same time."""
+    return StoredTable(spark, root, SCHEMAS[table], F.to_date("data_loaded_at"))
 
-    Rows equal in every column are one row; versions that differ in any
-    column are all kept. ``copy_key`` names columns whose equality already
-    implies a copy, which keeps the de-duplication state small. The state
-    remembers every row ever seen, so a copy is caught however late it comes.
-    """
-    distinct = feed.dropDuplicates(copy_key) if copy_key else feed.dropDuplicates()
-    return (distinct.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-            .start(sink_path))
+
+def start(feed: DataFrame, checkpoint: str, update: Callable[[DataFrame], object]) -> StreamingQuery:
+    """Run ``update`` on every micro-batch that is there; each batch is computed once."""
+    def step(batch: DataFrame, _: int) -> None:
+        batch.persist()
+        update(batch)
+        batch.unpersist()
+    return feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step).trigger(availableNow=True).start()
 
 
 def run_distinct_load(spark: SparkSession, source: str, table: str, sink_path: str,
                       checkpoint: str) -> DataFrame:
-    """Process all available feed files into the sink; returns the sink's content."""
-    _run(start_distinct_load(read_feed_stream(spark, source, table),
-                             sink_path, checkpoint, FEED_COPY_KEYS.get(table)))
-    return spark.read.schema(SCHEMAS[table]).parquet(sink_path)
+    """Add each distinct row of all available feed files to the sink once; returns the sink's content."""
+    sink = distinct_rows_table(spark, sink_path, table)
+    _run(start(read_feed_stream(spark, source, table), checkpoint,
+               lambda batch: sink.append_new(batch, FEED_COPY_KEYS[table])))
+    return sink.read()
 
 
 def _stream_load(spark: SparkSession, data_dir: str, table: str, work: str | None) -> DataFrame:
@@ -145,55 +121,58 @@ CALL_STREAM_LOAD_SQL = DISTINCT_ROWS_TEMPLATE.format(table=FIRE_CALLS_FEED)
 # Maintained aggregates
 # ---------------------------------------------------------------------------
 
-def replace_per_batch(table: Collection) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer replacing ``table`` with each batch, once per batch id."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch, batch_id)
-        if not table.has_tag(tag):
-            table.replace(batch, tag)
-    return write
-
+def keep_summary(facts: StoredTable, result: StoredTable, narrow: Callable[[DataFrame], DataFrame],
+                 summarise: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], None]:
+    """A micro-batch step: store the batch's new facts, then summarise the periods it touched again.
 
-def start_complete_aggregate(aggregate: DataFrame, table: Collection,
-                             checkpoint: str) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate's full result (complete mode)."""
-    return (aggregate.writeStream.outputMode("complete")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(replace_per_batch(table)).trigger(availableNow=True).start())
+    ``facts`` holds distinct narrow rows and ``result`` their summary, both
+    partitioned by the same period, so the other periods are neither read nor written.
+    """
+    def update(batch: DataFrame) -> None:
+        rows = narrow(batch)
+        periods = facts.parts_of(rows)
+        facts.append_new(rows)
+        result.replace(summarise(facts.read(periods)), periods)
+    return update
 
 
-def monthly_medic_counts_stream(feed: DataFrame) -> DataFrame:
-    """Distinct medic responses reaching a hospital per ``yyyy-MM`` of hospital arrival."""
+def medic_arrivals(feed: DataFrame) -> DataFrame:
+    """One narrow row for each medic response that reached a hospital."""
     kept = feed.where((F.col("unit_type") == MEDIC) & F.col("hospital_timestamp").isNotNull())
-    return kept.dropDuplicates(FEED_COPY_KEYS[FIRE_CALLS_FEED]).groupBy(
-        month_label("hospital_timestamp").alias("month_year")).agg(
-        F.count(F.lit(1)).alias("count"))
-
-
-def hourly_call_counts_stream(feed: DataFrame) -> DataFrame:
-    """Distinct row ids per whole clock hour of receipt and raw call type."""
-    timed = feed.where(F.col("received_timestamp").isNotNull()).select(
-        hour_start("received_timestamp").alias("window_start"), "call_type", "row_id")
-    counts = timed.dropDuplicates(["window_start", "call_type", "row_id"]) \
-        .groupBy("window_start", "call_type").agg(F.count(F.lit(1)).alias("responses"))
-    return counts.select("window_start",
-                         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+    return kept.select(month_label("hospital_timestamp").alias("month_year"), *FEED_COPY_KEYS[FIRE_CALLS_FEED]).distinct()
+
+
+def monthly_counts(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("month_year").agg(F.count(F.lit(1)).alias("count"))
+
+
+def hourly_responses(feed: DataFrame) -> DataFrame:
+    """The row ids of each clock hour of receipt and raw call type."""
+    return feed.where(F.col("received_timestamp").isNotNull()).select(
+        hour_start("received_timestamp").alias("window_start"), "call_type", "row_id").distinct()
+
+
+def hourly_counts(responses: DataFrame) -> DataFrame:
+    counts = responses.groupBy("window_start", "call_type").agg(F.count(F.lit(1)).alias("responses"))
+    return counts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                          "call_type", "responses")
 
 
-def _maintained(spark: SparkSession, data_dir: str, table: str,
-                build: Callable[[DataFrame], DataFrame], label: str, work: str | None) -> DataFrame:
+def _maintained(spark: SparkSession, data_dir: str, table: str, narrow: Callable[[DataFrame], DataFrame],
+                summarise: Callable[[DataFrame], DataFrame], period: Column, label: str, work: str | None) -> DataFrame:
     work = work or new_run_dir(spark, label)
-    counts = build(read_feed_stream(spark, feed_path(data_dir, table), table))
-    result = Collection.create(spark, f"{work}/result", counts.schema)
-    _run(start_complete_aggregate(counts, result, f"{work}/checkpoint"))
+    kept = narrow(spark.createDataFrame([], SCHEMAS[table]))
+    facts = StoredTable(spark, f"{work}/facts", kept.schema, period)
+    result = StoredTable(spark, f"{work}/result", summarise(kept).schema, period)
+    _run(start(read_feed_stream(spark, feed_path(data_dir, table), table), f"{work}/checkpoint",
+               keep_summary(facts, result, narrow, summarise)))
     return result.read()
 
 
 def stream_monthly_medic_series(spark: SparkSession, data_dir: str,
                                 work: str | None = None) -> DataFrame:
     """Monthly distinct medic responses reaching a hospital, maintained from the feed stream."""
-    return _maintained(spark, data_dir, FIRE_CALLS_FEED, monthly_medic_counts_stream,
+    return _maintained(spark, data_dir, FIRE_CALLS_FEED, medic_arrivals, monthly_counts, F.col("month_year"),
                        "medic-series-stream", work)
 
 
@@ -208,7 +187,7 @@ GROUP BY 1
 def stream_hourly_call_counts(spark: SparkSession, data_dir: str,
                               work: str | None = None) -> DataFrame:
     """Hourly event-time counts of distinct unit responses per call type, from the feed stream."""
-    return _maintained(spark, data_dir, FIRE_CALLS_FEED, hourly_call_counts_stream,
+    return _maintained(spark, data_dir, FIRE_CALLS_FEED, hourly_responses, hourly_counts, F.to_date("window_start"),
                        "hourly-calls-stream", work)
 
 
@@ -221,12 +200,9 @@ GROUP BY 1, 2, 3
 """
 
 
-# ---------------------------------------------------------------------------
-# Per-day leading category, kept in tables updated per micro-batch
-# ---------------------------------------------------------------------------
-
-def _day_category_keys(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("created_date").isNotNull()).select(
+def day_categories(feed: DataFrame) -> DataFrame:
+    """The requests of each creation day and category; a null category is one of its own."""
+    return feed.where(F.col("created_date").isNotNull()).select(
         F.to_date("created_date").alias("day"), "category", "unique_key").distinct()
 
 
@@ -238,55 +214,12 @@ def top_category_for_days(triples: DataFrame) -> DataFrame:
     return top.join(totals, "day").select("day", "category", "requests", "total_requests")
 
 
-def top_category_updater(triples: Collection, result: Collection
-                         ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` step: store the batch's new (day, category, key) triples, then
-    recompute the leading category of the days the batch touched.
-
-    Only the touched days are read back and recomputed; other days' rows
-    pass through. Both commits carry the batch id, so a replay is a no-op.
-    """
-    def update(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch, batch_id)
-        if result.has_tag(tag):
-            return
-        fresh = _day_category_keys(batch).persist()
-        days = key_side(fresh, "day")
-        if not triples.has_tag(tag):
-            known = triples.read().join(days, "day", "left_semi")
-            # A null category is a category: it equals itself.
-            same = ((fresh["day"] == known["day"]) & (fresh["unique_key"] == known["unique_key"])
-                    & fresh["category"].eqNullSafe(known["category"]))
-            triples.append(fresh.join(known, same, "left_anti"), tag)
-        touched = triples.read().join(days, "day", "left_semi")
-        kept = result.read().join(days, "day", "left_anti")
-        result.replace(kept.unionByName(top_category_for_days(touched)), tag)
-        fresh.unpersist()
-    return update
-
-
-TRIPLES_SCHEMA = StructType([StructField("day", DateType()), StructField("category", StringType()),
-                             StructField("unique_key", LongType())])
-TOP_CATEGORY_SCHEMA = StructType([
-    StructField("day", DateType()), StructField("category", StringType()),
-    StructField("requests", LongType()), StructField("total_requests", LongType()),
-])
-
-
 def stream_top_request_category(spark: SparkSession, data_dir: str,
                                 work: str | None = None) -> DataFrame:
     """For each creation day, the request category with the most distinct requests,
     maintained from the request feed stream."""
-    work = work or new_run_dir(spark, "top-category-stream")
-    triples = Collection.create(spark, f"{work}/triples", TRIPLES_SCHEMA)
-    result = Collection.create(spark, f"{work}/result", TOP_CATEGORY_SCHEMA)
-    feed = read_feed_stream(spark, feed_path(data_dir, SERVICE_REQUESTS_FEED),
-                            SERVICE_REQUESTS_FEED)
-    query = (feed.writeStream.option("checkpointLocation", f"{work}/checkpoint")
-             .foreachBatch(top_category_updater(triples, result))
-             .trigger(availableNow=True).start())
-    _run(query)
-    return result.read()
+    return _maintained(spark, data_dir, SERVICE_REQUESTS_FEED, day_categories, top_category_for_days, F.col("day"),
+                       "top-category-stream", work)
 
 
 STREAM_TOP_REQUEST_CATEGORY_SQL = """
@@ -304,74 +237,14 @@ QUALIFY row_number() OVER (PARTITION BY c.day ORDER BY c.requests DESC, c.catego
 # Streaming upserts of the collections
 # ---------------------------------------------------------------------------
 
-@dataclass(frozen=True)
-class Merge:
-    """How a feed is merged into its collection: key, version time, and both sides' rows."""
-
-    feed: str
-    key: str
-    version: str
-    held: Callable[[DataFrame], DataFrame]
-    delivered: Callable[[DataFrame], DataFrame]
-
-    @property
-    def order(self) -> list[str]:
-        return [self.version, "data_loaded_at", "_feed"]
-
-
-MERGES = {
-    FIRE_CALLS: Merge(FIRE_CALLS_FEED, "row_id", "data_as_of",
-                      lambda rows: rows.select(*CALLS_SCHEMA.fieldNames()), calls_as_stored),
-    SERVICE_REQUESTS: Merge(SERVICE_REQUESTS_FEED, "unique_key", "updated_date", typed_requests,
-                            lambda rows: rows.select(*REQUESTS_FEED_SCHEMA.fieldNames())),
-}
-
-
-def upsert_updater(collection: Collection,
-                   rule: Merge = MERGES[SERVICE_REQUESTS]) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` step merging a feed batch into the collection by key.
+def run_upsert(spark: SparkSession, table: StoredTable, feed: DataFrame, checkpoint: str,
+               rule: Merge = MERGES[SERVICE_REQUESTS]) -> None:
+    """Merge each feed micro-batch into ``table``.
 
-    Rows of keys the batch does not touch are kept as they are; the touched
-    keys get their latest version over the stored row and the batch rows.
-    The version order is total, so the result does not depend on how the
-    feed is split into batches; the commit carries the batch id, so a
-    replayed batch changes nothing.
+    The version order is total, so the result does not depend on how the feed is
+    split into batches.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch, batch_id)
-        if collection.has_tag(tag):
-            return
-        incoming = rule.delivered(batch).withColumn("_feed", F.lit(1)).persist()
-        current = collection.read()
-        keys = key_side(incoming, rule.key)
-        untouched = current.join(keys, rule.key, "left_anti")
-        touched = current.join(keys, rule.key, "left_semi").unionByName(incoming)
-        merged = untouched.unionByName(latest_per_key(touched, rule.key, rule.order))
-        collection.replace(merged, tag)
-        incoming.unpersist()
-    return merge
-
-
-def start_upsert(spark: SparkSession, collection: Collection, feed: DataFrame,
-                         checkpoint: str, rule: Merge = MERGES[SERVICE_REQUESTS]) -> StreamingQuery:
-    """Merge each feed micro-batch into ``collection``."""
-    return (feed.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(upsert_updater(collection, rule)).trigger(availableNow=True).start())
-
-
-def seed_collection(spark: SparkSession, data_dir: str, root: str, name: str) -> Collection:
-    """A merge-ready collection: one row per key, with a flag for rows from the feed."""
-    rule = MERGES[name]
-    target = rule.held(read_table(spark, data_dir, name)).withColumn("_feed", F.lit(0))
-    collection = Collection.create(spark, root, target.schema)
-    if not collection.has_tag("seed"):
-        collection.replace(latest_in_table(target, rule.key, rule.order), "seed")
-    return collection
-
-
-def seed_request_collection(spark: SparkSession, data_dir: str, root: str) -> Collection:
-    """A merge-ready request collection with typed times."""
-    return seed_collection(spark, data_dir, root, SERVICE_REQUESTS)
+    _run(start(feed, checkpoint, lambda batch: merge_rows(table, batch, rule)))
 
 
 def merge_changes(name: str, before: DataFrame, after: DataFrame, rule: Merge) -> DataFrame:
@@ -390,11 +263,12 @@ def stream_ingest_run(spark: SparkSession, data_dir: str, work: str | None = Non
     work = work or new_run_dir(spark, "stream-ingest")
     changes = []
     for name, rule in MERGES.items():
-        collection = seed_collection(spark, data_dir, f"{work}/{name}", name)
-        before = collection.read()  # its segments stay when the merge replaces them
+        table = open_merged(spark, data_dir, f"{work}/{name}", name)
+        before = new_run_dir(spark, f"{name}-versions")
+        table.read().select(rule.key, rule.version).write.parquet(before)
         feed = read_feed_stream(spark, feed_path(data_dir, rule.feed), rule.feed)
-        _run(start_upsert(spark, collection, feed, f"{work}/{name}-checkpoint", rule))
-        changes.append(merge_changes(name, before, collection.read(), rule))
+        run_upsert(spark, table, feed, f"{work}/{name}-checkpoint", rule)
+        changes.append(merge_changes(name, spark.read.parquet(before), table.read(), rule))
     return changes[0].unionByName(changes[1])
 
 
@@ -418,11 +292,11 @@ def stream_request_upsert(spark: SparkSession, data_dir: str,
                           work: str | None = None) -> DataFrame:
     """Keep the request collection current from the request feed read as a stream."""
     work = work or new_run_dir(spark, "request-upsert-stream")
-    collection = seed_request_collection(spark, data_dir, f"{work}/collection")
+    table = open_merged(spark, data_dir, f"{work}/collection", SERVICE_REQUESTS)
     feed = read_feed_stream(spark, feed_path(data_dir, SERVICE_REQUESTS_FEED),
                             SERVICE_REQUESTS_FEED)
-    _run(start_upsert(spark, collection, feed, f"{work}/checkpoint"))
-    return collection.read().drop("_feed")
+    run_upsert(spark, table, feed, f"{work}/checkpoint")
+    return table.read().drop("_feed")
 
 
 # The maintained collection equals the batch merge of the whole feed.

@@ -142,26 +142,15 @@ def test_daily_load_appends_text_layout_and_moves_mark(spark, data_root, scratch
     assert again["fire_calls"].mark_after == by_target["fire_calls"].mark_after
 
 
-def test_collection_merges_and_dedups_are_idempotent(spark, data_root, scratch):
+@pytest.mark.parametrize("name", ["service_requests", "fire_calls"])
+def test_merges_are_idempotent_and_keep_one_row_per_key(spark, data_root, scratch, name):
     from civicpulse.plans import maintenance
 
-    data_dir = f"{data_root}/odd"
-    cols = ingest.adopt_collections(spark, data_dir, scratch)
-    requests, calls = cols["service_requests"], cols["fire_calls"]
-    req_feed = spark.read.schema(REQUESTS_FEED_SCHEMA).parquet(
-        f"{data_dir}/service_requests_feed.parquet")
-    call_feed = spark.read.schema(CALLS_FEED_SCHEMA).parquet(f"{data_dir}/fire_calls_feed.parquet")
-    keys = requests.read().select("unique_key").union(req_feed.select("unique_key")).distinct()
-    n = maintenance.upsert_request_collection(requests, req_feed)
-    assert n == keys.count() == requests.read().select("unique_key").distinct().count()
-    first = as_bag(requests.read().collect())
-    maintenance.upsert_request_collection(requests, req_feed)
-    assert as_bag(requests.read().collect()) == first
-    assert maintenance.dedup_request_collection(requests) == n
-
-    maintenance.dedup_call_collection(calls)
-    once = as_bag(calls.read().collect())
-    maintenance.dedup_call_collection(calls)
-    assert as_bag(calls.read().collect()) == once
-    merged = maintenance.upsert_call_collection(calls, call_feed)
-    assert merged == calls.read().select("row_id").distinct().count()
+    data_dir, rule = f"{data_root}/odd", maintenance.MERGES[name]
+    table = maintenance.open_merged(spark, data_dir, scratch, name)
+    feed, held = (ingest.read_table(spark, data_dir, t) for t in (rule.feed, name))
+    maintenance.merge_rows(table, feed, rule)
+    first = as_bag(table.read().collect())
+    assert len(first) == held.select(rule.key).union(feed.select(rule.key)).distinct().count()
+    maintenance.merge_rows(table, feed, rule)
+    assert as_bag(table.read().collect()) == first

@@ -41,14 +41,13 @@ def test_failed_job_stops_the_run(spark, data_root, scratch, monkeypatch):
         jobs.run_weekly_analysis(spark, data_dir, scratch, show=False)
     assert ran == [jobs.INCIDENT_REPORTS]
     assert jobs.result_table(spark, scratch, jobs.INCIDENT_REPORTS).read().count() > 0
-    assert jobs.result_table(spark, scratch, jobs.CALL_TYPE_REPORTS).segments() == []
+    assert not jobs.result_table(spark, scratch, jobs.CALL_TYPE_REPORTS).exists()
 
 
 def test_forecast_table_declares_non_null_columns(spark, data_root, scratch):
     jobs.run_medic_forecast_job(spark, f"{data_root}/sf0.001", scratch, show=False)
-    (segment,) = jobs.result_table(spark, scratch, jobs.MEDIC_FORECAST).segments()
     # Spark reads Parquet back as nullable, so check the schema the files declare.
-    files = glob.glob(f"{segment}/*.parquet")
+    files = glob.glob(f"{scratch}/{jobs.MEDIC_FORECAST}/part=0/*.parquet")
     assert files
     schema = pq.read_schema(files[0])
     assert not schema.field("month_year").nullable and not schema.field("count").nullable

@@ -11,8 +11,9 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from civicpulse.sources.collections import Collection
+from civicpulse.plans.maintenance import open_merged
 from civicpulse.sources.schemas import CALLS_FEED_SCHEMA, REQUESTS_FEED_SCHEMA
+from civicpulse.sources.stored_tables import StoredTable
 from civicpulse.streaming import feeds
 from tests.conftest import as_bag
 
@@ -65,10 +66,10 @@ def test_upsert_does_not_depend_on_batching(spark, data_root, scratch):
         move_in(spark, part, feed_dir, f"f{i}")
 
     def run(root, files_per_batch):
-        coll = feeds.seed_request_collection(spark, data_dir, f"{scratch}/{root}")
+        coll = open_merged(spark, data_dir, f"{scratch}/{root}", "service_requests")
         stream = spark.readStream.schema(REQUESTS_FEED_SCHEMA) \
             .option("maxFilesPerTrigger", str(files_per_batch)).parquet(f"{feed_dir}/*")
-        feeds._run(feeds.start_upsert(spark, coll, stream, f"{scratch}/{root}-cp"))
+        feeds.run_upsert(spark, coll, stream, f"{scratch}/{root}-cp")
         return coll
 
     small = run("small", 1)
@@ -80,19 +81,6 @@ def test_upsert_does_not_depend_on_batching(spark, data_root, scratch):
     assert as_bag(again.read().collect()) == as_bag(big.read().collect())
 
 
-def test_collection_replace_is_atomic_and_adopts_without_copy(spark, data_root, scratch):
-    base = f"{data_root}/sf0.001/police_incidents.parquet"
-    coll = Collection.create(spark, f"{scratch}/c", base_path=base)
-    assert coll.segments() == [base]
-    before = coll.read()
-    n = before.count()
-    coll.replace(before.where("category IS NOT NULL"), tag="t1")
-    assert coll.has_tag("t1")
-    assert coll.read().count() == before.where("category IS NOT NULL").count() <= n
-    assert coll.append(coll.read().limit(0)) == 0
-    assert len(coll.segments()) == 1
-
-
 STREAMS = {
     "fire_calls_feed": (feeds.call_stream_load, feeds.stream_monthly_medic_series,
                         feeds.stream_hourly_call_counts),
@@ -119,32 +107,33 @@ def test_folder_shaped_feeds_arriving_in_parts_match_one_file(spark, data_root,
 def test_new_checkpoint_on_an_existing_collection_loses_nothing(spark, data_root, scratch):
     _, parts = split_feed(spark, f"{data_root}/odd", "service_requests_feed", REQUESTS_FEED_SCHEMA,
                           f"{scratch}/staged", 2)
-    coll = feeds.seed_request_collection(spark, f"{data_root}/odd", f"{scratch}/c")
+    coll = open_merged(spark, f"{data_root}/odd", f"{scratch}/c", "service_requests")
     for i, part in enumerate(parts):
         stream = feeds.read_feed_stream(spark, part, "service_requests_feed")
-        feeds._run(feeds.start_upsert(spark, coll, stream, f"{scratch}/cp-{i}"))
+        feeds.run_upsert(spark, coll, stream, f"{scratch}/cp-{i}")
     whole = feeds.stream_request_upsert(spark, f"{data_root}/odd")
     assert as_bag(coll.read().drop("_feed").collect()) == as_bag(whole.collect())
 
 
 def test_null_category_counts_once_however_often_it_is_delivered(spark, scratch):
     """Made-up requests: one without a category comes three times, two Graffiti requests once."""
-    row = "created_date timestamp, category string, unique_key long"
+    row = "created_date timestamp_ntz, category string, unique_key long"
     day = datetime.datetime(2024, 3, 1, 12)
-    triples = Collection.create(spark, f"{scratch}/t", feeds.TRIPLES_SCHEMA)
-    result = Collection.create(spark, f"{scratch}/r", feeds.TOP_CATEGORY_SCHEMA)
-    update = feeds.top_category_updater(triples, result)
-    for batch_id, keys in enumerate([(1, 2, 3), (3,), (3,)]):
-        rows = [(day, None if key == 3 else "Graffiti", key) for key in keys]
-        update(spark.createDataFrame(rows, row), batch_id)
+    kept = feeds.day_categories(spark.createDataFrame([], row))
+    facts = StoredTable(spark, f"{scratch}/t", kept.schema, F.col("day"))
+    result = StoredTable(spark, f"{scratch}/r", feeds.top_category_for_days(kept).schema, F.col("day"))
+    update = feeds.keep_summary(facts, result, feeds.day_categories, feeds.top_category_for_days)
+    for keys in ((1, 2, 3), (3,), (3,)):
+        update(spark.createDataFrame([(day, None if key == 3 else "Graffiti", key) for key in keys], row))
     assert [tuple(r) for r in result.read().collect()] == [(day.date(), "Graffiti", 2, 3)]
 
 
-def test_reopening_a_collection_keeps_its_data(spark, data_root, scratch):
-    base = f"{data_root}/sf0.001/police_incidents.parquet"
-    first = Collection.create(spark, f"{scratch}/c", base_path=base,
-                              cursor=F.col("timestamp"))
-    n, mark = first.read().count(), first.mark()
-    again = Collection.create(spark, f"{scratch}/c", base_path=base, cursor=F.col("timestamp"))
-    assert again.segments() == [base]
-    assert again.read().count() == n and again.mark() == mark
+def test_a_copy_that_comes_late_adds_nothing_and_reads_its_day_only(spark, data_root, scratch):
+    feed = spark.read.schema(CALLS_FEED_SCHEMA).parquet(f"{data_root}/odd/fire_calls_feed.parquet")
+    sink = feeds.distinct_rows_table(spark, f"{scratch}/sink", "fire_calls_feed")
+    keys = feeds.FEED_COPY_KEYS["fire_calls_feed"]
+    sink.append_new(feed, keys)
+    n = sink.read().count()
+    late = feed.orderBy("data_loaded_at").limit(3)
+    assert sink.append_new(late, keys) == 0 and sink.read().count() == n
+    assert len(sink.parts_of(late)) < len(sink.parts_of(feed))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,19 +16,53 @@ from civicpulse.operators.forecast import changepoint_backtest, seasonal_backtes
 from civicpulse.operators.incremental import whole_cursor_batch
 from civicpulse.operators.versions import distinct_in_table
 from civicpulse.plans import incidents, ingest, maintenance, refresh
-from civicpulse.sources.collections import Collection
+from civicpulse.sources.stored_tables import StoredTable, key_part
 from civicpulse.streaming import feeds
 from tests.conftest import as_bag
 from tests.test_plans import formatted_plan
 
 
-def test_opening_a_collection_again_writes_nothing(spark, scratch):
-    rows = spark.range(5)
-    Collection.create(spark, f"{scratch}/c", rows.schema).append(rows)
-    before = sorted(glob.glob(f"{scratch}/c/**", recursive=True))
-    assert Collection.create(spark, f"{scratch}/c", rows.schema).read().count() == 5
-    assert sorted(glob.glob(f"{scratch}/c/**", recursive=True)) == before
-    assert Collection.create(spark, f"{scratch}/new", rows.schema).read().count() == 0
+def contents(folder):
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{folder}/**/*.parquet", recursive=True)}
+
+
+def test_a_merge_of_one_key_rewrites_one_partition(spark, data_root, scratch):
+    data_dir, name = f"{data_root}/odd", "service_requests"
+    rule = maintenance.MERGES[name]
+    table = maintenance.open_merged(spark, data_dir, scratch, name)
+    before, n = contents(scratch), table.read().count()
+    feed = ingest.read_table(spark, data_dir, rule.feed)
+    key = feed.where("unique_key is not null").first().unique_key
+    for _ in range(3):
+        maintenance.merge_rows(table, feed.where(F.col("unique_key") == key), rule)
+    after = contents(scratch)
+    changed = {os.path.dirname(f) for f in before.items() ^ after.items() for f in f[:1]}
+    assert len(changed) == 1 and len(after) <= len(before) + 1  # the replaced files are gone
+    assert n <= table.read().count() <= n + 1
+    assert maintenance.open_merged(spark, data_dir, scratch, name).read().count() == table.read().count()
+
+
+def test_partitions_left_without_rows_are_emptied(spark, scratch):
+    rows = spark.createDataFrame([(i, f"v{i}") for i in range(50)] + [(None, "none")], "k int, v string")
+    table = StoredTable(spark, f"{scratch}/t", rows.schema, key_part("k", 4))
+    assert table.read().count() == 0 and not table.exists()
+    assert table.replace(rows) == 51 and table.append_new(rows) == 0
+    gone = table.parts_of(rows.where("k = 7"))
+    assert table.replace(rows.limit(0), gone) == 0
+    assert 0 < table.read().count() < 51 and table.read(gone).count() == 0
+    left = table.read().count()
+    assert table.append_new(rows) == 51 - left
+    assert table.replace(rows.limit(0)) == 0 and table.read().count() == 0
+
+
+def test_request_times_keep_their_fractions_in_a_merge(spark, scratch):
+    # Made-up request in the older text layout.
+    schemas = ingest.SCHEMAS
+    row = {"unique_key": 1, "created_date": "2009-02-01T10:00:00.123", "status": "Open"}
+    spark.createDataFrame([tuple(row.get(f.name) for f in schemas["service_requests"])], schemas["service_requests"]) \
+        .write.parquet(f"{scratch}/service_requests.parquet")
+    spark.createDataFrame([], schemas["service_requests_feed"]).write.parquet(f"{scratch}/service_requests_feed.parquet")
+    assert maintenance.request_status_upsert(spark, scratch).first().created_date.microsecond == 123_000
 
 
 @pytest.mark.parametrize("load", [ingest.daily_request_ingest, ingest.capped_call_ingest,
@@ -74,22 +109,32 @@ def test_merged_rows_of_single_keys_are_not_shuffled(spark, data_root):
 def test_refreshed_reports_equal_a_full_computation(spark, data_root, scratch):
     data_dir = f"{data_root}/odd"
     collections = ingest.adopt_collections(spark, data_dir, scratch)
-    schema = spark.createDataFrame([], refresh.REPORT_SCHEMA).schema
-    stored = Collection.create(spark, f"{scratch}/reports", schema)
+    stored = refresh.StoredReports(spark, f"{scratch}/stored")
 
     def whole():
-        return as_bag(refresh.call_type_rows(collections["fire_calls"].read()).unionByName(
-            refresh.category_rows(collections["service_requests"].read())).collect())
-
-    # Reports of the collections as they are, so that the load touches only some of them.
-    stored.replace(refresh.call_type_rows(collections["fire_calls"].read()).unionByName(
-        refresh.category_rows(collections["service_requests"].read())), refresh._state(collections))
-    touched = refresh.refresh_reports(spark, data_dir, collections, stored, f"{scratch}/work")
-    assert 0 < touched.count() < stored.read().count()
-    assert as_bag(stored.read().collect()) == whole()
-    again = refresh.refresh_reports(spark, data_dir, collections, stored, f"{scratch}/work")
-    assert again.count() == 0
-    assert as_bag(stored.read().collect()) == whole()
+        return as_bag(refresh.top_labels(refresh.call_type_counts(collections["fire_calls"].read()).unionByName(
+            refresh.category_counts(collections["service_requests"].read()))).collect())
+
+    touched = stored.refresh(spark, data_dir, collections, f"{scratch}/work")
+    assert 0 < touched.count() < stored.reports.read().count()
+    assert as_bag(stored.reports.read().collect()) == whole()
+    # A later load reads the stored counts, not the collections.
+    collections["fire_calls"].base = collections["fire_calls"].base.where("call_date > '2024-02'")
+    before = as_bag(stored.reports.read().collect())
+    assert stored.refresh(spark, data_dir, collections, f"{scratch}/work").count() == 0
+    assert as_bag(stored.reports.read().collect()) == before
+
+
+def test_counts_of_a_load_whose_append_failed_are_replaced(spark, data_root, scratch, monkeypatch):
+    data_dir = f"{data_root}/odd"
+    collections = ingest.adopt_collections(spark, data_dir, scratch)
+    stored = refresh.StoredReports(spark, f"{scratch}/stored")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(collections["fire_calls"], "append", lambda rows: (_ for _ in ()).throw(OSError("made up")))
+        stored.refresh(spark, data_dir, collections, f"{scratch}/work")
+    stored.refresh(spark, data_dir, collections, f"{scratch}/work")
+    counts = refresh.call_type_counts(collections["fire_calls"].read())
+    assert stored.counts.read().where(F.col("report") == refresh.TOP_CALL_TYPE).agg(F.sum("count")).first() == counts.agg(F.sum("count")).first()
 
 
 def test_stream_ingest_resumes_without_changes(spark, data_root, scratch):
