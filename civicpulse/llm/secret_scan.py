@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicpulse.sources.collections import Collection
+from civicpulse.sources.stored_tables import StoredTable
 
 # A private key from its BEGIN line through its END line. If the END line is missing, the key
 # ends with its headers and base64 lines, of which only the last may be short.
@@ -68,13 +68,13 @@ def scan_blobs(blobs: DataFrame, rules=RULES) -> DataFrame:
     return blobs.select("blob", F.sort_array(F.concat(*found)).alias("spans"))
 
 
-def open_ledger(spark, path: str) -> Collection:
+def open_ledger(spark, path: str) -> StoredTable:
     """The ledger kept in folder ``path``, created if there is none."""
-    return Collection.create(spark, path, spark.createDataFrame(
+    return StoredTable(spark, path, spark.createDataFrame(
         [], f"blob string, rule_version string, spans {SPANS}").schema)
 
 
-def find_secrets(docs: DataFrame, ledger: Collection, rules=RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, ledger: StoredTable, rules=RULES) -> DataFrame:
     """Rows of ``docs`` as struct ``row``, with the array ``spans`` of secrets in column ``text``.
 
     Distinct texts that the ledger lacks under this version of the rules are
@@ -100,7 +100,7 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def mask_secrets(docs: DataFrame, ledger: Collection, rules=RULES) -> DataFrame:
+def mask_secrets(docs: DataFrame, ledger: StoredTable, rules=RULES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``[kind]``; all else is unchanged.
 
     Spans that overlap become one mask, named for the first. Null text stays null.
