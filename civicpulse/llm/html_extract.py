@@ -27,10 +27,11 @@ from civicpulse.session import new_run_dir
 MIN_PAGES = 10
 MIN_SHARE = 0.6
 
-# Comments, elements whose content is never markup, and tags; anything else is text.
+# Comments, elements whose content is never markup, and tags; anything else is text. A quote only
+# hides a ">" if it opens an attribute's value and is closed again, so every tag ends at some ">".
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
+    r"|<(/?)([a-z][^\s/>]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>", re.S | re.I)
 # Elements without article text, and words in class, id or role that mark such elements.
 SIDE_ELEMENTS = frozenset("nav header footer aside form button select dialog menu head".split())
 SIDE_WORDS = frozenset(
@@ -41,6 +42,14 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Of these, words that also stand in the names of ordinary parts of an article, and the words
+# that leave their meaning as it is: "related-links" is a side element, "related-work" is not.
+VAGUE_WORDS = frozenset("ad banner notice notices promotion related respond share sharing social subscribe widget".split())
+PLAIN_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container content div footer header icons inner item items left "
+    "links list main media outer page posts right section site stories top wrap wrapper x".split())
+# An article of this kind is never the page's own.
+COMMENT_WORDS = frozenset("comment comments related respond".split())
 # Elements that hold the page or its article, whatever their class says.
 PAGE_ELEMENTS = frozenset("html body main article".split())
 # Class names such as "no-sidebar" tell what stands beside an element, not what it is.
@@ -61,14 +70,17 @@ _TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 
 
-def is_side(name: str, attributes: str) -> bool:
+def is_side(name: str, attributes: str, inside_article: bool = False) -> bool:
     """Whether an element holds menus, notices, adverts, comments or the like."""
-    if name in PAGE_ELEMENTS:
-        return False
     if name in SIDE_ELEMENTS:
         return True
-    names = (set(re.split(r"[^a-z]+", x)) for value in _NAMES.findall(attributes) for x in value.lower().split())
-    return any(words & SIDE_WORDS and not words & LAYOUT_WORDS for words in names)
+    if name in PAGE_ELEMENTS and name != "article":
+        return False
+    names = [set(re.split(r"[^a-z]+", x)) for value in _NAMES.findall(attributes) for x in value.lower().strip("\"'").split()]
+    if name == "article" and not inside_article:
+        return any(words and words <= COMMENT_WORDS for words in names)
+    return any(words & SIDE_WORDS and not words & LAYOUT_WORDS and (
+        words & SIDE_WORDS - VAGUE_WORDS or words <= SIDE_WORDS | PLAIN_WORDS | {""}) for words in names)
 
 
 class OpenElements:
@@ -102,7 +114,7 @@ class OpenElements:
             self._close(*_ENDS[name])
         if name in VOID:
             return
-        if self.side is None and is_side(name, attributes):
+        if self.side is None and is_side(name, attributes, self.count["article"] > 0):
             self.side = len(self.names)
         self.names.append(name)
         self.count[name] += 1
@@ -115,7 +127,7 @@ class OpenElements:
 def page_blocks(page: str | None) -> tuple[list[str], list[str]]:
     """``(tokens, blocks)``: tags and text blocks in page order, and the blocks that can be article text.
 
-    If the page has ``article`` or else ``main`` elements, only blocks inside count.
+    Only blocks inside ``article`` or else ``main`` elements count, if these hold over a third of the page's text.
     """
     tokens: list[str] = []
     blocks: dict[str, list[str]] = {"": [], "main": [], "article": []}
@@ -132,7 +144,7 @@ def page_blocks(page: str | None) -> tuple[list[str], list[str]]:
                     if opened.count[name]:
                         blocks[name].append(text)
 
-    page = page or ""
+    page = f"{page or ''}>"  # ends a tag that the page leaves open
     for found in MARKUP.finditer(page):
         if found.start() > at:
             pending.append(page[at:found.start()])
@@ -147,9 +159,11 @@ def page_blocks(page: str | None) -> tuple[list[str], list[str]]:
             opened.end(name)
         else:
             opened.start(name, found[4])
-    pending.append(page[at:])
+    pending.append(page[at:-1])
     flush()
-    return tokens, blocks["article"] or blocks["main"] or blocks[""]
+    size = {name: sum(map(len, texts)) for name, texts in blocks.items()}
+    chosen = next((name for name in ("article", "main") if 3 * size[name] > size[""]), "")
+    return tokens, blocks[chosen]
 
 
 def _token_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -34,7 +34,7 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def tokenize_pieces(docs: DataFrame, ranks_file: str | None = None, length: int = SEQUENCE_TOKENS,
+def tokenize_pieces(docs: DataFrame, vocabulary: str | None = None, length: int = SEQUENCE_TOKENS,
                     end_id: int = END_OF_TEXT) -> DataFrame:
     """Cut every document into pieces of at most ``length`` tokens, its closing ``end_id`` included.
 
@@ -42,11 +42,13 @@ def tokenize_pieces(docs: DataFrame, ranks_file: str | None = None, length: int
     unsigned 32-bit numbers. Only the first piece can be shorter than ``length``.
     Null text counts as empty: one piece with ``end_id`` alone. A special
     token written out in a text is that one token. Repeated rows are cut again, and
-    other columns are ignored. ``ranks_file`` defaults to ``byte_bpe_50k.tiktoken``
-    in the folder that ``TOKENIZER_DIR`` names; its content travels with the job.
+    other columns are ignored. ``vocabulary`` is the path of a vocabulary's ``.tiktoken`` and ``.json``
+    files without their ending; it defaults to ``byte_bpe_50k`` in the folder that
+    ``TOKENIZER_DIR`` names. Their content travels with the job.
     """
-    with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = lines.read()
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{vocabulary}.tiktoken", "rb") as lines, open(f"{vocabulary}.json", encoding="utf-8") as whole:
+        ranks, tokenizer = lines.read(), whole.read()
     size = length
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -54,10 +56,18 @@ def tokenize_pieces(docs: DataFrame, ranks_file: str | None = None, length: int
         pairs = (line.split() for line in ranks.splitlines() if line)
         encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, special_tokens=SPECIAL_TOKENS,
                                      mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
+
+        def encode(text: str) -> list[int]:
+            try:
+                return encoding.encode(text, allowed_special="all")
+            except ValueError:  # its pattern can't match hundreds of thousands of blanks in a row
+                from tokenizers import Tokenizer
+                return Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids
+
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(text or ""), end_id], "<u4")
                 starts = [0, *range((len(ids) - 1) % size + 1, len(ids), size)]
                 out += [(doc_id, i, a, b - a, ids[a:b].tobytes())
                         for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)]))]

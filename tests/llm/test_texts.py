@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -173,6 +174,20 @@ def test_quality_counts_equal_brute_force(spark):
             len(words), sum(map(len, words)), texts[r.doc_id].count("#"), len(lines) - len(set(lines)), len(covered))
 
 
+def test_lines_above_the_limit_are_removed_whatever_the_host_size(spark):
+    own = [" ".join(prose(i, 60)) for i in range(60)]
+    texts = [f"{own[i]}\n  Shared LINE of the site \nlast {i}" if i < 30 else own[i] for i in range(60)]
+    texts += [("Shared line of the site\n" * 60) + str(i) for i in range(3)] + [None]
+    more = [" ".join(prose(900 + i, 60)) for i in range(3000)]
+    for docs in (table(spark, texts), table(spark, [*texts, *more])):
+        kept = {r.doc_id: r.kept for r in quality_rules.judge_quality(docs).where("doc_id < 64").collect()}
+        assert [i for i in range(64) if not kept[i]] == [60, 61, 62, 63]
+        cleaned = quality_rules.remove_common_lines(docs)
+        found = {r.doc_id: r.text for r in cleaned.collect()}
+        assert cleaned.columns == docs.columns and len(found) == docs.count()
+        assert found[0] == f"{own[0]}\nlast 0" and found[40] == own[40] and found[61] == "1" and found[63] is None
+
+
 def test_secret_ledger_scans_each_text_once(spark, scratch):
     # Made-up credentials.
     texts = ["é password=abcdef1 AKIA" + "A" * 16, "token=abc", "x" + "0f" * 12 + ".", "é password=abcdef1 AKIA" + "A" * 16]
@@ -243,6 +258,34 @@ def test_layout_classes_and_open_paragraphs_keep_the_article():
     assert text("<head><meta charset=x><body>one") == ["one"]
 
 
+def test_comments_teasers_and_vague_class_names():
+    def text(page):
+        return html_extract.page_blocks(page)[1]
+
+    story = "The story is longer than all that stands around it."
+    for comment in ("<article class='comment'>nice</article></article>", "</article><article class='comment'>nice</article>"):
+        assert text(f"<article>{story}{comment}") == [story]
+    assert story in text(f"<div>{story}</div><article>teaser</article>")
+    assert text("<article>a<div class='related-work'>b</div><div class='related-links'>c</div></article>") == ["a", "b"]
+
+
+def test_unclosed_quotes_and_tags_take_linear_time():
+    for part in ('<a "', '<a ="', "<a ='\"", '<a "<a ">'):
+        start = time.monotonic()
+        html_extract.page_blocks(part * 250_000)
+        assert time.monotonic() - start < 10
+    assert html_extract.page_blocks('<p title="a > b">one</p><p title=">two</p>')[1] == ["one", "two"]
+
+
+def test_templates_remove_what_no_word_list_names(spark):
+    # Made-up pages: the box has no telling name, but every page of the host repeats it.
+    page = "<div class='q7'><p>Call our office</p><p>Open all day</p></div><p>Story {0} about {0} things.</p>"
+    rows = [(i, "https://a.example/x", page.format(f"n{i}")) for i in range(20)]
+    found = html_extract.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert html_extract.page_blocks(rows[3][2])[1][0] == "Call our office"
+    assert {r.text for r in found} == {f"Story n{i} about n{i} things." for i in range(20)}
+
+
 def test_url_rules_and_listed_urls(spark):
     urls = ["https://A.example.org/es/1?x", "http://b.org/", "http://org.net/de/", "http://x.com/fr/1", "http://www.bad.net/a/#t",
             "http://bad.net/b", None, "no scheme", "http://notorg"]
@@ -276,6 +319,16 @@ def test_special_tokens_in_texts_are_single_tokens(spark):
         assert np.frombuffer(piece.ids, "<u4").tolist() == [*expected, 2]
 
 
+def test_texts_of_a_million_equal_characters_are_encoded(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "a" * 1_000_000]
+    pieces = packing.tokenize_pieces(table(spark, texts)).toPandas().sort_values(["doc_id", "piece"])
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(pieces[pieces.doc_id == i].ids), "<u4")
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_best_fit_keeps_every_capacity():
     lengths = np.random.default_rng(1).integers(1, 100, 500)
     bins, offsets = packing.best_fit(lengths, capacity=100, max_documents=3, max_cost=6000)
