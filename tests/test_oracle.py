@@ -16,7 +16,7 @@ MODULES = (
     "civicpulse.plans.incidents", "civicpulse.plans.calls", "civicpulse.plans.requests",
     "civicpulse.plans.forecasts", "civicpulse.plans.ingest", "civicpulse.plans.maintenance",
     "civicpulse.plans.jobs", "civicpulse.plans.addresses", "civicpulse.plans.typed_tables",
-    "civicpulse.plans.refresh", "civicpulse.streaming.feeds",
+    "civicpulse.plans.refresh", "civicpulse.plans.request_history", "civicpulse.streaming.feeds",
 )
 
 
