@@ -50,6 +50,10 @@ class Words:
         # Whether each word is followed by the next one in the same piece of the same text.
         self.joined = (piece[:-1] == piece[1:]) & (owners[:-1] == owners[1:])
 
+    def pairs(self) -> np.ndarray:
+        """A hash of each word with the next one and their language."""
+        return combined(self.lang_hashes[:-1], self.hashes[:-1], self.hashes[1:])
+
     def counts(self, at: np.ndarray, size: int) -> pa.RecordBatch:
         """How often each phrase of ``size`` words begins at the places ``at``."""
         phrases = self.langs[at]
@@ -68,11 +72,21 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield words.counts(np.arange(len(words.codes)), 1)
 
 
-def _count_pairs(frequent: MemberFilter) -> Callable:
+def _count_pair_keys(frequent: MemberFilter) -> Callable:
+    """Counts of pairs of frequent words by their hash."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in map(Words, text_blocks(batches)):
             often = frequent.holds(combined(words.lang_hashes, words.hashes))
-            yield words.counts(np.flatnonzero(words.joined & often[:-1] & often[1:]), 2)
+            keys = words.pairs()[words.joined & often[:-1] & often[1:]]
+            codes, places = numbered(keys)
+            yield rows(key=keys[places].view(np.int64), n=np.bincount(codes, minlength=len(places)))
+    return count
+
+
+def _count_pairs(likely: MemberFilter) -> Callable:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in map(Words, text_blocks(batches)):
+            yield words.counts(np.flatnonzero(words.joined & likely.holds(words.pairs())), 2)
     return count
 
 
@@ -80,7 +94,7 @@ def _count_triples(prefixes: MemberFilter, frequent: MemberFilter, leading: Memb
     """Counts of three-word phrases that extend a prefix of the frontier or end with a leading pair."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in map(Words, text_blocks(batches)):
-            pairs = combined(words.lang_hashes[:-1], words.hashes[:-1], words.hashes[1:])
+            pairs = words.pairs()
             often = frequent.holds(pairs) & words.joined
             wanted = often[:-1] & often[1:] & (prefixes.holds(pairs[:-1]) | leading.holds(pairs[1:]))
             yield words.counts(np.flatnonzero(wanted), 3)
@@ -130,7 +144,10 @@ def top_phrases(docs: DataFrame, limit: int = PHRASES, min_count: int = MIN_COUN
     words = save(_counts(texts, _count_words, "x"))
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
     often = words.where(F.col("a") >= min_count)
-    counted = _counts(texts, _count_pairs(member_filter(often.select("lang", "x"))), "x", "y").where(F.col("a") >= min_count)
+    # Most pairs are rare. Their hashes are counted first, so that only pairs that may be frequent travel as text.
+    likely = save(texts.mapInArrow(_count_pair_keys(member_filter(often.select("lang", "x"))), "key long, n long")
+                  .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("key"))
+    counted = _counts(texts, _count_pairs(MemberFilter(likely, likely.count())), "x", "y").where(F.col("a") >= min_count)
     pairs = save(counted.join(often.select("lang", "x", F.col("a").alias("l")), ["lang", "x"])
                  .join(often.select("lang", F.col("x").alias("y"), F.col("a").alias("r")), ["lang", "y"])
                  .select("lang", "x", "y", "a", "l", "r", per_million("a", "a", "l", "r").alias("score"),
