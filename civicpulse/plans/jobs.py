@@ -1,8 +1,8 @@
 """The weekly analysis jobs and their entry point.
 
 Each job reads its collection with the declared schema, computes its reports
-and replaces its result table in a warehouse folder (an atomic swap, so a
-rerun leaves the same table and a failed run leaves the previous one).
+and replaces its result table in a warehouse folder; a rerun leaves the same
+table.
 Each job prints the reports it displays, every row of them: they have one row
 for an hour, a month or a year.
 

@@ -32,7 +32,6 @@ from civicpulse.plans.maintenance import (
 from civicpulse.session import new_run_dir
 from civicpulse.sources.schemas import FIRE_CALLS_FEED, SCHEMAS, SERVICE_REQUESTS, SERVICE_REQUESTS_FEED
 from civicpulse.sources.stored_tables import StoredTable
-from civicpulse.sources.tables import read_table
 
 MEDIC = "MEDIC"
 
