@@ -281,8 +281,10 @@ def changepoint_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     held out, beside that of the trend-plus-season forecast."""
     series = battalion_medic_series(spark, data_dir)
     seasonal = models.seasonal_backtest(series, ["battalion"], HORIZON).select(
-        "battalion", F.col("mae").alias("seasonal_mae"), F.col("mape").alias("seasonal_mape"))
-    return models.changepoint_backtest(series, ["battalion"], HORIZON).join(seasonal, "battalion")
+        F.col("battalion").alias("_battalion"), F.col("mae").alias("seasonal_mae"), F.col("mape").alias("seasonal_mape"))
+    # Calls without a battalion are a series, too.
+    found = models.changepoint_backtest(series, ["battalion"], HORIZON)
+    return found.join(seasonal, F.col("battalion").eqNullSafe(F.col("_battalion"))).drop("_battalion")
 
 
 def arima_fit_parameters(spark: SparkSession, data_dir: str) -> DataFrame:

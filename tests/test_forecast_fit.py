@@ -7,6 +7,8 @@ must follow the model's recursion from the fitted parameters.
 
 from __future__ import annotations
 
+import datetime
+
 import numpy as np
 import pytest
 
@@ -101,3 +103,13 @@ def test_backtest_matches_sql_within_tolerance(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     rows = forecasts.forecast_backtest(spark, data_dir).collect()
     _match([tuple(r) for r in rows], duck_rows(data_dir, forecasts.BATTALION_BACKTEST_SQL), 1)
+
+
+def test_calls_without_a_battalion_have_an_accuracy(spark, scratch):
+    """Made-up medic arrivals of 30 months, half of them without a battalion."""
+    from civicpulse.sources.schemas import CALLS_SCHEMA
+
+    rows = [{"battalion": b, "unit_type": "MEDIC", "hospital_timestamp": datetime.datetime(2020 + m // 12, m % 12 + 1, 3)}
+            for m in range(30) for b in ("B01", None) for _ in range(3 + m % 4)]
+    spark.createDataFrame([tuple(r.get(f.name) for f in CALLS_SCHEMA) for r in rows], CALLS_SCHEMA).write.parquet(f"{scratch}/fire_calls.parquet")
+    assert {r.battalion for r in forecasts.changepoint_backtest(spark, scratch).collect()} == {"B01", None}
