@@ -99,12 +99,41 @@ def test_near_copies_join_and_others_stay_apart(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(classes.values())
 
 
-def test_repeated_passages_are_found_inside_long_lines(spark):
-    passage = " ".join(w + "." * (i % 9 == 8) for i, w in enumerate(prose(1, 63)))
-    inside = [" ".join(prose(i, 30)) + "\n" + passage + "\n" + " ".join(prose(50 + i, 30)) for i in range(4)]
-    found = paragraph_dedup.repeated_passages(table(spark, [*inside, *[" ".join(prose(90 + i, 99)) for i in range(9)]])).collect()
-    assert {inside[r.doc_id][r.start:r.end] for r in found} == {passage}
-    assert sorted((r.doc_id, r.remove) for r in found) == [(0, False), (1, True), (2, True), (3, True)]
+def test_repeated_passages_are_found_wherever_lines_break(spark):
+    passages = [prose(i, 51 + i) for i in range(40)]
+    texts, planted = [], []
+    for i, passage in enumerate(passages):
+        for copy in range(3):
+            around = [f"{word}{copy}" for word in prose(1000 + i, 110 + i)]
+            words = [*around[:30 + i], *passage, *around[30 + i:]]
+            # One line, lines of 12 words, and lines with marks that cut the passage.
+            gaps = [" " if copy == 0 or (n + i) % 12 else "\n" if copy == 1 else ".\n\n" for n in range(len(words))]
+            texts.append("".join(w + gap for w, gap in zip(words, gaps)))
+            planted.append(passage)
+    short = " ".join(prose(7000, 45))
+    texts += [" ".join(prose(5000 + i, 90)) + " " + short + " " + " ".join(prose(6000 + i, 90)) for i in range(30)]
+    found = paragraph_dedup.repeated_passages(table(spark, texts)).collect()
+    got = {r.doc_id: re.findall(r"\w+", texts[r.doc_id][r.start:r.end]) for r in found}
+    assert got == dict(enumerate(planted)) and len(found) == len(planted)
+    assert all(r.remove == (r.doc_id % 3 > 0) and r.n_places == 3 and r.n_words == len(planted[r.doc_id]) for r in found)
+
+
+def test_what_is_left_of_repeated_passages_holds_each_once(spark):
+    a, b, c = (" ".join(prose(i, 60)) for i in range(3))
+    monotonous = "la " * 5000
+    texts = [a, f"{a} {b}", f"{c}\n{b}", f"{b} {c} {a}", monotonous, monotonous, None, ""]
+    left = texts.copy()
+    for r in sorted(paragraph_dedup.repeated_passages(table(spark, texts)).where("remove").collect(), key=lambda r: -r.start):
+        left[r.doc_id] = left[r.doc_id][:r.start] + left[r.doc_id][r.end:]
+    assert [t and t.strip() for t in left] == [a, b, c, "", monotonous.strip(), "", None, ""]
+
+
+def test_least_places_equal_brute_force():
+    pick = np.random.default_rng(1)
+    for n in (46, 47, 91, 92, 300):
+        ranks = pick.integers(0, 2**63, n, dtype=np.uint64)
+        expected = [i + int(np.argmin(ranks[i:i + 46])) for i in range(n - 45)]
+        assert paragraph_dedup.least_places(ranks, 46).tolist() == expected
 
 
 def test_benchmark_passages_with_replaced_words(spark):
