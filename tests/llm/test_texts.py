@@ -129,6 +129,26 @@ def test_what_is_left_of_repeated_passages_holds_each_once(spark):
     assert left[4] == monotonous and len(left[5].split()) < 50 and left[6:] == [None, ""]
 
 
+def test_places_of_spans_equal_brute_force(spark):
+    rng = np.random.default_rng(3)
+    spans = {(int(d), bool(r), int(s), int(s), int(s + n), int(s + n))
+             for d, r, s, n in zip(rng.integers(0, 30, 400), rng.integers(0, 2, 400), rng.integers(0, 60, 400), rng.integers(1, 9, 400))}
+    rows = paragraph_dedup._placed(spark.createDataFrame(
+        sorted(spans), "doc_id long, remove boolean, start long, first long, end long, last long")).collect()
+
+    def begin(doc, start, kinds):
+        near = [s for s in spans if s[0] == doc and s[1] in kinds]
+        while earlier := [s[2] for s in near if s[2] < start < s[4]]:
+            start = min(earlier)
+        return start
+
+    assert {(r.doc_id, r.remove, r.start) for r in rows} == {s[:3] for s in spans}
+    assert all(r.place == begin(r.doc_id, r.start, [r.remove]) for r in rows)
+    stretches = {(r.doc_id, begin(r.doc_id, r.start, [True, False])): r.stretch for r in rows}
+    assert len(set(stretches.values())) == len(stretches)
+    assert all(r.stretch == stretches[r.doc_id, begin(r.doc_id, r.start, [True, False])] for r in rows)
+
+
 def test_least_places_equal_brute_force():
     pick = np.random.default_rng(1)
     for n in (46, 47, 91, 92, 300):
