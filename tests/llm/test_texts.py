@@ -154,7 +154,17 @@ def test_least_places_equal_brute_force():
     for n in (46, 47, 91, 92, 300):
         ranks = pick.integers(0, 2**63, n, dtype=np.uint64)
         expected = [i + int(np.argmin(ranks[i:i + 46])) for i in range(n - 45)]
-        assert paragraph_dedup.least_places(ranks, 46).tolist() == expected
+        assert paragraph_dedup.least_places(ranks, np.arange(n), 46).tolist() == expected
+
+
+def test_bands_of_texts_do_not_depend_on_their_neighbours():
+    pick = np.random.default_rng(2)
+    texts = [pick.integers(0, 2**63, n, dtype=np.uint64) for n in (0, 49, 50, 51, 3, 400, 0, 120)]
+    texts.append(np.tile(texts[4], 60))
+    together = set(zip(*(x.tolist() for x in paragraph_dedup.paragraph_bands(np.concatenate(texts), [len(x) for x in texts]))))
+    alone = {(i, at, band) for i, x in enumerate(texts)
+             for _, at, band in zip(*(y.tolist() for y in paragraph_dedup.paragraph_bands(x, [len(x)])))}
+    assert together == alone and {i for i, *_ in alone} == {2, 3, 5, 7, 8}
 
 
 def test_benchmark_passages_with_replaced_words(spark):
