@@ -248,6 +248,16 @@ def test_lines_above_the_limit_are_removed_whatever_the_host_size(spark):
         assert found[0] == f"{own[0]}\nlast 0" and found[40] == own[40] and found[61] == "1" and found[63] is None
 
 
+def test_verdicts_come_with_texts_without_the_lines_above_the_limit(spark):
+    own = [" ".join(prose(i, 60)) for i in range(30)]
+    shared = " ".join(prose(99, 40))
+    texts = [f"{shared}\n{text}" for text in own] + [f"{shared}\n" * 8 + own[0], None]
+    found = {r.doc_id: r for r in quality_rules.judge_quality(table(spark, texts)).collect()}
+    assert [found[i].text for i in range(32)] == [*own, own[0], ""]
+    assert all(found[i].n_words == 100 and found[i].kept for i in range(30))
+    assert not found[30].kept and not found[31].kept
+
+
 def test_secret_ledger_scans_each_text_once(spark, scratch):
     # Made-up credentials.
     texts = ["é password=abcdef1 AKIA" + "A" * 16, "token=abc", "x" + "0f" * 12 + ".", "é password=abcdef1 AKIA" + "A" * 16]
