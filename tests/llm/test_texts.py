@@ -118,6 +118,19 @@ def test_repeated_passages_are_found_wherever_lines_break(spark):
     assert {r.doc_id for r in found if r.remove} == {i for i in range(len(planted)) if i % 3}
 
 
+def test_passages_that_differ_in_any_one_word_are_found(spark):
+    texts = []
+    for i in range(150):
+        passage = prose(i, 55)
+        at = 5 + i % 45
+        changed = [*passage[:at], *[["other"], [], ["other", passage[at]]][i % 3], *passage[at + 1:]]
+        texts += [" ".join([*prose(2000 + i, 60), *passage, *prose(3000 + i, 60)]),
+                  " ".join([*prose(4000 + i, 60), *changed, *prose(5000 + i, 60)])]
+    found = paragraph_dedup.repeated_passages(table(spark, texts)).collect()
+    assert {r.doc_id for r in found if r.remove} == set(range(1, 300, 2))
+    assert len({r.passage_id for r in found}) == 150 and {r.n_places for r in found} == {2}
+
+
 def test_what_is_left_of_repeated_passages_holds_each_once(spark):
     a, b, c = (" ".join(prose(i, 60)) for i in range(3))
     monotonous = "la " * 5000
