@@ -142,6 +142,15 @@ def test_what_is_left_of_repeated_passages_holds_each_once(spark):
     assert left[4] == monotonous and len(left[5].split()) < 50 and left[6:] == [None, ""]
 
 
+def test_only_texts_that_share_a_band_are_compared(spark):
+    texts = table(spark, [(i * 1024, f"text {i}") for i in range(2000)]).select("doc_id", "text")
+    chains = spark.createDataFrame([(i * 1024, i % 7 * 1024) for i in range(1000, 1050)], "doc_id long, lead_id long")
+    named = {i * 1024 for i in (*range(7), *range(1000, 1050))}
+    kept = [r.doc_id for r in paragraph_dedup.compared_texts(texts, chains).collect()]
+    assert named <= set(kept) and len(kept) == len(set(kept)) < 400
+    assert paragraph_dedup.compared_texts(texts, chains.limit(0)).count() == 0
+
+
 def test_places_of_spans_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     spans = {(int(d), bool(r), int(s), int(s), int(s + n), int(s + n))
